@@ -48,3 +48,16 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[OrderItem]
     rest = [c for c in df.columns if c not in keys]
     picked = F.min_by(F.struct(*[F.col(c) for c in rest]), sort_key(df, order)).alias("_row")
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
+
+
+def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Keep the first row per ``keys`` under sort expressions ``order`` (Column sort
+    orders such as ``F.col('t').asc_nulls_last()``), as a top-1 window per key.
+
+    Spark plans this as a ``WindowGroupLimit`` before the shuffle, so each map task keeps
+    one candidate per key and a hot key is reduced before it is exchanged.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")

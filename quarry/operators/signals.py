@@ -299,44 +299,37 @@ def refresh_candidates(
 
 def daily_token_activity(swaps: DataFrame) -> DataFrame:
     """Per token and UTC day over all swaps: distinct buyers and sellers, net, label,
-    score and the number of swaps touching the token.
+    score and the number of distinct swaps touching the token that day.
 
-    First one row per (token, day, user) with its sides and swap count, then per
-    (token, day); both stages combine on the map side. A self-swap counts once.
+    First one row per (token, day, user) with the sides it took and its swap count, then
+    per (token, day); both stages combine on the map side. Swaps are unique by
+    signature, so a swap touches a token once unless it is a self-swap, whose sell row
+    is not counted again.
     """
-    actions = _side_flags(swap_actions(swaps.withColumn("_self", F.col("swapfromtoken") == F.col("swaptotoken"))))
-    # The swap count takes the buy row of every swap and the sell row only when the swap
-    # is not a self-swap, so each (swap, token) pair counts once.
-    return (
-        swaps.withColumn("_self", F.col("swapfromtoken") == F.col("swaptotoken"))
+    self_swap = F.coalesce(F.col("swapfromtoken") == F.col("swaptotoken"), F.lit(False))
+    per_user = (
+        swaps.withColumn("_self", self_swap)
         .select(
-            "signature",
             "user_address",
-            "timestamp",
+            F.to_date("timestamp").alias("day"),
             "_self",
-            F.explode(
+            F.inline(
                 F.array(
-                    F.struct(F.lit(True).alias("buy"), F.col("swaptotoken").alias("token_address")),
-                    F.struct(F.lit(False).alias("buy"), F.col("swapfromtoken").alias("token_address")),
+                    F.struct(F.lit(True).alias("_buy"), F.col("swaptotoken").alias("token_address")),
+                    F.struct(F.lit(False).alias("_buy"), F.col("swapfromtoken").alias("token_address")),
                 )
-            ).alias("side"),
-        )
-        .filter(F.col("side.token_address").isNotNull())
-        .withColumns(
-            {
-                "token_address": F.col("side.token_address"),
-                "day": F.to_date("timestamp"),
-                "_buy": F.col("side.buy"),
-                "_counts": F.col("side.buy") | ~F.coalesce(F.col("_self"), F.lit(False)),
-            }
+            ),
         )
+        .filter(F.col("token_address").isNotNull())
         .groupBy("token_address", "day", "user_address")
         .agg(
             F.max("_buy").alias("_bought"),
             F.max(~F.col("_buy")).alias("_sold"),
-            F.count_if("_counts").alias("_swaps"),
+            F.count_if(F.col("_buy") | ~F.col("_self")).alias("_swaps"),
         )
-        .groupBy("token_address", "day")
+    )
+    return (
+        per_user.groupBy("token_address", "day")
         .agg(
             F.count_if(F.col("_bought") & F.col("user_address").isNotNull()).alias("unique_buyers"),
             F.count_if(F.col("_sold") & F.col("user_address").isNotNull()).alias("unique_sellers"),
@@ -347,7 +340,7 @@ def daily_token_activity(swaps: DataFrame) -> DataFrame:
         .select(
             "token_address", "day", "unique_buyers", "unique_sellers", "net_buyers", "signal_type", "score", "swaps"
         )
-    ) if actions is not None else None
+    )
 
 
 def approx_token_traders(swaps: DataFrame, rsd: float = 0.005) -> DataFrame:

@@ -67,3 +67,20 @@ def lookback(df: DataFrame, as_of: Column | str, hours: int = 24, ts: str = "tim
     """Rows at or after ``as_of`` minus ``hours``; later rows stay (a lower bound only)."""
     cut = F.lit(as_of).cast("timestamp") if isinstance(as_of, str) else as_of
     return df.filter(F.col(ts) >= cut - F.make_dt_interval(hours=F.lit(hours)))
+
+
+def acknowledge(hooks: DataFrame, staged_ids: DataFrame, cited_ids: DataFrame, as_of: Column | str) -> DataFrame:
+    """Unprocessed deliveries whose id is both staged and cited by a clean swap, as the
+    ``(id, processed, processed_at)`` update to apply to the delivery table.
+
+    Both id sets are semi-joined, so a delivery is emitted once however many swaps or
+    staging rows name it.
+    """
+    now = F.lit(as_of).cast("timestamp") if isinstance(as_of, str) else as_of
+    return (
+        hooks.filter(~F.col("processed"))
+        .select("id")
+        .join(staged_ids, "id", "left_semi")
+        .join(cited_ids, "id", "left_semi")
+        .select("id", F.lit(True).alias("processed"), now.alias("processed_at"))
+    )
