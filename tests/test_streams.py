@@ -25,9 +25,14 @@ def _split(df, key, parts, folder):
 
 
 def _land(files, folder):
+    """Copies files into the landing folder, each with a later modification time than
+    the last: the file source orders new files by that time."""
     os.makedirs(folder, exist_ok=True)
     for f in files:
-        shutil.copy(f, os.path.join(folder, f"{len(os.listdir(folder))}.parquet"))
+        n = len(os.listdir(folder))
+        target = os.path.join(folder, f"{n:05d}.parquet")
+        shutil.copy(f, target)
+        os.utime(target, (1_700_000_000 + n, 1_700_000_000 + n))
 
 
 def test_swap_stream_equals_batch_with_restart(spark, sf001, scratch_dir):
