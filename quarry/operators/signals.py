@@ -343,11 +343,13 @@ def daily_token_activity(swaps: DataFrame) -> DataFrame:
     )
 
 
-def approx_token_traders(swaps: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_token_traders(swaps: DataFrame, rsd: float = 0.0075) -> DataFrame:
     """Approximate distinct buyers and sellers per token (HyperLogLog++ sketches).
 
     Sketches merge on the map side, so the hot token costs one fixed-size sketch per map
-    task. ``rsd`` 0.005 keeps the error well inside 2 percent.
+    task. ``rsd`` 0.0075 gives 2^15 registers per sketch (about 0.6 percent standard
+    error), so 2 percent is more than three standard errors; sketch size, not data size,
+    sets the cost per token.
     """
     actions = swap_actions(swaps)
     return actions.groupBy("token_address").agg(
