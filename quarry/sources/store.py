@@ -1,0 +1,60 @@
+"""Parquet tables that jobs update: every write is a new version folder.
+
+Plain Parquet cannot be updated in place, and a job must not overwrite the files it is
+reading. Each table is a folder of versions ``v=000001``, ``v=000002``, ...; a job reads
+the newest committed version (Spark's ``_SUCCESS`` marker) and writes the next one, so a
+failed write leaves the previous state readable and a rerun starts from it. Listing
+goes through the Hadoop file system API, so the root can be any cluster file system.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+VERSION_PREFIX = "v="
+
+
+class TableStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _fs(self, path: str):
+        jvm = self.spark._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()), hpath
+
+    def _versions(self, name: str) -> list[int]:
+        fs, path = self._fs(f"{self.root}/{name}")
+        if not fs.exists(path):
+            return []
+        out = []
+        for status in fs.listStatus(path):
+            leaf = status.getPath().getName()
+            if leaf.startswith(VERSION_PREFIX) and fs.exists(status.getPath().suffix("/_SUCCESS")):
+                out.append(int(leaf[len(VERSION_PREFIX) :]))
+        return sorted(out)
+
+    def path(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/{VERSION_PREFIX}{version:06d}"
+
+    def version(self, name: str) -> int | None:
+        versions = self._versions(name)
+        return versions[-1] if versions else None
+
+    def read(self, name: str) -> DataFrame | None:
+        """The table's current state, or None when it was never written."""
+        v = self.version(name)
+        return None if v is None else self.spark.read.parquet(self.path(name, v))
+
+    def write(self, name: str, df: DataFrame) -> int:
+        """Writes ``df`` as the table's next version and returns its number."""
+        v = (self.version(name) or 0) + 1
+        df.write.mode("errorifexists").parquet(self.path(name, v))
+        return v
+
+    def append(self, name: str, rows: DataFrame) -> int:
+        """Next version = current rows plus ``rows`` (written whole, so readers of the
+        previous version are never disturbed)."""
+        current = self.read(name)
+        return self.write(name, rows if current is None else current.unionByName(rows))
