@@ -10,6 +10,10 @@ so every match is one segment between consecutive interval ends: a descending sw
 the ends, carrying the last buy and last sale seen, yields each (lot, sale) pair and its
 quantity without a join that is quadratic per key. Quantities are exact decimals so the
 tiling leaves no floating-point slivers.
+
+Neither pass sorts a whole key in one task: running sums run per (key, day) and are
+shifted by the totals of earlier days; the sweep runs per chunk of the quantity axis,
+starting from the owners carried down from the chunks above.
 """
 
 from __future__ import annotations
@@ -25,7 +29,9 @@ from quarry.operators.keys import first_by
 ALL_TOKENS = "ALL_TOKENS"
 PERIOD_DAYS = {"week": 7, "month": 30, "quarter": 90}
 PERIODS = ("all", "week", "month", "quarter")
-QTY = "decimal(38,12)"
+# Quantities on the cumulative axis: 22 integer and 12 fractional digits. Kept below
+# precision 38 and cast back after every step, so sums and differences never shed scale.
+QTY = "decimal(34,12)"
 
 TRADE_COLUMNS = [
     "wallet_address",
@@ -126,54 +132,94 @@ def price_legs(trades: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _zero() -> Column:
+    return F.lit(0).cast(QTY)
+
+
 def _leg_order() -> list[Column]:
     return [F.col("timestamp"), F.col("transaction_hash"), F.col("token_address"), F.col("side_rank")]
 
 
-def lot_axis(legs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+# Time chunk of the running sums and target points per chunk of the sweep. A position's
+# legs are split into chunks that are processed as separate window partitions, so one
+# busy (wallet, token) pair is spread over many tasks; per-key offsets and carries come
+# from small windows over the chunks.
+BUCKET_SECONDS = 86_400
+SWEEP_CHUNK_ROWS = 100_000
+
+
+def lot_axis(legs: DataFrame, keys: Sequence[str] = (), bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Legs with their interval on the cumulative quantity axis of their position.
 
     Adds ``b_end`` (running bought quantity), ``e_prev`` and ``e_end`` (running matched
     quantity before and after a sale) and ``e_final`` (all matched quantity of the key).
+    Running sums are computed per (key, time bucket) and shifted by the totals of the
+    earlier buckets, so no task sorts a whole key.
     """
     part = [*keys, "wallet_address", "leg_token"]
-    run = Window.partitionBy(*part).orderBy(*_leg_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = Window.partitionBy(*part).orderBy(*_leg_order()).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*part)
+    chunk = [*part, "_tb"]
     q = F.col("qty").cast(QTY)
     is_buy = F.col("side") == "buy"
     signed = F.when(is_buy, -q).otherwise(q)
-    step1 = legs.withColumns(
+    run = Window.partitionBy(*chunk).orderBy(*_leg_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*chunk).orderBy(*_leg_order()).rowsBetween(Window.unboundedPreceding, -1)
+    local = legs.withColumns(
+        {"q": q, "_tb": F.floor(F.unix_seconds(F.col("timestamp")) / F.lit(bucket_seconds))}
+    ).withColumns(
         {
-            "q": q,
-            "b_end": F.sum(F.when(is_buy, q).otherwise(F.lit(0).cast(QTY))).over(run),
-            "net": F.sum(signed).over(run),
+            "_lb": F.sum(F.when(is_buy, q).otherwise(_zero())).over(run).cast(QTY),
+            "_ln": F.sum(signed).over(run).cast(QTY),
         }
+    ).withColumns({"_lmax": F.max("_ln").over(run), "_lmax_prev": F.max("_ln").over(before)})
+    buckets = local.groupBy(*chunk).agg(
+        F.sum(F.when(is_buy, F.col("q")).otherwise(_zero())).cast(QTY).alias("_tb_b"),
+        F.sum(F.when(is_buy, -F.col("q")).otherwise(F.col("q"))).cast(QTY).alias("_tb_n"),
+        F.max("_ln").alias("_tb_max"),
     )
-    step2 = step1.withColumns(
+    earlier = Window.partitionBy(*part).orderBy("_tb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = buckets.withColumns(
         {
-            "_d": F.greatest(F.lit(0).cast(QTY), F.max("net").over(run)),
-            "_d_prev": F.greatest(F.lit(0).cast(QTY), F.coalesce(F.max("net").over(before), F.lit(0).cast(QTY))),
+            "_off_b": F.coalesce(F.sum("_tb_b").over(earlier), _zero()).cast(QTY),
+            "_off_n": F.coalesce(F.sum("_tb_n").over(earlier), _zero()).cast(QTY),
         }
+    ).withColumn("_peak", (F.col("_off_n") + F.col("_tb_max")).cast(QTY))
+    offsets = offsets.withColumn("_off_max", F.max("_peak").over(earlier))
+    totals = offsets.groupBy(*part).agg(
+        (F.sum("_tb_b").cast(QTY) + F.sum("_tb_n").cast(QTY) - F.greatest(_zero(), F.max("_peak")))
+        .cast(QTY)
+        .alias("e_final")
+    )
+    axis = local.join(offsets.select(*chunk, "_off_b", "_off_n", "_off_max"), chunk).join(totals, part)
+    net = (F.col("_off_n") + F.col("_ln")).cast(QTY)
+    b_end = (F.col("_off_b") + F.col("_lb")).cast(QTY)
+    d_now = F.greatest(_zero(), F.coalesce(F.col("_off_max"), _zero()), (F.col("_off_n") + F.col("_lmax")).cast(QTY))
+    d_prev = F.greatest(
+        _zero(),
+        F.coalesce(F.col("_off_max"), _zero()),
+        F.coalesce((F.col("_off_n") + F.col("_lmax_prev")).cast(QTY), _zero()),
     )
-    s_now = F.col("b_end") + F.col("net")
-    step3 = step2.withColumns(
+    s_now = (b_end + net).cast(QTY)
+    return axis.withColumns(
         {
-            "e_end": s_now - F.col("_d"),
-            "e_prev": F.when(~is_buy, s_now - F.col("q") - F.col("_d_prev")),
+            "b_end": b_end,
+            "e_end": (s_now - d_now).cast(QTY),
+            "e_prev": F.when(~is_buy, ((s_now - F.col("q")).cast(QTY) - d_prev).cast(QTY)),
         }
-    )
-    return step3.withColumn("e_final", F.max("e_end").over(whole)).drop("_d", "_d_prev", "net")
+    ).drop("_lb", "_ln", "_lmax", "_lmax_prev", "_off_b", "_off_n", "_off_max", "_tb")
 
 
-def fifo_matches(legs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def fifo_matches(
+    legs: DataFrame, keys: Sequence[str] = (), bucket_seconds: int = BUCKET_SECONDS, chunk_rows: int = SWEEP_CHUNK_ROWS
+) -> DataFrame:
     """One row per (lot, sale) pair with positive matched quantity, first in first out.
 
     The sweep orders each key's interval ends from the top down; the owner of the
-    segment just below an end is the last buy end and the last sale end seen.
+    segment just below an end is the last buy end and the last sale end seen. The axis
+    is cut into chunks of about ``chunk_rows`` ends; each chunk is swept on its own,
+    starting from the owners carried down from the chunks above it.
     """
     part = [*keys, "wallet_address", "leg_token"]
-    axis = lot_axis(legs, keys)
+    axis = lot_axis(legs, keys, bucket_seconds)
     is_buy = F.col("side") == "buy"
     lot = F.struct(
         F.col("transaction_hash").alias("hash"),
@@ -187,14 +233,37 @@ def fifo_matches(legs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         F.when(is_buy, lot).alias("buy"),
         F.when(~is_buy, lot).alias("sale"),
     )
-    down = Window.partitionBy(*part).orderBy(F.col("pos").desc())
+    sizes = ends.groupBy(*part).agg(F.count("*").alias("_n"), F.max("pos").alias("_top"))
+    width = F.col("_top") / F.ceil(F.col("_n") / F.lit(chunk_rows))
+    chunked = ends.join(sizes, part).withColumn(
+        "_c", F.when(F.col("_n") <= chunk_rows, F.lit(0)).otherwise(F.floor(F.col("pos") / width)).cast("long")
+    )
+    chunk = [*part, "_c"]
+    marks = chunked.groupBy(*chunk).agg(
+        F.min(F.when(F.col("buy").isNotNull(), F.struct("pos", "buy"))).alias("_low_buy"),
+        F.min(F.when(F.col("sale").isNotNull(), F.struct("pos", "sale"))).alias("_low_sale"),
+        F.max("pos").alias("_high"),
+    )
+    above = Window.partitionBy(*part).orderBy(F.col("_c").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    below = Window.partitionBy(*part).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
+    carries = marks.select(
+        *chunk,
+        F.last("_low_buy", ignorenulls=True).over(above)["buy"].alias("_carry_buy"),
+        F.last("_low_sale", ignorenulls=True).over(above)["sale"].alias("_carry_sale"),
+        F.coalesce(F.last("_high", ignorenulls=True).over(below), _zero()).alias("_floor"),
+    )
+    down = Window.partitionBy(*chunk).orderBy(F.col("pos").desc())
     sweep = down.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    segs = ends.select(
-        *part,
-        (F.col("pos") - F.lead("pos", 1, 0).over(down)).alias("seg"),
-        F.last("buy", ignorenulls=True).over(sweep).alias("b"),
-        F.last("sale", ignorenulls=True).over(sweep).alias("s"),
-    ).filter((F.col("seg") > 0) & F.col("s").isNotNull() & F.col("b").isNotNull())
+    segs = (
+        chunked.join(carries, chunk)
+        .select(
+            *part,
+            (F.col("pos") - F.coalesce(F.lead("pos", 1).over(down), F.col("_floor"))).cast(QTY).alias("seg"),
+            F.coalesce(F.last("buy", ignorenulls=True).over(sweep), F.col("_carry_buy")).alias("b"),
+            F.coalesce(F.last("sale", ignorenulls=True).over(sweep), F.col("_carry_sale")).alias("s"),
+        )
+        .filter((F.col("seg") > 0) & F.col("s").isNotNull() & F.col("b").isNotNull())
+    )
     qty = F.col("seg").cast("double")
     return segs.select(
         *keys,
@@ -244,8 +313,8 @@ def open_positions(legs: DataFrame, marks: DataFrame, keys: Sequence[str] = ())
     matched quantity."""
     part = [*keys, "wallet_address", "leg_token"]
     axis = lot_axis(legs, keys).filter(F.col("side") == "buy")
-    start = F.col("b_end") - F.col("q")
-    open_part = F.greatest(F.lit(0).cast(QTY), F.col("b_end") - F.greatest(start, F.col("e_final")))
+    start = (F.col("b_end") - F.col("q")).cast(QTY)
+    open_part = F.greatest(_zero(), (F.col("b_end") - F.greatest(start, F.col("e_final"))).cast(QTY))
     lots = axis.select(*part, open_part.alias("open_q"), "unit_price").filter(F.col("open_q") > 0)
     held = lots.groupBy(*part).agg(
         F.sum("open_q").cast("double").alias("open_qty"),

@@ -138,3 +138,18 @@ def test_period_scope_drops_older_lots(spark):
     assert by[(ops.ALL_TOKENS, "all")].realized_pnl == pytest.approx(10.0)
     assert by[(ops.ALL_TOKENS, "week")].trade_count == 0
     assert by[(ops.ALL_TOKENS, "week")].first_transaction is None
+
+
+def test_chunked_fifo_equals_queue_model(spark, sf001):
+    """Hour buckets and two ends per sweep chunk: every key is split many ways, as a
+    busy position is at scale, and the matches must not change."""
+    trades = plans.dedupe_wallet_trades(spark, sf001)
+    legs = ops.price_legs(trades)
+    _check_against_model(legs, ops.fifo_matches(legs, bucket_seconds=3600, chunk_rows=2))
+    t = dt.datetime(2024, 1, 1)
+    rows = [
+        ("w", "A", f"h{i:03d}", "A", "buy" if i % 3 else "sell", 1 if i % 3 else 0, float(1 + i % 5), 1.0, t + dt.timedelta(hours=i))
+        for i in range(60)
+    ]
+    small = spark.createDataFrame(rows, LEG_SCHEMA)
+    _check_against_model(small, ops.fifo_matches(small, bucket_seconds=3600, chunk_rows=2))
