@@ -209,7 +209,11 @@ def lot_axis(legs: DataFrame, keys: Sequence[str] = (), bucket_seconds: int = BU
 
 
 def fifo_matches(
-    legs: DataFrame, keys: Sequence[str] = (), bucket_seconds: int = BUCKET_SECONDS, chunk_rows: int = SWEEP_CHUNK_ROWS
+    legs: DataFrame,
+    keys: Sequence[str] = (),
+    bucket_seconds: int = BUCKET_SECONDS,
+    chunk_rows: int = SWEEP_CHUNK_ROWS,
+    axis: DataFrame | None = None,
 ) -> DataFrame:
     """One row per (lot, sale) pair with positive matched quantity, first in first out.
 
@@ -219,7 +223,8 @@ def fifo_matches(
     starting from the owners carried down from the chunks above it.
     """
     part = [*keys, "wallet_address", "leg_token"]
-    axis = lot_axis(legs, keys, bucket_seconds)
+    if axis is None:
+        axis = lot_axis(legs, keys, bucket_seconds)
     is_buy = F.col("side") == "buy"
     lot = F.struct(
         F.col("transaction_hash").alias("hash"),
@@ -306,13 +311,17 @@ def last_prices(trades: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def open_positions(legs: DataFrame, marks: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def open_positions(
+    legs: DataFrame, marks: DataFrame, keys: Sequence[str] = (), axis: DataFrame | None = None
+) -> DataFrame:
     """Unmatched parts of lots per wallet and token, valued at the mark price.
 
     A lot's open part is whatever of ``[b_end - qty, b_end)`` lies above the key's total
     matched quantity."""
     part = [*keys, "wallet_address", "leg_token"]
-    axis = lot_axis(legs, keys).filter(F.col("side") == "buy")
+    if axis is None:
+        axis = lot_axis(legs, keys)
+    axis = axis.filter(F.col("side") == "buy")
     start = (F.col("b_end") - F.col("q")).cast(QTY)
     open_part = F.greatest(_zero(), (F.col("b_end") - F.greatest(start, F.col("e_final"))).cast(QTY))
     lots = axis.select(*part, open_part.alias("open_q"), "unit_price").filter(F.col("open_q") > 0)

@@ -57,8 +57,9 @@ def open_positions(spark: SparkSession, root: str) -> DataFrame:
 def _all_period(spark: SparkSession, root: str):
     trades = _trades(spark, root)
     legs = ops.price_legs(trades)
-    matches = ops.fifo_matches(legs)
-    positions = ops.open_positions(legs, ops.last_prices(trades))
+    axis = ops.lot_axis(legs)
+    matches = ops.fifo_matches(legs, axis=axis)
+    positions = ops.open_positions(legs, ops.last_prices(trades), axis=axis)
     return trades, legs, ops.pair_partials(matches, positions)
 
 
@@ -109,8 +110,9 @@ def pnl_rows(spark: SparkSession, trades: DataFrame, as_of: str = AS_OF) -> Data
     keys = ["time_period"]
     tagged = ops.with_periods(trades, as_of)
     legs = ops.price_legs(tagged, keys)
-    matches = ops.fifo_matches(legs, keys)
-    positions = ops.open_positions(legs, ops.last_prices(tagged, keys), keys)
+    axis = ops.lot_axis(legs, keys)
+    matches = ops.fifo_matches(legs, keys, axis=axis)
+    positions = ops.open_positions(legs, ops.last_prices(tagged, keys), keys, axis=axis)
     checkpoint_root(spark)
     partials = ops.pair_partials(matches, positions, keys).checkpoint(eager=True)
     wallets = ops.pnl_metrics(ops.wallet_span(tagged, keys), partials, [*keys, "wallet_address"]).withColumn(
