@@ -75,3 +75,46 @@ def track_tokens(candidates: DataFrame) -> DataFrame:
         "market_cap",
         "volume_mcap_ratio",
     )
+
+
+def work_queue(
+    tracked: DataFrame,
+    holders: DataFrame,
+    as_of: Column | str,
+    refresh_days: int = 7,
+    holder_limit: int = 50,
+    trade_limit: int = 10_000,
+) -> DataFrame:
+    """Due fetch work in priority order, as (kind, priority, token_address, wallet_address).
+
+    Holder refresh: tracked tokens whose holders were never fetched or are at least
+    ``refresh_days`` old, never-fetched first, then newest admission. Trade fetch:
+    holders whose trades were never fetched, newest first. Both are top-k queries."""
+    cut = instant(as_of) - F.make_dt_interval(days=F.lit(refresh_days))
+    refresh = (
+        tracked.filter(F.col("latest_whales").isNull() | (F.col("latest_whales") <= cut))
+        .orderBy(F.col("latest_whales").asc_nulls_first(), F.col("created_at").desc(), F.col("token_address"))
+        .limit(holder_limit)
+    )
+    fetch = (
+        holders.filter(F.col("fetched_txns").isNull())
+        .orderBy(F.col("created_at").desc(), F.col("wallet_address"), F.col("token_address"))
+        .limit(trade_limit)
+    )
+    from pyspark.sql import Window
+
+    r = refresh.select(
+        F.lit("holder_refresh").alias("kind"),
+        F.row_number()
+        .over(Window.orderBy(F.col("latest_whales").asc_nulls_first(), F.col("created_at").desc(), F.col("token_address")))
+        .alias("priority"),
+        "token_address",
+        F.lit(None).cast("string").alias("wallet_address"),
+    )
+    t = fetch.select(
+        F.lit("trade_fetch").alias("kind"),
+        F.row_number().over(Window.orderBy(F.col("created_at").desc(), F.col("wallet_address"), F.col("token_address"))).alias("priority"),
+        "token_address",
+        "wallet_address",
+    )
+    return r.unionByName(t)
