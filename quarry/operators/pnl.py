@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.time import instant
 from quarry.operators.keys import first_by
+from quarry.session import materialize
 
 ALL_TOKENS = "ALL_TOKENS"
 PERIOD_DAYS = {"week": 7, "month": 30, "quarter": 90}
@@ -171,6 +172,8 @@ def lot_axis(legs: DataFrame, keys: Sequence[str] = (), bucket_seconds: int = BU
             "_ln": F.sum(signed).over(run).cast(QTY),
         }
     ).withColumns({"_lmax": F.max("_ln").over(run), "_lmax_prev": F.max("_ln").over(before)})
+    # Read twice below (bucket totals, then the join back): written once.
+    local = materialize(local)
     buckets = local.groupBy(*chunk).agg(
         F.sum(F.when(is_buy, F.col("q")).otherwise(_zero())).cast(QTY).alias("_tb_b"),
         F.sum(F.when(is_buy, -F.col("q")).otherwise(F.col("q"))).cast(QTY).alias("_tb_n"),
@@ -238,6 +241,8 @@ def fifo_matches(
         F.when(is_buy, lot).alias("buy"),
         F.when(~is_buy, lot).alias("sale"),
     )
+    # Read by the chunk sizes, the chunk marks and the sweep: written once.
+    ends = materialize(ends)
     sizes = ends.groupBy(*part).agg(F.count("*").alias("_n"), F.max("pos").alias("_top"))
     width = F.col("_top") / F.ceil(F.col("_n") / F.lit(chunk_rows))
     chunked = ends.join(sizes, part).withColumn(

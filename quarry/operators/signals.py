@@ -9,6 +9,7 @@ from quarry.functions.labels import age_label, risk_label, title_words
 from quarry.functions.time import instant, token_age_days
 from quarry.operators.keys import first_per_key
 from quarry.operators.swaps import recent_swaps, swap_actions, traded_tokens
+from quarry.session import materialize
 
 SIGNAL_TYPES = ("most_unique_buyers", "most_unique_sellers", "most_net_buyers")
 
@@ -196,9 +197,11 @@ def active_tokens(
     """The mart: top ``k`` tokens by score over the ``n`` most recent swaps, enriched.
 
     The recent window is a top-n, so everything after it works on at most ``2n`` tokens;
-    the dimensions are narrowed to those tokens before any aggregation.
+    the dimensions are narrowed to those tokens before any aggregation. The ``n`` swaps
+    are written once to the checkpoint folder, so the activity and the four dimension
+    filters read them instead of each recomputing the swap table.
     """
-    recent = recent_swaps(swaps, n)
+    recent = materialize(recent_swaps(swaps, n).select("signature", "user_address", "swapfromtoken", "swaptotoken", "timestamp"))
     scored = score_signals(token_activity(swap_actions(recent)))
     enriched = enrich_tokens(scored, profiles, origins, risk_scans, followers, as_of, bounded_tokens=2 * n)
     return enriched.select(*MART_COLUMNS).orderBy(F.col("score").desc(), F.col("token_address")).limit(k)

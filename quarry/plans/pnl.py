@@ -10,7 +10,7 @@ from quarry.functions.time import instant
 from quarry.operators import pnl as ops
 from quarry.operators.ranking import rank_traders as rank_op
 from quarry.plans.common import AS_OF, load
-from quarry.session import checkpoint_root
+from quarry.session import checkpoint_root, materialize
 
 RAW_COLUMNS = [*ops.TRADE_COLUMNS, "processed_at"]
 
@@ -56,8 +56,8 @@ def open_positions(spark: SparkSession, root: str) -> DataFrame:
 
 def _all_period(spark: SparkSession, root: str):
     trades = _trades(spark, root)
-    legs = ops.price_legs(trades)
-    axis = ops.lot_axis(legs)
+    legs = materialize(ops.price_legs(trades))
+    axis = materialize(ops.lot_axis(legs))
     matches = ops.fifo_matches(legs, axis=axis)
     positions = ops.open_positions(legs, ops.last_prices(trades), axis=axis)
     return trades, legs, ops.pair_partials(matches, positions)
@@ -105,12 +105,14 @@ def pnl_rows(spark: SparkSession, trades: DataFrame, as_of: str = AS_OF) -> Data
     Trades are tagged with every period that holds them in one scan, and matching runs
     once, keyed by (period, wallet, token). The per-token partials are written to the
     checkpoint folder so that both the wallet and the token rows read them instead of
-    recomputing the matching.
+    recomputing the matching. The priced legs and their quantity axis are written once
+    too: each is read by several branches (matching, open positions, spans), which would
+    otherwise each rescan and reshuffle the trades.
     """
     keys = ["time_period"]
     tagged = ops.with_periods(trades, as_of)
-    legs = ops.price_legs(tagged, keys)
-    axis = ops.lot_axis(legs, keys)
+    legs = materialize(ops.price_legs(tagged, keys))
+    axis = materialize(ops.lot_axis(legs, keys))
     matches = ops.fifo_matches(legs, keys, axis=axis)
     positions = ops.open_positions(legs, ops.last_prices(tagged, keys), keys, axis=axis)
     checkpoint_root(spark)

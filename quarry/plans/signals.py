@@ -11,6 +11,7 @@ from quarry.operators import signals as ops
 from quarry.operators.quality import table_tests
 from quarry.operators.swaps import recent_swaps, swap_actions
 from quarry.plans.common import AS_OF, load
+from quarry.session import materialize
 from quarry.plans import swaps as swaps_sql
 from quarry.plans.swaps import stage_webhooks, webhook_swaps_job
 
@@ -27,7 +28,10 @@ def _dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def _recent_activity(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
-    return ops.token_activity(swap_actions(recent_swaps(webhook_swaps_job(spark, root), n)))
+    recent = materialize(
+        recent_swaps(webhook_swaps_job(spark, root), n).select("signature", "user_address", "swapfromtoken", "swaptotoken", "timestamp")
+    )
+    return ops.token_activity(swap_actions(recent))
 
 
 def active_tokens_job(spark: SparkSession, root: str, as_of: str = AS_OF, n: int = 1000, k: int = 15) -> DataFrame:

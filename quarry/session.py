@@ -46,3 +46,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the checkpoint root for one written table."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Writes ``df`` to the checkpoint folder and returns a DataFrame reading it back.
+
+    For small intermediate results that several branches of one plan read: they are
+    computed once, and a lost executor re-reads the files instead of recomputing the
+    lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
