@@ -37,7 +37,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         base = os.environ.get("TMPDIR", "/tmp")
         root = os.path.join(base, f"quarry-checkpoints-{uuid.uuid4().hex[:12]}")
-        spark.conf.set("spark.checkpoint.dir", root)
+        try:
+            spark.conf.set("spark.checkpoint.dir", root)
+        except Exception:
+            # Some sessions refuse to change core settings at run time; the context's
+            # checkpoint directory below is what the jobs use.
+            pass
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
