@@ -8,7 +8,7 @@ per wallet, the rows of its latest recomputation; other wallets keep their rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import pnl as ops
@@ -17,9 +17,11 @@ from quarry.streaming.common import BATCH, append_batch, read_log, run_available
 
 
 def latest_rows(log: DataFrame) -> DataFrame:
-    """Per wallet, the rows of its latest recomputation."""
-    w = Window.partitionBy("wallet_address")
-    return log.withColumn("_last", F.max(BATCH).over(w)).filter(F.col(BATCH) == F.col("_last")).drop("_last", BATCH)
+    """Per wallet, the rows of its latest recomputation. The latest batch per wallet is
+    an aggregate (combined on the map side), joined back on (wallet, batch): a wallet
+    recomputed in many batches never lands whole in one task."""
+    last = log.groupBy("wallet_address").agg(F.max(BATCH).alias(BATCH))
+    return log.join(last, ["wallet_address", BATCH], "left_semi").drop(BATCH)
 
 
 def process_trades(spark: SparkSession, source: DataFrame, state_dir: str, as_of: str, name: str = "wallet_pnl") -> DataFrame:
