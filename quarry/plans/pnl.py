@@ -304,3 +304,228 @@ SELECT wallet_address, n, buy_count, sell_count, unknown_count, distinct_from_to
     first_hashes
 FROM s
 """
+
+
+def _pnl_sql(periods: bool) -> dict[str, str]:
+    """Common table expressions of the PnL chain in DuckDB, keyed by period or not.
+
+    A single-level form of the matching: running sums and the sweep over each whole
+    position, which the chunked Spark plan must agree with."""
+    p = "time_period, " if periods else ""
+    key = f"{p}wallet_address, leg_token"
+    if periods:
+        tagged = f"""
+        SELECT 'all' AS time_period, * FROM ({DEDUPE_WALLET_TRADES_SQL})
+        UNION ALL SELECT 'week', * FROM ({DEDUPE_WALLET_TRADES_SQL}) WHERE "timestamp" >= TIMESTAMPTZ '2024-03-25 00:00:00+00'
+        UNION ALL SELECT 'month', * FROM ({DEDUPE_WALLET_TRADES_SQL}) WHERE "timestamp" >= TIMESTAMPTZ '2024-03-02 00:00:00+00'
+        UNION ALL SELECT 'quarter', * FROM ({DEDUPE_WALLET_TRADES_SQL}) WHERE "timestamp" >= TIMESTAMPTZ '2024-01-02 00:00:00+00'
+        """
+    else:
+        tagged = DEDUPE_WALLET_TRADES_SQL
+    order = '"timestamp", transaction_hash, token_address, side_rank'
+    lot = "{'hash': transaction_hash, 'token': token_address, 'price': unit_price, 'ts': \"timestamp\"}"
+    ctes = {
+        "tagged": tagged,
+        "present": f"""
+        SELECT *, CASE WHEN NOT isnan(from_amount) THEN from_amount END AS from_q,
+            CASE WHEN NOT isnan(to_amount) THEN to_amount END AS to_q,
+            CASE WHEN NOT isnan(value_usd) THEN value_usd END AS v,
+            coalesce(CASE WHEN NOT isnan(base_price) AND base_price <> 0 THEN base_price END,
+                     CASE WHEN NOT isnan(quote_price) AND quote_price <> 0 THEN quote_price END) AS fallback
+        FROM tagged""",
+        "legs": f"""
+        SELECT {p}wallet_address, from_address AS leg_token, transaction_hash, token_address, 'sell' AS side, 0 AS side_rank,
+            from_q AS qty, CASE WHEN v > 0 THEN v / from_q ELSE fallback END AS unit_price, "timestamp"
+        FROM present WHERE (v > 0 OR fallback IS NOT NULL) AND from_q > 0 AND from_address IS NOT NULL
+        UNION ALL
+        SELECT {p}wallet_address, to_address, transaction_hash, token_address, 'buy', 1, to_q,
+            CASE WHEN v > 0 THEN v / to_q ELSE fallback END, "timestamp"
+        FROM present WHERE (v > 0 OR fallback IS NOT NULL) AND to_q > 0 AND to_address IS NOT NULL""",
+        "a1": f"""
+        SELECT *, CAST(CAST(qty AS VARCHAR) AS DECIMAL(34, 12)) AS q FROM legs""",
+        "a2": f"""
+        SELECT *, sum(CASE WHEN side = 'buy' THEN q ELSE 0 END) OVER w AS b_end,
+            sum(CASE WHEN side = 'buy' THEN -q ELSE q END) OVER w AS net
+        FROM a1 WINDOW w AS (PARTITION BY {key} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""",
+        "a3": f"""
+        SELECT *, greatest(0, max(net) OVER w) AS d, greatest(0, coalesce(max(net) OVER wp, 0)) AS d_prev
+        FROM a2
+        WINDOW w AS (PARTITION BY {key} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+               wp AS (PARTITION BY {key} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)""",
+        "axis": f"""
+        SELECT *, b_end + net - d AS e_end, CASE WHEN side = 'sell' THEN b_end + net - q - d_prev END AS e_prev,
+            max(b_end + net - d) OVER (PARTITION BY {key}) AS e_final
+        FROM a3""",
+        "ends": f"""
+        SELECT {key}, CASE WHEN side = 'buy' THEN b_end ELSE e_end END AS pos,
+            CASE WHEN side = 'buy' THEN {lot} END AS buy, CASE WHEN side = 'sell' THEN {lot} END AS sale
+        FROM axis WHERE side = 'buy' OR e_end > e_prev""",
+        "segs": f"""
+        SELECT {key}, pos - coalesce(lead(pos) OVER dn, 0) AS seg,
+            last_value(buy IGNORE NULLS) OVER sw AS b, last_value(sale IGNORE NULLS) OVER sw AS s
+        FROM ends
+        WINDOW dn AS (PARTITION BY {key} ORDER BY pos DESC),
+               sw AS (PARTITION BY {key} ORDER BY pos DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""",
+        "matches": f"""
+        SELECT {key}, b.hash AS buy_hash, b.token AS buy_token_address, s.hash AS sell_hash, s.token AS sell_token_address,
+            CAST(seg AS DOUBLE) AS qty, b.price AS buy_price, s.price AS sell_price,
+            CAST(seg AS DOUBLE) * b.price AS cost, CAST(seg AS DOUBLE) * s.price AS proceeds,
+            CAST(seg AS DOUBLE) * s.price - CAST(seg AS DOUBLE) * b.price AS pnl,
+            (epoch_us(s.ts) - epoch_us(b.ts)) / 3600000000.0 AS holding_hours
+        FROM segs WHERE seg > 0 AND s IS NOT NULL AND b IS NOT NULL""",
+        "marks": f"""
+        WITH priced AS (
+            SELECT {p}wallet_address, token_address, transaction_hash, "timestamp", from_address, to_address,
+                coalesce(CASE WHEN NOT isnan(base_price) AND base_price <> 0 THEN base_price END,
+                         CASE WHEN NOT isnan(quote_price) AND quote_price <> 0 THEN quote_price END) AS price
+            FROM tagged
+        ), sides AS (
+            SELECT {p}wallet_address, from_address AS leg_token, price, "timestamp", transaction_hash, token_address
+            FROM priced WHERE price IS NOT NULL AND from_address IS NOT NULL
+            UNION ALL
+            SELECT {p}wallet_address, to_address, price, "timestamp", transaction_hash, token_address
+            FROM priced WHERE price IS NOT NULL AND to_address IS NOT NULL
+        )
+        SELECT {key}, price AS mark_price FROM sides
+        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY "timestamp" DESC, transaction_hash DESC, token_address DESC) = 1""",
+        "held": f"""
+        SELECT {key}, CAST(sum(open_q) AS DOUBLE) AS open_qty, sum(CAST(open_q AS DOUBLE) * unit_price) AS open_cost
+        FROM (SELECT {key}, greatest(0, b_end - greatest(b_end - q, e_final)) AS open_q, unit_price FROM axis WHERE side = 'buy')
+        WHERE open_q > 0 GROUP BY {key}""",
+        "positions": f"""
+        SELECT h.*, m.mark_price,
+            CASE WHEN m.mark_price IS NOT NULL THEN h.open_qty * m.mark_price - h.open_cost ELSE 0.0 END AS unrealized_pnl
+        FROM held h LEFT JOIN marks m USING ({key})""",
+        "partials": f"""
+        SELECT {key}, m.trade_count, m.total_bought, m.total_sold, m.realized_pnl, m.wins, m.holding_sum, u.unrealized_pnl
+        FROM (SELECT {key}, count(*) AS trade_count, sum(cost) AS total_bought, sum(proceeds) AS total_sold,
+                     sum(pnl) AS realized_pnl, count_if(pnl > 0) AS wins, sum(holding_hours) AS holding_sum
+              FROM matches GROUP BY {key}) m
+        FULL OUTER JOIN (SELECT {key}, sum(unrealized_pnl) AS unrealized_pnl FROM positions GROUP BY {key}) u USING ({key})""",
+        "wallet_span": f"""
+        SELECT {p}wallet_address, min("timestamp") AS first_t, max("timestamp") AS last_t FROM tagged GROUP BY {p}wallet_address""",
+        "token_span": f"""
+        WITH touched AS (
+            SELECT {p}wallet_address, token_address AS leg_token, "timestamp" FROM tagged
+            UNION ALL SELECT {p}wallet_address, from_address, "timestamp" FROM tagged
+            UNION ALL SELECT {p}wallet_address, to_address, "timestamp" FROM tagged
+        ), spans AS (
+            SELECT {key}, min("timestamp") AS first_t, max("timestamp") AS last_t FROM touched GROUP BY {key}
+        )
+        SELECT k.*, s.first_t, s.last_t FROM (SELECT DISTINCT {key} FROM legs) k LEFT JOIN spans s USING ({key})""",
+    }
+    return ctes
+
+
+def _metrics_sql(span: str, group: str) -> str:
+    return f"""
+    SELECT {group},
+        coalesce(r.realized_pnl, 0.0) AS realized_pnl,
+        coalesce(r.unrealized_pnl, 0.0) AS unrealized_pnl,
+        coalesce(r.realized_pnl, 0.0) + coalesce(r.unrealized_pnl, 0.0) AS total_pnl,
+        CASE WHEN coalesce(r.trade_count, 0) > 0 THEN 100.0 * r.wins / r.trade_count ELSE 0.0 END AS win_rate,
+        CASE WHEN coalesce(r.total_bought, 0.0) <> 0 THEN 100.0 * (coalesce(r.total_sold, 0.0) - r.total_bought) / r.total_bought
+             ELSE 0.0 END AS roi,
+        CASE WHEN coalesce(r.trade_count, 0) > 0 THEN r.holding_sum / r.trade_count ELSE 0.0 END AS avg_holding_time,
+        coalesce(r.total_bought, 0.0) AS total_bought,
+        coalesce(r.total_sold, 0.0) AS total_sold,
+        CAST(coalesce(r.trade_count, 0) AS BIGINT) AS trade_count,
+        CASE WHEN coalesce(r.trade_count, 0) > 0
+             THEN (coalesce(r.total_bought, 0.0) + coalesce(r.total_sold, 0.0)) / (2.0 * r.trade_count) ELSE 0.0 END
+             AS avg_transaction_amount_usd,
+        CASE WHEN coalesce(r.trade_count, 0) > 0
+             THEN r.trade_count / greatest(1, floor((epoch_us(sp.last_t) - epoch_us(sp.first_t)) / 86400000000.0)) ELSE 0.0 END
+             AS trade_frequency_daily,
+        CASE WHEN coalesce(r.trade_count, 0) > 0 THEN sp.first_t END AS first_transaction,
+        CASE WHEN coalesce(r.trade_count, 0) > 0 THEN sp.last_t END AS last_transaction
+    FROM {span} sp
+    LEFT JOIN (
+        SELECT {group}, sum(trade_count) AS trade_count, sum(total_bought) AS total_bought, sum(total_sold) AS total_sold,
+            sum(realized_pnl) AS realized_pnl, sum(wins) AS wins, sum(holding_sum) AS holding_sum,
+            sum(unrealized_pnl) AS unrealized_pnl
+        FROM partials GROUP BY {group}
+    ) r USING ({group})
+    """
+
+
+def _with(ctes: dict[str, str], body: str) -> str:
+    return "WITH " + ",\n".join(f"{name} AS ({sql})" for name, sql in ctes.items()) + "\n" + body
+
+
+_ALL = _pnl_sql(periods=False)
+_PERIODS = _pnl_sql(periods=True)
+
+FIFO_MATCHES_SQL = _with(_ALL, "SELECT * FROM matches")
+
+OPEN_POSITIONS_SQL = _with(
+    _ALL, "SELECT wallet_address, leg_token, open_qty, open_cost, mark_price, unrealized_pnl FROM positions"
+)
+
+WALLET_PNL_SQL = _with(_ALL, _metrics_sql("wallet_span", "wallet_address"))
+
+TOKEN_PNL_SQL = _with(
+    _ALL,
+    f"""
+    SELECT wallet_address, leg_token, realized_pnl, unrealized_pnl, total_pnl, win_rate, roi, avg_holding_time,
+        total_bought, total_sold, trade_count, trade_frequency_daily, first_transaction, last_transaction
+    FROM ({_metrics_sql("token_span", "wallet_address, leg_token")})
+    """,
+)
+
+_JOB_ROWS = f"""
+    SELECT wallet_address, 'ALL_TOKENS' AS token_address, time_period, * EXCLUDE (wallet_address, time_period)
+    FROM ({_metrics_sql("wallet_span", "time_period, wallet_address")})
+    UNION ALL
+    SELECT wallet_address, leg_token, time_period, * EXCLUDE (wallet_address, leg_token, time_period)
+    FROM ({_metrics_sql("(SELECT * FROM token_span WHERE time_period = 'all')", "time_period, wallet_address, leg_token")})
+"""
+
+WALLET_PNL_JOB_SQL = _with(_PERIODS, f"SELECT *, false AS top_trader FROM ({_JOB_ROWS})")
+
+_RANKED = f"""
+    SELECT CAST(row_number() OVER (ORDER BY realized_pnl DESC, wallet_address) AS INTEGER) AS rank, wallet_address, time_period,
+        realized_pnl, win_rate, roi, trade_count, trade_frequency_daily, avg_holding_time,
+        list_filter([CASE WHEN roi > 100 THEN 'high_roi' END, CASE WHEN win_rate > 75 THEN 'high_win_rate' END,
+                     CASE WHEN trade_count > 200 THEN 'experienced' END, CASE WHEN trade_frequency_daily > 10 THEN 'active_trader' END,
+                     CASE WHEN avg_holding_time > 0 AND avg_holding_time < 24 THEN 'short_term'
+                          WHEN avg_holding_time > 168 THEN 'long_term' END], lambda x: x IS NOT NULL) AS tags
+    FROM (
+        SELECT * FROM ({_JOB_ROWS})
+        WHERE token_address = 'ALL_TOKENS' AND time_period = 'all' AND win_rate >= 50 AND realized_pnl > 0.01 AND roi > 0
+          AND trade_count >= 50 AND last_transaction >= TIMESTAMPTZ '2024-03-25 00:00:00+00'
+          AND trade_frequency_daily BETWEEN 1 AND 100
+        ORDER BY realized_pnl DESC, wallet_address LIMIT 100
+    )
+"""
+
+RANK_TRADERS_SQL = _with(_PERIODS, _RANKED)
+
+TOP_TRADERS_JOB_SQL = RANK_TRADERS_SQL
+
+TRADER_WATCHLIST_SQL = _with(
+    _PERIODS,
+    f"""
+    SELECT wallet_address FROM (
+        SELECT DISTINCT wallet_address FROM ({_JOB_ROWS})
+        WHERE total_pnl > 0 AND trade_frequency_daily > 0.25 AND trade_frequency_daily < 10 AND win_rate > 0.5
+    )
+    ORDER BY wallet_address LIMIT 1000
+    """,
+)
+
+PNL_EXPORT_SQL = _with(
+    _PERIODS,
+    f"""
+    SELECT wallet_address, token_address, time_period, realized_pnl, total_pnl FROM ({_JOB_ROWS})
+    WHERE realized_pnl IS NOT NULL AND NOT isnan(realized_pnl)
+    ORDER BY wallet_address, token_address, time_period LIMIT 1000
+    """,
+)
+
+CHECK_INVARIANTS_SQL = _with(
+    _PERIODS,
+    f"""
+    SELECT wallet_address, token_address, time_period, 'total_pnl_mismatch' AS violation FROM ({_JOB_ROWS})
+    WHERE NOT coalesce(abs(total_pnl - (realized_pnl + unrealized_pnl)) <= 0.01, false)
+    """,
+)
