@@ -8,6 +8,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.plans import pnl as pnl_sql
+from quarry.plans import swaps as swaps_sql
 from quarry.plans.common import AS_OF, load
 from quarry.plans.procurement import ORIGIN
 from quarry.plans.signals import _dimensions
@@ -56,3 +58,13 @@ def stream_signals(spark: SparkSession, root: str) -> DataFrame:
     return signal_stream.process_deliveries(
         spark, _source(spark, root, "hook_deliveries"), _dimensions(spark, root), signal_log, scratch_path(spark, "stream_signals")
     )
+
+
+# DuckDB statements: after all input is consumed, a stream's table equals its batch job.
+
+STREAM_SWAPS_SQL = swaps_sql.WEBHOOK_SWAPS_JOB_SQL
+
+STREAM_WALLET_PNL_SQL = f"""
+SELECT wallet_address, token_address, time_period, realized_pnl, unrealized_pnl, total_pnl, win_rate, trade_count
+FROM ({pnl_sql.WALLET_PNL_JOB_SQL})
+"""
