@@ -227,7 +227,8 @@ def fifo_matches(
     """
     part = [*keys, "wallet_address", "leg_token"]
     if axis is None:
-        axis = lot_axis(legs, keys, bucket_seconds)
+        # Read by the chunk sizes, the chunk marks and the sweep: written once.
+        axis = materialize(lot_axis(legs, keys, bucket_seconds))
     is_buy = F.col("side") == "buy"
     lot = F.struct(
         F.col("transaction_hash").alias("hash"),
@@ -241,8 +242,6 @@ def fifo_matches(
         F.when(is_buy, lot).alias("buy"),
         F.when(~is_buy, lot).alias("sale"),
     )
-    # Read by the chunk sizes, the chunk marks and the sweep: written once.
-    ends = materialize(ends)
     sizes = ends.groupBy(*part).agg(F.count("*").alias("_n"), F.max("pos").alias("_top"))
     width = F.col("_top") / F.ceil(F.col("_n") / F.lit(chunk_rows))
     chunked = ends.join(sizes, part).withColumn(

@@ -10,7 +10,7 @@ from quarry.functions.time import instant
 from quarry.operators import pnl as ops
 from quarry.operators.ranking import rank_traders as rank_op
 from quarry.plans.common import AS_OF, load
-from quarry.session import checkpoint_root, materialize
+from quarry.session import materialize
 
 RAW_COLUMNS = [*ops.TRADE_COLUMNS, "processed_at"]
 
@@ -115,8 +115,7 @@ def pnl_rows(spark: SparkSession, trades: DataFrame, as_of: str = AS_OF) -> Data
     axis = materialize(ops.lot_axis(legs, keys))
     matches = ops.fifo_matches(legs, keys, axis=axis)
     positions = ops.open_positions(legs, ops.last_prices(tagged, keys), keys, axis=axis)
-    checkpoint_root(spark)
-    partials = ops.pair_partials(matches, positions, keys).checkpoint(eager=True)
+    partials = materialize(ops.pair_partials(matches, positions, keys))
     wallets = ops.pnl_metrics(ops.wallet_span(tagged, keys), partials, [*keys, "wallet_address"]).withColumn(
         "token_address", F.lit(ops.ALL_TOKENS)
     )

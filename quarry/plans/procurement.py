@@ -11,6 +11,7 @@ from quarry.functions.time import instant
 from quarry.operators import procurement as ops
 from quarry.operators.keys import first_by
 from quarry.plans.common import AS_OF, load
+from quarry.session import materialize
 from quarry.sources.html import parse_pages
 
 ORIGIN = "https://procure.example.gov"
@@ -219,7 +220,8 @@ def solicitation_details_job(spark: SparkSession, root: str, as_of: str = AS_OF)
     """One gold record per due solicitation id: fields, percentages, links and
     attachments (as JSON text) of its newest detail page."""
     due = _due_pages(spark, root, "solicitations", as_of)
-    parsed = parse_pages(due, "html", ["business_key", "detail_url"], ("controls", "anchors", "text"))
+    # Fields, links and attachments all read the parsed pages: parse once.
+    parsed = materialize(parse_pages(due, "html", ["business_key", "detail_url"], ("controls", "anchors", "text")))
     keys = ["business_key", "detail_url"]
     fields = ops.solicitation_fields(parsed, keys).drop("solicitation_id")
     links = ops.section_links(parsed, keys, ops.LINKS_SECTION, need_text=True).withColumn(

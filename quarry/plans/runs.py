@@ -27,6 +27,7 @@ from quarry.plans.common import AS_OF, load
 from quarry.plans.pnl import pnl_rows
 from quarry.plans.signals import _dimensions
 from quarry.sources import webhooks
+from quarry.session import materialize
 from quarry.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -207,7 +208,7 @@ def run_versions_job(spark: SparkSession, root: str, store: TableStore, listing:
     batch = records.select(kind["key"], "id", "timestamp", *kind["fields"]).withColumn("_prior", F.lit(False))
     both = batch if prior is None else prior.withColumn("_prior", F.lit(True)).unionByName(batch)
     judged = proc_ops.version_changes(both, kind["key"], kind["fields"], [F.col("_prior").desc(), "timestamp", "id"]).filter(~F.col("_prior"))
-    judged = judged.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else judged
+    judged = materialize(judged)
     counts = {r["change"]: r["count"] for r in judged.groupBy("change").count().collect()}
     appended = judged.filter(F.col("change") != "skipped").select(
         kind["key"], F.col("id").alias("source_bronze_id"), F.col("timestamp").alias("source_timestamp"), *kind["fields"], "change", F.lit(False).alias("processed")

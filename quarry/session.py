@@ -54,10 +54,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Writes ``df`` to the checkpoint folder and returns a DataFrame reading it back.
+    """Writes ``df`` as a Parquet table under the checkpoint folder and returns a
+    DataFrame reading it back.
 
-    For small intermediate results that several branches of one plan read: they are
-    computed once, and a lost executor re-reads the files instead of recomputing the
-    lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    For intermediate results that several branches of one plan read: they are computed
+    once (a single write job), and a lost executor re-reads the files instead of
+    recomputing the lineage."""
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import pnl as ops
 from quarry.plans.pnl import pnl_rows
+from quarry.session import materialize
 from quarry.streaming.common import BATCH, append_batch, read_log, run_available, state_paths
 
 
@@ -30,9 +31,11 @@ def process_trades(spark: SparkSession, source: DataFrame, state_dir: str, as_of
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch.select(*columns), paths["trades"], batch_id)
-        trades = read_log(spark, paths["trades"], batch.select(*columns).schema).drop(BATCH)
-        changed = batch.select("wallet_address").distinct()
-        history = ops.dedupe_trades(trades.join(changed, "wallet_address", "left_semi"))
+        logged = read_log(spark, paths["trades"], batch.select(*columns).schema)
+        changed = logged.filter(F.col(BATCH) == batch_id).select("wallet_address").distinct()
+        # The changed wallets' whole history, written once: every later step reads it
+        # instead of re-reading the micro-batch and the trade log.
+        history = materialize(ops.dedupe_trades(logged.drop(BATCH).join(changed, "wallet_address", "left_semi")))
         append_batch(pnl_rows(spark, history, as_of), paths["log"], batch_id)
 
     run_available(spark, source, handle, paths["checkpoint"], name)
