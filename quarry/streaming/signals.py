@@ -1,7 +1,13 @@
-"""Streaming signals: each micro-batch of deliveries refreshes the clean swaps, recomputes
-the active-token mart and emits signals under the cooldown; the signal history (the
-stored log plus every signal this stream emitted) is the state. ``as_of`` is the latest
-delivery time seen in the batch, so a replay emits the same signals."""
+"""Streaming signals: each micro-batch of deliveries refreshes the window of recent clean
+swaps, recomputes the active-token mart and emits signals under the cooldown; the
+signal history (the stored log plus every signal this stream emitted) is the state.
+``as_of`` is the latest delivery time in the batch, so a replay emits the same signals.
+
+The window of the ``n`` most recent clean swaps is kept as state, so a batch costs a
+scan of the candidate log for its own signatures, not a re-aggregation of all history:
+a batch candidate enters the window only if no earlier delivery of its signature is
+logged, and the window is the top ``n`` of (previous window + those candidates).
+"""
 
 from __future__ import annotations
 
@@ -10,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import signals as ops
+from quarry.operators.swaps import first_delivery_per_signature, recent_swaps
+from quarry.session import materialize
 from quarry.streaming.common import BATCH, append_batch, read_log, run_available, state_paths
-from quarry.streaming.swaps import batch_candidates, clean_view
+from quarry.streaming.swaps import CANDIDATE_COLUMNS, batch_candidates
 
 OUTBOX_SCHEMA = T.StructType(
     [
@@ -23,21 +31,54 @@ OUTBOX_SCHEMA = T.StructType(
         T.StructField("message", T.StringType()),
     ]
 )
+# Batches of up to this many candidate signatures are broadcast against the log;
+# larger ones are joined by a shuffle on signature.
+BROADCAST_ROWS = 200_000
+
+
+def surviving_candidates(candidates: DataFrame, logged: DataFrame, count: int) -> DataFrame:
+    """Candidates with no earlier delivery of their signature in ``logged``."""
+    keys = candidates.select("signature")
+    if count <= BROADCAST_ROWS:
+        keys = F.broadcast(keys)
+    earlier = (
+        logged.join(keys, "signature", "left_semi")
+        .groupBy("signature")
+        .agg(F.min(F.struct("received_at", "raw_id")).alias("_prev"))
+    )
+    cand = F.struct("received_at", "raw_id")
+    return candidates.join(earlier, "signature", "left").filter(F.col("_prev").isNull() | (cand < F.col("_prev"))).drop("_prev")
 
 
 def process_deliveries(
-    spark: SparkSession, source: DataFrame, dims: dict[str, DataFrame], signal_log: DataFrame, state_dir: str, name: str = "signals"
+    spark: SparkSession,
+    source: DataFrame,
+    dims: dict[str, DataFrame],
+    signal_log: DataFrame,
+    state_dir: str,
+    n: int = 1000,
+    name: str = "signals",
 ) -> DataFrame:
     paths = state_paths(state_dir)
+    recent_path = paths["history"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        candidates = batch_candidates(batch)
-        append_batch(candidates, paths["log"], batch_id)
+        candidates = materialize(batch_candidates(batch))
+        count = candidates.count()
         as_of = batch.agg(F.max("received_at")).first()[0]
+        logged = read_log(spark, paths["log"], candidates.schema).filter(F.col(BATCH) < batch_id).drop(BATCH)
+        fresh = surviving_candidates(candidates, logged, count)
+        window = read_log(spark, recent_path, candidates.schema)
+        last = window.agg(F.max(BATCH)).first()[0]
+        previous = window.filter(F.col(BATCH) == last).drop(BATCH) if last is not None and last < batch_id else None
+        pool = fresh if previous is None else previous.select(*CANDIDATE_COLUMNS).unionByName(fresh)
+        recent = recent_swaps(first_delivery_per_signature(pool).select(*CANDIDATE_COLUMNS), n)
+        append_batch(candidates, paths["log"], batch_id)
+        append_batch(recent, recent_path, batch_id)
         if as_of is None:
             return
-        swaps = clean_view(spark.read.parquet(paths["log"]))
-        mart = ops.active_tokens(swaps, **dims, as_of=F.lit(as_of))
+        swaps = read_log(spark, recent_path, candidates.schema).filter(F.col(BATCH) == batch_id).drop(BATCH)
+        mart = ops.active_tokens(swaps, **dims, as_of=F.lit(as_of), n=n)
         emitted = read_log(spark, paths["signals"], OUTBOX_SCHEMA).filter(F.col(BATCH) != batch_id)
         history = signal_log.select("token_address", "detected_at").unionByName(emitted.select("token_address", "detected_at"))
         append_batch(ops.emit_signals(mart, history, F.lit(as_of)), paths["signals"], batch_id)

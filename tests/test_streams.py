@@ -90,3 +90,24 @@ def test_pnl_stream_equals_batch(spark, sf001, scratch_dir):
     for k, r in want.items():
         assert abs(got[k].realized_pnl - r.realized_pnl) < 1e-6
         assert got[k].trade_count == r.trade_count
+
+
+def test_signal_stream_window_equals_batch_mart(spark, sf001, scratch_dir):
+    """After every batch the kept window equals the n most recent clean swaps of all
+    deliveries so far; at the end it is the batch job's window."""
+    from quarry.operators.swaps import recent_swaps
+    from quarry.plans.signals import _dimensions
+    from quarry.streaming import signals as signal_stream
+
+    src = spark.read.parquet(os.path.join(sf001, "hook_deliveries.parquet"))
+    files = _split(src, "id", 4, scratch_dir)
+    landing = os.path.join(scratch_dir, "landing")
+    _land(files, landing)
+    state = os.path.join(scratch_dir, "state")
+    log = spark.read.parquet(os.path.join(sf001, "signal_log.parquet")).select("token_address", "detected_at")
+    signal_stream.process_deliveries(spark, stream_source(spark, landing, src.schema, 1), _dimensions(spark, sf001), log, state, n=200)
+    window = spark.read.parquet(os.path.join(state, "history"))
+    last = window.agg(F.max("batch_id")).first()[0]
+    got = window.filter(F.col("batch_id") == last).select("signature", "raw_id").collect()
+    want = recent_swaps(swaps.webhook_swaps_job(spark, sf001), 200).select("signature", "raw_id").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
