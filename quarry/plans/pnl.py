@@ -147,8 +147,10 @@ def diagnose_trades(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _all_token_rows(spark: SparkSession, root: str, as_of: str) -> DataFrame:
-    return wallet_pnl_job(spark, root, as_of).filter(
-        (F.col("token_address") == ops.ALL_TOKENS) & (F.col("time_period") == "all")
+    """The job's ``ALL_TOKENS`` rows of period ``all``: the whole-history wallet metrics,
+    computed without the other periods and the per-token rows the ranking never reads."""
+    return wallet_pnl(spark, root).withColumns(
+        {"token_address": F.lit(ops.ALL_TOKENS), "time_period": F.lit("all")}
     )
 
 
