@@ -31,6 +31,11 @@ from pyspark.sql import DataFrame
 # on the workers.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Pages per Arrow batch handed to a Python worker. A batch holds whole pages in memory,
+# so the count is kept small (Spark's default of 10,000 large pages would be gigabytes).
+PAGES_PER_BATCH = 256
+ARROW_BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 KEY_ATTRS = ("id", "data-iv-control", "data-context-id")
 
@@ -233,9 +238,14 @@ def parse_pages(df: DataFrame, html_col: str, keep: Sequence[str], parts: Sequen
     """Adds the requested ``parts`` of each page's structure to the ``keep`` columns.
 
     Runs as one ``mapInArrow`` over the input partitions; only ``keep`` and the HTML
-    column are shipped to Python."""
+    column are shipped to Python, at most ``PAGES_PER_BATCH`` pages at a time (the
+    session's Arrow batch size is lowered to that if it is larger)."""
     keep = list(keep)
     parts = list(parts)
+    spark = df.sparkSession
+    current = int(spark.conf.get(ARROW_BATCH_CONF, "10000"))
+    if current <= 0 or current > PAGES_PER_BATCH:
+        spark.conf.set(ARROW_BATCH_CONF, str(PAGES_PER_BATCH))
     source = df.select(*keep, html_col)
     out_fields = [f for f in source.schema.fields if f.name in keep]
     schema_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in out_fields)
