@@ -135,6 +135,26 @@ def wallet_pnl_job(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFr
     return pnl_rows(spark, _trades(spark, root), as_of)
 
 
+def daily_wallet_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Per wallet, UTC day and token: quantity and USD value bought and sold, and the net
+    USD flow, from the priced legs of the deduplicated trades. Shows which tokens a
+    wallet is accumulating or unloading day by day, before any lot matching."""
+    legs = ops.price_legs(_trades(spark, root))
+    usd = F.col("qty") * F.col("unit_price")
+    buy = F.col("side") == "buy"
+    return (
+        legs.groupBy("wallet_address", F.to_date("timestamp").alias("day"), "leg_token")
+        .agg(
+            F.sum(F.when(buy, F.col("qty")).otherwise(0.0)).alias("bought_qty"),
+            F.sum(F.when(~buy, F.col("qty")).otherwise(0.0)).alias("sold_qty"),
+            F.sum(F.when(buy, usd).otherwise(0.0)).alias("bought_usd"),
+            F.sum(F.when(~buy, usd).otherwise(0.0)).alias("sold_usd"),
+            F.count("*").alias("legs"),
+        )
+        .withColumn("net_usd", F.col("bought_usd") - F.col("sold_usd"))
+    )
+
+
 def pending_wallets(spark: SparkSession, root: str) -> DataFrame:
     """Wallets with unprocessed trades, most first."""
     trades = load(spark, root, "wallet_trades", ["wallet_address", "processed_for_pnl"])
@@ -530,3 +550,17 @@ CHECK_INVARIANTS_SQL = _with(
     WHERE NOT coalesce(abs(total_pnl - (realized_pnl + unrealized_pnl)) <= 0.01, false)
     """,
 )
+
+
+DAILY_WALLET_FLOWS_SQL = f"""
+SELECT wallet_address, CAST(timezone('UTC', "timestamp") AS DATE) AS day, leg_token,
+    sum(CASE WHEN side = 'buy' THEN qty ELSE 0.0 END) AS bought_qty,
+    sum(CASE WHEN side = 'sell' THEN qty ELSE 0.0 END) AS sold_qty,
+    sum(CASE WHEN side = 'buy' THEN qty * unit_price ELSE 0.0 END) AS bought_usd,
+    sum(CASE WHEN side = 'sell' THEN qty * unit_price ELSE 0.0 END) AS sold_usd,
+    count(*) AS legs,
+    sum(CASE WHEN side = 'buy' THEN qty * unit_price ELSE 0.0 END)
+      - sum(CASE WHEN side = 'sell' THEN qty * unit_price ELSE 0.0 END) AS net_usd
+FROM ({PRICE_LEGS_SQL})
+GROUP BY 1, 2, 3
+"""

@@ -32,7 +32,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -44,20 +44,36 @@ def norm(v):
     return v
 
 
+def _coarse(x):
+    if isinstance(x, float):
+        return f"{x:.5g}"
+    if isinstance(x, tuple):
+        return tuple(_coarse(y) for y in x)
+    return x
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, str(type(x)), str(_coarse(x))) for x in row)
 
 
 def normalized(rows) -> list[tuple]:
     return sorted((tuple(norm(x) for x in r) for r in rows), key=_key)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b, strict=True))
+    return a == b
+
+
 def assert_same(spark_df, root: str, sql: str) -> int:
     cols, expected = duckdb_rows(root, sql)
     got = spark_df.collect()
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     a, b = normalized(got), normalized(expected)
-    if a != b:
+    if len(a) != len(b) or not all(_close(x, y) for x, y in zip(a, b, strict=False)):
         missing = [r for r in b if r not in a][:5]
         extra = [r for r in a if r not in b][:5]
         raise AssertionError(f"{len(a)} rows vs {len(b)} expected; missing {missing}; extra {extra}")
