@@ -78,3 +78,57 @@ def check_rows(spark: SparkSession, root: str) -> DataFrame:
         violations(trade_rules()).alias("violations"),
     )
     return snaps.unionByName(trades).filter(F.size("violations") > 0)
+
+
+# DuckDB statement stating what check_rows returns, over views named as the tables.
+
+_SNAPSHOT_RULES_SQL = [
+    ("token_address_format", f"regexp_full_match(token_address, '{ADDRESS_PATTERN[1:-1]}')"),
+    ("symbol_length", "length(symbol) <= 10"),
+    ("name_length", "length(name) <= 100"),
+    ("decimals_range", "decimals BETWEEN 0 AND 18"),
+    ("liquidity_range", "liquidity >= 0"),
+    ("price_range", "price >= 0"),
+    ("fdv_range", "fdv >= 0"),
+    ("market_cap_range", "market_cap >= 0"),
+    ("logo_uri_length", "length(logo_uri) <= 500"),
+    ("logo_uri_format", "regexp_matches(logo_uri, '^https?://.*')"),
+    ("extensions_json", "CASE WHEN extensions IS NOT NULL THEN json_valid(extensions) END"),
+    ("processing_status_value", "processing_status IN ('pending', 'processing', 'completed', 'failed')"),
+]
+_TRADE_RULES_SQL = [
+    ("wallet_address_format", f"regexp_full_match(wallet_address, '{ADDRESS_PATTERN[1:-1]}')"),
+    ("token_address_format", f"regexp_full_match(token_address, '{ADDRESS_PATTERN[1:-1]}') OR token_address = 'ALL_TOKENS'"),
+    ("source_length", "length(source) <= 50"),
+    ("tx_type_length", "length(tx_type) <= 20"),
+    ("block_time_range", "block_unix_time >= 0"),
+    ("transaction_type_value", "transaction_type IN ('BUY', 'SELL', 'UNKNOWN')"),
+    ("from_symbol_length", "length(from_symbol) <= 10"),
+    ("to_symbol_length", "length(to_symbol) <= 10"),
+    ("from_address_format", f"regexp_full_match(from_address, '{ADDRESS_PATTERN[1:-1]}')"),
+    ("to_address_format", f"regexp_full_match(to_address, '{ADDRESS_PATTERN[1:-1]}')"),
+    ("from_decimals_range", "from_decimals BETWEEN 0 AND 18"),
+    ("to_decimals_range", "to_decimals BETWEEN 0 AND 18"),
+    ("from_amount_range", "from_amount >= 0"),
+    ("to_amount_range", "to_amount >= 0"),
+    ("processing_status_value", "processing_status IN ('pending', 'processing', 'completed', 'failed')"),
+]
+
+
+def _violations_sql(rules) -> str:
+    items = ", ".join(f"CASE WHEN NOT coalesce({ok}, true) THEN '{name}' END" for name, ok in rules)
+    return f"list_filter([{items}], lambda x: x IS NOT NULL)"
+
+
+CHECK_ROWS_SQL = f"""
+SELECT * FROM (
+    SELECT 'token_snapshots' AS "table", token_address AS row_key,
+        strftime(created_at, '%Y-%m-%d %H:%M:%S') AS row_version, {_violations_sql(_SNAPSHOT_RULES_SQL)} AS violations
+    FROM token_snapshots
+    UNION ALL
+    SELECT 'wallet_trades', concat_ws('/', wallet_address, token_address), transaction_hash,
+        {_violations_sql(_TRADE_RULES_SQL)}
+    FROM wallet_trades
+)
+WHERE len(violations) > 0
+"""
