@@ -4,6 +4,8 @@ Each micro-batch appends its trade rows to a trade log, then recomputes every wa
 that got a trade in the batch from all its logged trades, so a late trade (old
 timestamp, new arrival) lands in the right place of the FIFO order. The PnL table is,
 per wallet, the rows of its latest recomputation; other wallets keep their rows.
+:func:`compact_state` reduces both logs so that later batches and reads skip the old
+batch partitions.
 """
 
 from __future__ import annotations
@@ -12,9 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import pnl as ops
+from quarry.operators.keys import first_by
 from quarry.plans.pnl import pnl_rows
 from quarry.session import materialize
-from quarry.streaming.common import BATCH, append_batch, read_log, run_available, state_paths
+from quarry.streaming.common import BATCH, append_batch, compact, current_rows, run_available, state_paths
+
+TRADES = "trades"
+PNL = "pnl"
+TRADE_KEY = ["wallet_address", "token_address", "transaction_hash"]
+COLUMNS = [*ops.TRADE_COLUMNS, "processed_at"]
 
 
 def latest_rows(log: DataFrame) -> DataFrame:
@@ -25,13 +33,19 @@ def latest_rows(log: DataFrame) -> DataFrame:
     return log.join(last, ["wallet_address", BATCH], "left_semi").drop(BATCH)
 
 
+def pnl_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The PnL table the stream maintains."""
+    path = state_paths(state_dir)["log"]
+    schema = spark.read.parquet(path).drop(BATCH).schema
+    return latest_rows(current_rows(spark, state_dir, PNL, path, schema))
+
+
 def process_trades(spark: SparkSession, source: DataFrame, state_dir: str, as_of: str, name: str = "wallet_pnl") -> DataFrame:
     paths = state_paths(state_dir)
-    columns = [*ops.TRADE_COLUMNS, "processed_at"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.select(*columns), paths["trades"], batch_id)
-        logged = read_log(spark, paths["trades"], batch.select(*columns).schema)
+        append_batch(batch.select(*COLUMNS), paths["trades"], batch_id)
+        logged = current_rows(spark, state_dir, TRADES, paths["trades"], batch.select(*COLUMNS).schema)
         changed = logged.filter(F.col(BATCH) == batch_id).select("wallet_address").distinct()
         # The changed wallets' whole history, written once: every later step reads it
         # instead of re-reading the micro-batch and the trade log.
@@ -39,4 +53,23 @@ def process_trades(spark: SparkSession, source: DataFrame, state_dir: str, as_of
         append_batch(pnl_rows(spark, history, as_of), paths["log"], batch_id)
 
     run_available(spark, source, handle, paths["checkpoint"], name)
-    return latest_rows(spark.read.parquet(paths["log"]))
+    return pnl_table(spark, state_dir)
+
+
+def compact_state(spark: SparkSession, state_dir: str) -> None:
+    """Reduces the trade log to one row per trade key (the first stored) and the PnL log
+    to each wallet's latest recomputation."""
+    paths = state_paths(state_dir)
+    trades_schema = spark.read.parquet(paths["trades"]).drop(BATCH).schema
+    compact(
+        spark,
+        state_dir,
+        TRADES,
+        paths["trades"],
+        trades_schema,
+        lambda rows: first_by(
+            rows.drop(BATCH), TRADE_KEY, [F.col("created_at").asc_nulls_last(), F.col("processed_at").asc_nulls_last()]
+        ),
+    )
+    pnl_schema = spark.read.parquet(paths["log"]).drop(BATCH).schema
+    compact(spark, state_dir, PNL, paths["log"], pnl_schema, latest_rows)

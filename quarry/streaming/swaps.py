@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.swaps import first_delivery_per_signature
 from quarry.sources import webhooks
-from quarry.streaming.common import BATCH, append_batch, read_log, run_available, state_paths, stream_source
+from quarry.streaming.common import (
+    BATCH,
+    append_batch,
+    compact,
+    current_rows,
+    run_available,
+    state_paths,
+    stream_source,
+)
 
 CANDIDATE_COLUMNS = ["signature", "received_at", "raw_id", *[c for c in webhooks.SWAP_COLUMNS if c not in ("signature", "raw_id")]]
 
@@ -37,7 +45,21 @@ def process_deliveries(spark: SparkSession, source: DataFrame, state_dir: str, n
 
     run_available(spark, source, handle, paths["checkpoint"], name)
     empty = batch_candidates(spark.createDataFrame([], source.schema)).schema
-    return clean_view(read_log(spark, paths["log"], empty))
+    return clean_view(current_rows(spark, state_dir, "candidates", paths["log"], empty))
+
+
+def compact_candidates(spark: SparkSession, state_dir: str, schema) -> int | None:
+    """Reduces the candidate log to one winning delivery per signature."""
+    empty = batch_candidates(spark.createDataFrame([], schema)).schema
+    return compact(
+        spark,
+        state_dir,
+        "candidates",
+        state_paths(state_dir)["log"],
+        empty,
+        lambda rows: first_delivery_per_signature(rows.select(*CANDIDATE_COLUMNS)).select(*CANDIDATE_COLUMNS),
+
+    )
 
 
 def stream_deliveries(spark: SparkSession, path: str, schema, state_dir: str, files_per_batch: int | None = None) -> DataFrame:

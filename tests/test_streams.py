@@ -111,3 +111,35 @@ def test_signal_stream_window_equals_batch_mart(spark, sf001, scratch_dir):
     got = window.filter(F.col("batch_id") == last).select("signature", "raw_id").collect()
     want = recent_swaps(swaps.webhook_swaps_job(spark, sf001), 200).select("signature", "raw_id").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_compacted_streams_equal_batch(spark, sf001, scratch_dir):
+    """Compacting between runs changes nothing: later batches merge into the compacted
+    state exactly as into the full logs."""
+    hooks = spark.read.parquet(os.path.join(sf001, "hook_deliveries.parquet"))
+    files = _split(hooks, "id", 4, os.path.join(scratch_dir, "h"))
+    landing = os.path.join(scratch_dir, "hooks")
+    state = os.path.join(scratch_dir, "swap_state")
+    _land(files[:2], landing)
+    swap_stream.process_deliveries(spark, stream_source(spark, landing, hooks.schema, 1), state)
+    swap_stream.compact_candidates(spark, state, hooks.schema)
+    _land(files[2:], landing)
+    out = swap_stream.process_deliveries(spark, stream_source(spark, landing, hooks.schema, 1), state)
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, swaps.webhook_swaps_job(spark, sf001).collect()))
+
+    trades = spark.read.parquet(os.path.join(sf001, "wallet_trades.parquet"))
+    keyed = trades.withColumn("_k", F.abs(F.hash("transaction_hash")))
+    files = _split(keyed, "_k", 3, os.path.join(scratch_dir, "t"))
+    landing = os.path.join(scratch_dir, "trades")
+    state = os.path.join(scratch_dir, "pnl_state")
+    _land(files[:1], landing)
+    schema = spark.read.parquet(landing).schema
+    pnl_stream.process_trades(spark, stream_source(spark, landing, schema, 1), state, "2024-04-01 00:00:00")
+    pnl_stream.compact_state(spark, state)
+    _land(files[1:], landing)
+    rows = pnl_stream.process_trades(spark, stream_source(spark, landing, schema, 1), state, "2024-04-01 00:00:00").collect()
+    want = {(r.wallet_address, r.token_address, r.time_period): r for r in pnl.wallet_pnl_job(spark, sf001).collect()}
+    got = {(r.wallet_address, r.token_address, r.time_period): r for r in rows}
+    assert set(got) == set(want)
+    for k, r in want.items():
+        assert abs(got[k].realized_pnl - r.realized_pnl) < 1e-6 and got[k].trade_count == r.trade_count
