@@ -226,8 +226,7 @@ def read_control(ctl: Column, nested_text: bool = False) -> Column:
         .when(tag == "input", ctl["value"])
         .when(tag == "select", ctl["selected"])
     )
-    raw = raw.when(F.lit(nested_text), ctl["inner_text"]) if nested_text else raw
-    return tx.blank_to_null(raw.otherwise(ctl["text"]))
+    return tx.blank_to_null(raw.otherwise(ctl["inner_text"] if nested_text else ctl["text"]))
 
 
 def contract_fields(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
