@@ -28,3 +28,14 @@ def token_age_days(created: Column, as_of: str | Column) -> Column:
     ts = F.try_to_timestamp(created)
     elapsed = F.unix_micros(instant(as_of)) - F.unix_micros(ts)
     return F.floor(elapsed / F.lit(MICROS_PER_DAY)).cast("bigint")
+
+
+# Epoch seconds of 0001-01-01 and 9999-12-31 23:59:59 UTC, the range a timestamp holds.
+MIN_EPOCH_SECONDS = -62_135_596_800
+MAX_EPOCH_SECONDS = 253_402_300_799
+
+
+def epoch_seconds(seconds: Column) -> Column:
+    """Epoch seconds as a UTC timestamp; NULL outside the representable range instead
+    of failing the query on one bad value."""
+    return F.when(seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))

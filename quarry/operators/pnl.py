@@ -159,7 +159,10 @@ def lot_axis(legs: DataFrame, keys: Sequence[str] = (), bucket_seconds: int = BU
     """
     part = [*keys, "wallet_address", "leg_token"]
     chunk = [*part, "_tb"]
-    q = F.col("qty").cast(QTY)
+    # A quantity beyond the axis type (22 integer digits) cannot be placed on the axis;
+    # such a leg is left out rather than failing the whole job.
+    q = F.col("qty").try_cast(QTY)
+    legs = legs.filter(q.isNotNull())
     is_buy = F.col("side") == "buy"
     signed = F.when(is_buy, -q).otherwise(q)
     run = Window.partitionBy(*chunk).orderBy(*_leg_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.labels import age_label, risk_label, title_words
-from quarry.functions.time import instant, token_age_days
+from quarry.functions.time import epoch_seconds, instant, token_age_days
 from quarry.operators.keys import first_per_key
 from quarry.operators.swaps import recent_swaps, swap_actions, traded_tokens
 from quarry.session import materialize
@@ -124,7 +124,7 @@ def first_per_key_report(scans: DataFrame, origins: DataFrame) -> DataFrame:
     creation = earliest_creation(origins).select(
         F.lit("creation").alias("kind"),
         "token_address",
-        F.timestamp_seconds("block_unix_time").alias("at"),
+        epoch_seconds(F.col("block_unix_time")).alias("at"),
         F.lit(None).cast("double").alias("value"),
     )
     return risk.unionByName(creation)

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.time import epoch_seconds
+
 # Where a page keeps its items, tried in this order.
 ITEM_PATHS = ("$.data.items", "$.data.tokens", "$.data", "$.tokens")
 
@@ -310,7 +312,7 @@ def normalize_trades(items: DataFrame, fetched_at: Column) -> DataFrame:
         _get(item, "$.tx_type", "string").alias("tx_type"),
         kind.alias("transaction_type"),
         block.alias("block_unix_time"),
-        F.coalesce(F.timestamp_seconds(block), fetched_at).alias("timestamp"),
+        F.coalesce(epoch_seconds(block), fetched_at).alias("timestamp"),
         *[pick(f, True).alias(f"from_{f}") for f in ("symbol", "address", "decimals", "amount", "raw_amount")],
         *[pick(f, False).alias(f"to_{f}") for f in ("symbol", "address", "decimals", "amount", "raw_amount")],
         base_price.alias("base_price"),

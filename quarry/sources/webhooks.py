@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.time import epoch_seconds
+
 AMOUNT = "decimal(38,18)"
 
 SWAP_COLUMNS = [
@@ -73,7 +75,7 @@ def extract_swaps(
         F.try_variant_get(last, "$.mint", "string").alias("swaptotoken"),
         F.try_variant_get(last, "$.tokenAmount", AMOUNT).alias("swaptoamount"),
         F.try_variant_get(tx, "$.source", "string").alias("source"),
-        F.timestamp_seconds(F.try_variant_get(tx, "$.timestamp", "bigint")).alias("timestamp"),
+        epoch_seconds(F.try_variant_get(tx, "$.timestamp", "bigint")).alias("timestamp"),
         F.size(transfers).alias("_n_transfers"),
     )
     ok = (

@@ -45,3 +45,11 @@ def test_extraction_rules(spark):
     assert clean["s1"].raw_id == 10 and clean["s1"].user_address == "late"
     actions = sorted((r.signature, r.action, r.token_address) for r in swap_actions(spark.createDataFrame(list(clean.values()))).collect())
     assert ("s2", "buy", "C") in actions and ("s2", "sell", "C") in actions
+
+
+def test_out_of_range_time_does_not_fail_the_job(spark):
+    # A made-up delivery whose timestamp no timestamp type can hold.
+    payload = json.dumps([_tx("big", [_t("u", "A", 1), _t("u", "B", 2)], ts=10**17)])
+    hooks = spark.createDataFrame([(1, payload)], "raw_id bigint, payload string")
+    rows = webhooks.extract_swaps(hooks).collect()
+    assert len(rows) == 1 and rows[0].timestamp is None
