@@ -153,3 +153,26 @@ def test_chunked_fifo_equals_queue_model(spark, sf001):
     ]
     small = spark.createDataFrame(rows, LEG_SCHEMA)
     _check_against_model(small, ops.fifo_matches(small, bucket_seconds=3600, chunk_rows=2))
+
+
+def test_random_legs_equal_queue_model(spark):
+    """Random legs over a few positions (seeded): equal timestamps, whole and fractional
+    quantities, sales larger than the open lots; split into tiny chunks."""
+    import random
+
+    rnd = random.Random(7)
+    t = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(1500):
+        wallet = f"w{rnd.randint(0, 3)}"
+        token = f"T{rnd.randint(0, 2)}"
+        side = rnd.choice(["buy", "buy", "sell"])
+        qty = rnd.choice([1.0, 2.5, 0.125, 10.0, rnd.randint(1, 50) / 8])
+        ts = t + dt.timedelta(minutes=rnd.randint(0, 3000))
+        rows.append((wallet, token, f"h{i:05d}", token, side, 0 if side == "sell" else 1, qty, 1.0, ts))
+    legs = spark.createDataFrame(rows, LEG_SCHEMA)
+    marks = spark.createDataFrame([], "wallet_address string, leg_token string, mark_price double")
+    axis = ops.lot_axis(legs, bucket_seconds=600)
+    _check_against_model(
+        legs, ops.fifo_matches(legs, bucket_seconds=600, chunk_rows=3, axis=axis), ops.open_positions(legs, marks, axis=axis)
+    )
