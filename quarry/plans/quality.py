@@ -123,7 +123,7 @@ def _violations_sql(rules) -> str:
 CHECK_ROWS_SQL = f"""
 SELECT * FROM (
     SELECT 'token_snapshots' AS "table", token_address AS row_key,
-        strftime(created_at, '%Y-%m-%d %H:%M:%S') AS row_version, {_violations_sql(_SNAPSHOT_RULES_SQL)} AS violations
+        strftime(timezone('UTC', created_at), '%Y-%m-%d %H:%M:%S') AS row_version, {_violations_sql(_SNAPSHOT_RULES_SQL)} AS violations
     FROM token_snapshots
     UNION ALL
     SELECT 'wallet_trades', concat_ws('/', wallet_address, token_address), transaction_hash,
