@@ -68,9 +68,10 @@ def process_deliveries(
         as_of = batch.agg(F.max("received_at")).first()[0]
         logged = read_log(spark, paths["log"], candidates.schema).filter(F.col(BATCH) < batch_id).drop(BATCH)
         fresh = surviving_candidates(candidates, logged, count)
-        window = read_log(spark, recent_path, candidates.schema)
+        # The window as of the previous batch (a replay must not start from its own output).
+        window = read_log(spark, recent_path, candidates.schema).filter(F.col(BATCH) < F.lit(batch_id))
         last = window.agg(F.max(BATCH)).first()[0]
-        previous = window.filter(F.col(BATCH) == last).drop(BATCH) if last is not None and last < batch_id else None
+        previous = window.filter(F.col(BATCH) == last).drop(BATCH) if last is not None else None
         pool = fresh if previous is None else previous.select(*CANDIDATE_COLUMNS).unionByName(fresh)
         recent = recent_swaps(first_delivery_per_signature(pool).select(*CANDIDATE_COLUMNS), n)
         append_batch(candidates, paths["log"], batch_id)

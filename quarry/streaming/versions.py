@@ -73,11 +73,20 @@ def process_snapshots(spark: SparkSession, source: DataFrame, state_dir: str, or
     paths = state_paths(state_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        consumed = read_log(spark, paths["consumed"], CONSUMED_SCHEMA).select("id")
-        fresh = batch.join(consumed, "id", "left_anti")
-        history = read_log(spark, paths["history"], HISTORY_SCHEMA).drop(BATCH)
-        append_batch(batch_versions(fresh, history, origin), paths["history"], batch_id)
-        append_batch(fresh.select("id"), paths["consumed"], batch_id)
+        # Only earlier batches count: a replay of this batch must redo its own work, not
+        # treat its partly written output as already applied.
+        apply_batch(spark, batch, state_dir, origin, batch_id)
 
     run_available(spark, source, handle, paths["checkpoint"], name)
     return read_log(spark, paths["history"], HISTORY_SCHEMA).drop(BATCH)
+
+
+def apply_batch(spark: SparkSession, snapshots: DataFrame, state_dir: str, origin: str, batch_id: int) -> None:
+    """Applies one batch of snapshots as the stream would (also used to replay a batch)."""
+    paths = state_paths(state_dir)
+    earlier = F.col(BATCH) < F.lit(batch_id)
+    consumed = read_log(spark, paths["consumed"], CONSUMED_SCHEMA).filter(earlier).select("id")
+    fresh = snapshots.join(consumed, "id", "left_anti")
+    history = read_log(spark, paths["history"], HISTORY_SCHEMA).filter(earlier).drop(BATCH)
+    append_batch(batch_versions(fresh, history, origin), paths["history"], batch_id)
+    append_batch(fresh.select("id"), paths["consumed"], batch_id)

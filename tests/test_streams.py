@@ -143,3 +143,17 @@ def test_compacted_streams_equal_batch(spark, sf001, scratch_dir):
     assert set(got) == set(want)
     for k, r in want.items():
         assert abs(got[k].realized_pnl - r.realized_pnl) < 1e-6 and got[k].trade_count == r.trade_count
+
+
+def test_version_batch_replay_is_idempotent(spark, sf001, scratch_dir):
+    """A batch applied again (as after a failure once its output was partly written)
+    gives the same history, not an emptied one."""
+    src = spark.read.parquet(os.path.join(sf001, "listing_snapshots.parquet")).orderBy("timestamp", "id")
+    rows = src.collect()
+    state = os.path.join(scratch_dir, "state")
+    for i, row in enumerate(rows):
+        version_stream.apply_batch(spark, spark.createDataFrame([row], src.schema), state, procurement.ORIGIN, i)
+    first = sorted(map(tuple, spark.read.parquet(os.path.join(state, "history")).collect()), key=repr)
+    version_stream.apply_batch(spark, spark.createDataFrame([rows[-1]], src.schema), state, procurement.ORIGIN, len(rows) - 1)
+    again = sorted(map(tuple, spark.read.parquet(os.path.join(state, "history")).collect()), key=repr)
+    assert again == first and len(first) > 0
