@@ -35,6 +35,7 @@ def _check_against_model(legs_df, matches_df, positions_df=None):
 
 
 def test_fifo_small_cases(spark):
+    # Made-up legs for the test.
     t = dt.datetime(2024, 1, 1)
     h = dt.timedelta(hours=1)
     rows = [
@@ -123,6 +124,7 @@ def test_period_scope_drops_older_lots(spark):
         "timestamp timestamp, from_address string, from_amount double, to_address string, to_amount double, "
         "base_price double, quote_price double, value_usd double, created_at timestamp"
     )
+    # Made-up trades for the test.
     trades = spark.createDataFrame(
         [
             ("w", "T", "h1", "BUY", old, "Q", 10.0, "T", 5.0, 2.0, 1.0, 10.0, old),
