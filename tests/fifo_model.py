@@ -1,4 +1,4 @@
-"""A plain first-in-first-out queue, the reference model the window form must equal."""
+"""A plain first-in-first-out queue: the simple model the window form must equal."""
 
 from __future__ import annotations
 
