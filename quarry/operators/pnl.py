@@ -195,7 +195,10 @@ def lot_axis(legs: DataFrame, keys: Sequence[str] = (), bucket_seconds: int = BU
         .cast(QTY)
         .alias("e_final")
     )
-    axis = local.join(offsets.select(*chunk, "_off_b", "_off_n", "_off_max"), chunk).join(totals, part)
+    # Key totals go onto the small per-(key, day) table first, so the legs are joined on
+    # (key, day) only, the partitioning their windows already have.
+    per_chunk = offsets.select(*chunk, "_off_b", "_off_n", "_off_max").join(totals, part)
+    axis = local.join(per_chunk, chunk)
     net = (F.col("_off_n") + F.col("_ln")).cast(QTY)
     b_end = (F.col("_off_b") + F.col("_lb")).cast(QTY)
     d_now = F.greatest(_zero(), F.coalesce(F.col("_off_max"), _zero()), (F.col("_off_n") + F.col("_lmax")).cast(QTY))
