@@ -141,12 +141,12 @@ def _leg_order() -> list[Column]:
     return [F.col("timestamp"), F.col("transaction_hash"), F.col("token_address"), F.col("side_rank")]
 
 
-# Time chunk of the running sums and target points per chunk of the sweep. A position's
+# Time chunk of the running sums and digits of the sweep's axis chunks. A position's
 # legs are split into chunks that are processed as separate window partitions, so one
 # busy (wallet, token) pair is spread over many tasks; per-key offsets and carries come
 # from small windows over the chunks.
 BUCKET_SECONDS = 86_400
-SWEEP_CHUNK_ROWS = 100_000
+SWEEP_CHUNK_DIGITS = 3
 
 
 def lot_axis(legs: DataFrame, keys: Sequence[str] = (), bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
@@ -217,23 +217,34 @@ def lot_axis(legs: DataFrame, keys: Sequence[str] = (), bucket_seconds: int = BU
     ).drop("_lb", "_ln", "_lmax", "_lmax_prev", "_off_b", "_off_n", "_off_max", "_tb")
 
 
+def axis_chunk(pos: Column, digits: int) -> Column:
+    """A chunk id that never decreases as ``pos`` grows: the decimal magnitude of the
+    position, then its leading ``digits + 1`` digits. Every decade of the axis splits
+    into at most ``9 * 10**digits`` chunks, whatever the scale of the token, with no
+    per-key statistics needed."""
+    p = pos.cast("double")
+    mag = F.floor(F.log10(p))
+    lead = F.floor(p / F.pow(F.lit(10.0), mag - F.lit(digits)))
+    return ((mag + F.lit(400)) * F.lit(10 ** (digits + 1)) + lead).cast("long")
+
+
 def fifo_matches(
     legs: DataFrame,
     keys: Sequence[str] = (),
     bucket_seconds: int = BUCKET_SECONDS,
-    chunk_rows: int = SWEEP_CHUNK_ROWS,
+    chunk_digits: int = SWEEP_CHUNK_DIGITS,
     axis: DataFrame | None = None,
 ) -> DataFrame:
     """One row per (lot, sale) pair with positive matched quantity, first in first out.
 
     The sweep orders each key's interval ends from the top down; the owner of the
     segment just below an end is the last buy end and the last sale end seen. The axis
-    is cut into chunks of about ``chunk_rows`` ends; each chunk is swept on its own,
-    starting from the owners carried down from the chunks above it.
+    is cut into chunks by :func:`axis_chunk`; each chunk is swept on its own, starting
+    from the owners carried down from the chunks above it.
     """
     part = [*keys, "wallet_address", "leg_token"]
     if axis is None:
-        # Read by the chunk sizes, the chunk marks and the sweep: written once.
+        # Read by the chunk marks and the sweep: written once.
         axis = materialize(lot_axis(legs, keys, bucket_seconds))
     is_buy = F.col("side") == "buy"
     lot = F.struct(
@@ -242,17 +253,14 @@ def fifo_matches(
         F.col("unit_price").alias("price"),
         F.col("timestamp").alias("ts"),
     )
-    ends = axis.filter(is_buy | (F.col("e_end") > F.col("e_prev"))).select(
+    pos = F.when(is_buy, F.col("b_end")).otherwise(F.col("e_end"))
+    chunked = axis.filter(is_buy | (F.col("e_end") > F.col("e_prev"))).select(
         *part,
-        F.when(is_buy, F.col("b_end")).otherwise(F.col("e_end")).alias("pos"),
+        pos.alias("pos"),
+        axis_chunk(pos, chunk_digits).alias("_c"),
         F.when(is_buy, lot).alias("buy"),
         F.when(~is_buy, lot).alias("sale"),
     )
-    sizes = ends.groupBy(*part).agg(F.count("*").alias("_n"), F.max("pos").alias("_top"))
-    width = F.col("_top") / F.ceil(F.col("_n") / F.lit(chunk_rows))
-    chunked = ends.join(sizes, part).withColumn(
-        "_c", F.when(F.col("_n") <= chunk_rows, F.lit(0)).otherwise(F.floor(F.col("pos") / width)).cast("long")
-    )
     chunk = [*part, "_c"]
     marks = chunked.groupBy(*chunk).agg(
         F.min(F.when(F.col("buy").isNotNull(), F.struct("pos", "buy"))).alias("_low_buy"),

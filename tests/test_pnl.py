@@ -147,14 +147,14 @@ def test_chunked_fifo_equals_queue_model(spark, sf001):
     busy position is at scale, and the matches must not change."""
     trades = plans.dedupe_wallet_trades(spark, sf001)
     legs = ops.price_legs(trades)
-    _check_against_model(legs, ops.fifo_matches(legs, bucket_seconds=3600, chunk_rows=2))
+    _check_against_model(legs, ops.fifo_matches(legs, bucket_seconds=3600, chunk_digits=12))
     t = dt.datetime(2024, 1, 1)
     rows = [
         ("w", "A", f"h{i:03d}", "A", "buy" if i % 3 else "sell", 1 if i % 3 else 0, float(1 + i % 5), 1.0, t + dt.timedelta(hours=i))
         for i in range(60)
     ]
     small = spark.createDataFrame(rows, LEG_SCHEMA)
-    _check_against_model(small, ops.fifo_matches(small, bucket_seconds=3600, chunk_rows=2))
+    _check_against_model(small, ops.fifo_matches(small, bucket_seconds=3600, chunk_digits=12))
 
 
 def test_random_legs_equal_queue_model(spark):
@@ -176,5 +176,5 @@ def test_random_legs_equal_queue_model(spark):
     marks = spark.createDataFrame([], "wallet_address string, leg_token string, mark_price double")
     axis = ops.lot_axis(legs, bucket_seconds=600)
     _check_against_model(
-        legs, ops.fifo_matches(legs, bucket_seconds=600, chunk_rows=3, axis=axis), ops.open_positions(legs, marks, axis=axis)
+        legs, ops.fifo_matches(legs, bucket_seconds=600, chunk_digits=12, axis=axis), ops.open_positions(legs, marks, axis=axis)
     )
