@@ -62,7 +62,11 @@ def main(argv: list[str] | None = None) -> None:
     j.add_argument("--store", required=True, help="folder of the stored tables")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"quarry {args.command} {args.name}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"quarry {args.command} {args.name}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     if args.command == "query":
         df = report_queries()[args.name](spark, args.root)
         if args.out:
