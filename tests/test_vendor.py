@@ -52,3 +52,16 @@ def test_holder_share_rules(spark):
     df = spark.createDataFrame(pages, "token_address string, page int, status int, body string")
     got = {(r.token_address, r.wallet_address): r.holdings_pct for r in vendor.holder_shares(df).collect()}
     assert got == {("T", "a"): 25.0, ("T", "b"): None, ("T", "c"): None, ("U", "d"): None}
+
+
+def test_holder_concentration(spark):
+    from quarry.operators.holders import holder_concentration
+
+    # Made-up holders for the test: twelve holders of T, supply 1000; U has no supply.
+    rows = [("T", f"w{i:02d}", float(100 - i), 1000.0) for i in range(12)] + [("T", "zero", 0.0, 1000.0), ("U", "a", 5.0, None)]
+    df = spark.createDataFrame(rows, "token_address string, wallet_address string, holdings_amount double, supply double")
+    got = {r.token_address: r for r in holder_concentration(df).collect()}
+    assert got["T"].holders == 12
+    assert got["T"].top10_pct == sum(100 - i for i in range(10)) / 1000 * 100
+    assert got["T"].largest_pct == 10.0
+    assert got["U"].top10_pct is None and got["U"].holders == 1
