@@ -361,3 +361,35 @@ def approx_token_traders(swaps: DataFrame, rsd: float = 0.0075) -> DataFrame:
             "approx_sellers"
         ),
     )
+
+
+def signal_outcomes(signals: DataFrame, actions: DataFrame, hours: int = 24) -> DataFrame:
+    """For each signal, the token's distinct buyers, distinct sellers and swaps in the
+    ``hours`` after it (later than the signal, up to and including its end).
+
+    A range join done as an equi-join: each signal is expanded to the (token, UTC day)
+    keys its window touches and joined with the actions of those days, then filtered
+    to the exact window. A busy token pairs each action only with the few signals of
+    its own day, never with all of the token's signals. Signals without activity get
+    zeros."""
+    sig = signals.select("token_address", "detected_at", "signal_type").distinct()
+    end = F.col("detected_at") + F.make_dt_interval(hours=F.lit(hours))
+    days = sig.withColumn("_end", end).withColumn(
+        "day", F.explode(F.sequence(F.to_date("detected_at"), F.to_date("_end")))
+    )
+    acts = actions.withColumn("day", F.to_date("timestamp"))
+    keys = ["token_address", "detected_at", "signal_type"]
+    hits = (
+        acts.join(days, ["token_address", "day"])
+        .filter((F.col("timestamp") > F.col("detected_at")) & (F.col("timestamp") <= F.col("_end")))
+        .groupBy(*keys)
+        .agg(
+            F.count_distinct(F.when(F.col("action") == "buy", F.col("user_address"))).alias("buyers_24h"),
+            F.count_distinct(F.when(F.col("action") == "sell", F.col("user_address"))).alias("sellers_24h"),
+            F.count_distinct("signature").alias("swaps_24h"),
+        )
+    )
+    return sig.join(hits, keys, "left").select(
+        *keys,
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("buyers_24h", "sellers_24h", "swaps_24h")],
+    )

@@ -119,6 +119,13 @@ def approx_token_traders(spark: SparkSession, root: str) -> DataFrame:
     return ops.approx_token_traders(webhook_swaps_job(spark, root))
 
 
+def signal_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Activity after each logged signal: distinct buyers, sellers and swaps of the
+    token in the next 24 hours, to see how often a signal was followed through."""
+    signals = load(spark, root, "signal_log", ["token_address", "detected_at", "signal_type"])
+    return ops.signal_outcomes(signals, swap_actions(webhook_swaps_job(spark, root)))
+
+
 def check_table(spark: SparkSession, root: str) -> DataFrame:
     """Declared column tests of the mart, the swap table and the staging table."""
     mart = table_tests(
@@ -305,3 +312,17 @@ UNION ALL SELECT 'staging', 'payload', 'not_null', count_if(payload IS NULL) FRO
 UNION ALL SELECT 'staging', 'raw_id', 'unique', coalesce(sum(c), 0) FROM (
     SELECT count(*) AS c FROM staging WHERE raw_id IS NOT NULL GROUP BY raw_id HAVING count(*) > 1)
 """
+
+SIGNAL_OUTCOMES_SQL = f"""
+WITH acts AS ({swaps_sql.SWAP_ACTIONS_SQL}),
+sig AS (SELECT DISTINCT token_address, detected_at, signal_type FROM signal_log)
+SELECT s.token_address, s.detected_at, s.signal_type,
+    count(DISTINCT CASE WHEN a.action = 'buy' THEN a.user_address END) AS buyers_24h,
+    count(DISTINCT CASE WHEN a.action = 'sell' THEN a.user_address END) AS sellers_24h,
+    count(DISTINCT a.signature) AS swaps_24h
+FROM sig s
+LEFT JOIN acts a
+  ON a.token_address = s.token_address AND a."timestamp" > s.detected_at
+ AND a."timestamp" <= s.detected_at + INTERVAL 24 HOUR
+GROUP BY 1, 2, 3
+"""
