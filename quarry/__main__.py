@@ -50,6 +50,7 @@ def report_queries() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parses the command line and runs the chosen query or job."""
     parser = argparse.ArgumentParser(prog="quarry")
     sub = parser.add_subparsers(dest="command", required=True)
     q = sub.add_parser("query", help="run one report query")

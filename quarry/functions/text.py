@@ -14,6 +14,7 @@ def strip(c: Column) -> Column:
 
 
 def blank_to_null(c: Column) -> Column:
+    """NULL for empty or white-space-only text, else the text."""
     return F.when(strip(c) != "", c)
 
 

@@ -82,6 +82,7 @@ def period_filter(period: str, as_of: Column | str) -> Column:
 
 
 def touches(token: str | None) -> Column:
+    """Whether a trade has ``token`` on any side (always true without a token)."""
     if token is None:
         return F.lit(True)
     return (F.col("token_address") == token) | (F.col("from_address") == token) | (F.col("to_address") == token)
@@ -407,6 +408,7 @@ def pnl_metrics(trade_span: DataFrame, partials: DataFrame, group: Sequence[str]
 
 
 def wallet_span(trades: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """First and last trade time per wallet (and period)."""
     return trades.groupBy(*keys, "wallet_address").agg(
         F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")
     )

@@ -290,6 +290,7 @@ def section_links(pages: DataFrame, keys: Sequence[str], section: str, need_text
 
 
 def link_type(text: Column, url: Column) -> Column:
+    """rsvp, rfp, external or unknown, first match wins."""
     t = F.lower(F.coalesce(text, F.lit("")))
     return (
         F.when(t.contains("rsvp"), F.lit("rsvp"))
@@ -300,6 +301,7 @@ def link_type(text: Column, url: Column) -> Column:
 
 
 def attachment_type(name: Column, url: Column) -> Column:
+    """PDF, XLSX, DOC, DWG or unknown, by extension, ignoring case."""
     n = F.lower(F.coalesce(name, F.lit("")))
     u = F.lower(url)
     return (
@@ -341,6 +343,7 @@ def page_links(pages: DataFrame, keys: Sequence[str], keywords: Sequence[str]) -
 
 
 def filled(c: Column) -> Column:
+    """A field counts as filled unless NULL, blank or the text None."""
     return c.isNotNull() & (tx.strip(c) != "") & (c != "None")
 
 

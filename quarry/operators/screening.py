@@ -49,6 +49,7 @@ def momentum_candidates(
 
 
 def blank(c: Column) -> Column:
+    """Whether text is empty after removing surrounding white space."""
     return F.regexp_replace(c, r"^\s+|\s+$", "") == ""
 
 

@@ -23,6 +23,7 @@ def _max_len(c: str, n: int) -> Column:
 
 
 def snapshot_rules() -> list[tuple[str, Column]]:
+    """Declared rules of token snapshot rows, as (rule name, check) pairs."""
     return [
         ("token_address_format", F.col("token_address").rlike(ADDRESS_PATTERN)),
         ("symbol_length", _max_len("symbol", 10)),
@@ -40,6 +41,7 @@ def snapshot_rules() -> list[tuple[str, Column]]:
 
 
 def trade_rules() -> list[tuple[str, Column]]:
+    """Declared rules of wallet trade rows; ALL_TOKENS and UNKNOWN are allowed."""
     return [
         ("wallet_address_format", F.col("wallet_address").rlike(ADDRESS_PATTERN)),
         (

@@ -21,6 +21,7 @@ DELIVERY_COLUMNS = ["id", "payload", "received_at", "processed"]
 
 
 def deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """The delivery columns the swap jobs read."""
     return load(spark, root, "hook_deliveries", DELIVERY_COLUMNS)
 
 

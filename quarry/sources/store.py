@@ -15,6 +15,8 @@ VERSION_PREFIX = "v="
 
 
 class TableStore:
+    """Versioned Parquet tables under one root folder."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of a landed table: ``<root>/<name>.parquet``."""
     return os.path.join(root, f"{name}.parquet")
 
 

@@ -20,6 +20,7 @@ ITEM_PATHS = ("$.data.items", "$.data.tokens", "$.data", "$.tokens")
 
 
 def body(col: str = "body") -> Column:
+    """A response body column parsed as VARIANT (NULL for invalid JSON)."""
     return F.try_parse_json(F.col(col))
 
 

@@ -69,6 +69,7 @@ def stream_source(
 
 
 def state_paths(base: str) -> dict[str, str]:
+    """Folders of one stream's state: checkpoint, logs, consumed ids, history."""
     return {k: os.path.join(base, k) for k in ("checkpoint", "log", "consumed", "history", "trades", "signals")}
 
 

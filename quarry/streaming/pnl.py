@@ -41,6 +41,7 @@ def pnl_table(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def process_trades(spark: SparkSession, source: DataFrame, state_dir: str, as_of: str, name: str = "wallet_pnl") -> DataFrame:
+    """Runs the PnL stream over everything available; returns the PnL table."""
     paths = state_paths(state_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

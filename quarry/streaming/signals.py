@@ -59,6 +59,7 @@ def process_deliveries(
     n: int = 1000,
     name: str = "signals",
 ) -> DataFrame:
+    """Runs the signals stream over everything available; returns the emitted signals."""
     paths = state_paths(state_dir)
     recent_path = paths["history"]
 

@@ -63,4 +63,5 @@ def compact_candidates(spark: SparkSession, state_dir: str, schema) -> int | Non
 
 
 def stream_deliveries(spark: SparkSession, path: str, schema, state_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Streams the Parquet deliveries under ``path`` into the clean swap table."""
     return process_deliveries(spark, stream_source(spark, path, schema, files_per_batch), state_dir)
