@@ -346,20 +346,19 @@ def daily_token_activity(swaps: DataFrame) -> DataFrame:
     )
 
 
-def approx_token_traders(swaps: DataFrame, rsd: float = 0.0075) -> DataFrame:
-    """Approximate distinct buyers and sellers per token (HyperLogLog++ sketches).
+def approx_token_traders(swaps: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Approximate distinct buyers and sellers per token (DataSketches HLL sketches).
 
-    Sketches merge on the map side, so the hot token costs one fixed-size sketch per map
-    task. ``rsd`` 0.0075 gives 2^15 registers per sketch (about 0.6 percent standard
-    error), so 2 percent is more than three standard errors; sketch size, not data size,
-    sets the cost per token.
-    """
+    A sketch stays a short exact list while a token has few users and becomes a dense
+    ``2**lg_config_k``-bucket array only for busy tokens, so the long tail of tokens is
+    cheap; sketches merge on the map side, so the hot token costs one sketch per map
+    task. At ``lg_config_k`` 16 the dense error is about 0.4 %, well inside 2 %."""
     actions = swap_actions(swaps)
+    buyers = F.when(F.col("action") == "buy", F.col("user_address"))
+    sellers = F.when(F.col("action") == "sell", F.col("user_address"))
     return actions.groupBy("token_address").agg(
-        F.approx_count_distinct(F.when(F.col("action") == "buy", F.col("user_address")), rsd).alias("approx_buyers"),
-        F.approx_count_distinct(F.when(F.col("action") == "sell", F.col("user_address")), rsd).alias(
-            "approx_sellers"
-        ),
+        F.hll_sketch_estimate(F.hll_sketch_agg(buyers, lg_config_k)).alias("approx_buyers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(sellers, lg_config_k)).alias("approx_sellers"),
     )
 
 
