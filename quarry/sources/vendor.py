@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.time import epoch_seconds
+from quarry.sources.parsing import with_parsed
 
 # Where a page keeps its items, tried in this order.
 ITEM_PATHS = ("$.data.items", "$.data.tokens", "$.data", "$.tokens")
@@ -39,11 +40,11 @@ def unwrap_pages(
     contributes nothing; at most ``cap`` items are kept.
 
     Adds ``position`` (0-based over the request) and ``item`` (VARIANT)."""
-    doc = body()
+    doc = F.col("_doc")
     items = page_items(doc)
     success = F.try_variant_get(doc, "$.success", "boolean")
     has_next = F.try_variant_get(doc, "$.data.hasNext", "boolean")
-    pages = responses.select(
+    pages = with_parsed(responses, "body", "_doc").select(
         *keys,
         "page",
         items.alias("_items"),
@@ -173,9 +174,9 @@ def holder_shares(pages: DataFrame, page_size: int | None = None, cap: int = 500
 
 
 def _success_data(responses: DataFrame) -> DataFrame:
-    doc = body()
+    doc = F.col("_doc")
     ok = (F.coalesce(_get(doc, "$.success", "boolean"), F.lit(False))) & _get(doc, "$.data", "variant").isNotNull()
-    return responses.filter(ok).withColumn("_data", _get(doc, "$.data", "variant"))
+    return with_parsed(responses, "body", "_doc").filter(ok).withColumn("_data", _get(doc, "$.data", "variant")).drop("_doc")
 
 
 def token_metadata_rows(responses: DataFrame) -> DataFrame:

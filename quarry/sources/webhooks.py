@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.time import epoch_seconds
+from quarry.sources.parsing import with_parsed
 
 AMOUNT = "decimal(38,18)"
 
@@ -60,12 +61,12 @@ def extract_swaps(
     A single transfer swaps a token with itself. Signature, user and both tokens must be
     present, and the source must be present and not excluded (case-sensitive).
     """
-    doc = parsed_payload()
+    doc = F.col("_doc")
     tx = F.try_variant_get(doc, "$[0]", "variant")
     transfers = F.try_variant_get(tx, "$.tokenTransfers", "array<variant>")
     first = F.try_element_at(transfers, F.lit(1))
     last = F.try_element_at(transfers, F.lit(-1))
-    rows = deliveries.select(
+    rows = with_parsed(deliveries.select("raw_id", "payload", *keep), "payload", "_doc").select(
         F.col("raw_id"),
         *[F.col(c) for c in keep],
         F.try_variant_get(tx, "$.signature", "string").alias("signature"),
