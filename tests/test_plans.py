@@ -41,3 +41,8 @@ def test_plan_shape(spark, sf0001, query):
         for line in plan.splitlines():
             if "Window [" in line and "WindowGroupLimit" not in line:
                 assert "], [], [" not in line, line
+
+
+def test_payloads_are_parsed_once(spark, sf0001):
+    plan = swaps.extract_swaps(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson") == 1
