@@ -151,9 +151,8 @@ def holder_shares(pages: DataFrame, page_size: int | None = None, cap: int = 500
     (in page order) that has it; the share is NULL when the amount is 0 or missing or
     the supply is not positive."""
     supply = (
-        pages.select(
-            "token_address", "page", _get(body(), "$.data.supply.ui_amount", "double").alias("_supply")
-        )
+        with_parsed(pages, "body", "_doc")
+        .select("token_address", "page", _get(F.col("_doc"), "$.data.supply.ui_amount", "double").alias("_supply"))
         .filter(F.col("_supply").isNotNull())
         .groupBy("token_address")
         .agg(F.min_by("_supply", "page").alias("supply"))
