@@ -20,11 +20,6 @@ from quarry.sources.parsing import with_parsed
 ITEM_PATHS = ("$.data.items", "$.data.tokens", "$.data", "$.tokens")
 
 
-def body(col: str = "body") -> Column:
-    """A response body column parsed as VARIANT (NULL for invalid JSON)."""
-    return F.try_parse_json(F.col(col))
-
-
 def page_items(doc: Column) -> Column:
     """The first of the item paths that holds an array (a bare array body counts)."""
     tries = [F.try_variant_get(doc, p, "array<variant>") for p in ITEM_PATHS]
