@@ -85,6 +85,25 @@ def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), bounds
 
 
+def shingle_sets(texts: Sequence[str | None], width: int = 5) -> list[np.ndarray]:
+    """Sorted distinct hashes of every text's runs of ``width`` words.
+
+    A text with fewer words has one, of all its words; one without words has none."""
+    words, bounds = word_hashes(texts)
+    runs = np.zeros(max(0, len(words) - width + 1), np.uint64)
+    for k in range(width):
+        runs += words[k : k + len(runs)] * _PLACE[k]
+    runs = mix(runs)
+    out = []
+    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+        if b - a >= width:
+            out.append(np.unique(runs[a : b - width + 1]))
+        else:
+            short = (words[a:b] * _PLACE[: b - a]).sum(dtype=np.uint64) + np.uint64(b - a)
+            out.append(mix(np.array([short] if b > a else [], np.uint64)))
+    return out
+
+
 def with_text_columns(
     docs: DataFrame, text: str, fields: str, make: Callable[[], Callable]
 ) -> DataFrame:
