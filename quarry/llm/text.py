@@ -105,17 +105,18 @@ def shingle_sets(texts: Sequence[str | None], width: int = 5) -> list[np.ndarray
 
 
 def with_text_columns(
-    docs: DataFrame, text: str, fields: str, make: Callable[[], Callable]
+    docs: DataFrame, text: str, fields: str, make: Callable[[], Callable], keep_text: bool = True
 ) -> DataFrame:
     """Append columns computed from one text column; every other column passes unchanged.
 
     ``make()`` runs once per task and returns a function from a list of texts (or None) to
     one list or array per new field. Columns of ``docs`` that have a new field's name are
-    replaced."""
+    replaced. Without ``keep_text`` the text column itself is left out."""
     bound_batches(docs.sparkSession)
     new = StructType.fromDDL(fields)
     docs = docs.drop(*new.names)
-    schema = StructType([*docs.schema.fields, *new.fields])
+    kept = [f for f in docs.schema.fields if keep_text or f.name != text]
+    schema = StructType([*kept, *new.fields])
     kinds = [f.type for f in to_arrow_schema(new)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,8 +126,7 @@ def with_text_columns(
             for part in slices(texts):
                 rows = batch.slice(part.start, part.stop - part.start)
                 made = [pa.array(v, k) for v, k in zip(score(texts[part]), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, *made], names=[*rows.schema.names, *new.names]
-                )
+                old = [rows.column(f.name) for f in kept]
+                yield pa.RecordBatch.from_arrays([*old, *made], names=schema.names)
 
     return docs.mapInArrow(run, schema)
