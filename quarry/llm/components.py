@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from quarry.session import checkpoint_root
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has one link down at most, to a node that has none."""
+    ends = links.select("u", F.lit(1).alias("down"), F.lit(0).alias("up")).unionByName(
+        links.select(F.col("v").alias("u"), F.lit(0).alias("down"), F.lit(1).alias("up"))
+    )
+    sums = ends.groupBy("u").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return sums.filter("down > 1 or down = 1 and up = 1").isEmpty()
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -30,16 +35,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Node ``u`` and the smallest node ``v`` that it reaches, for all nodes but those.
 
     ``links`` has two columns ``u`` and ``v`` in any order, repeated or not. Large-star and
-    small-star alternate until no link changes, which takes a number of passes logarithmic
+    small-star alternate until every component is a star, which takes a number of passes logarithmic
     in the number of nodes; every pass is checkpointed. No node's neighbours are ever
     gathered in one place."""
     checkpoint_root(links.sparkSession)
     links = links.filter("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     links = links.distinct().checkpoint()
-    before = _state(links)
-    while True:
+    while not _settled(links):
         links = _small_star(_large_star(links)).distinct().checkpoint()
-        after = _state(links)
-        if after == before:
-            return links
-        before = after
+    return links

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.text import bound_batches, slices, with_text_columns
+from quarry.llm.text import bound_batches, filter_by_text, slices, with_text_columns
 from quarry.sources.tables import read_table
 
 BITS = 15
@@ -26,6 +26,8 @@ STEPS = 12
 SCREENING_STEPS = 4
 # Log-likelihood that a further language must gain per trigram of the document.
 PENALTY = 0.02
+# A document is in no known language if the background explains more than this share.
+MOST_BACKGROUND = 0.5
 FIELDS = "lang_pred string, score double, languages map<string,double>, background double"
 
 _LETTER = np.array([chr(c).isalpha() for c in range(0x10000)])
@@ -140,6 +142,27 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     return with_text_columns(docs, text, FIELDS, make)
 
 
+def drop_unidentified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """The documents in a known language; columns stay as they are.
+
+    Texts without a letter go, and texts that the known languages explain less well than
+    the background. A model without languages rejects only the former."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def make():
+        known = shared.value
+
+        def passes(text: str | None) -> bool:
+            if not known.languages:
+                return len(trigrams(text)) > 0
+            found, _, _, background = infer(known, text)
+            return found != UNKNOWN and background <= MOST_BACKGROUND
+
+        return lambda texts: [passes(t) for t in texts]
+
+    return filter_by_text(docs, text, make)
+
+
 def key_remainder(key: str, parts: int) -> Column:
     """Stable split of rows: crc32 of the key as text, modulo ``parts``."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % parts

@@ -162,6 +162,19 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     )
 
 
+def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """One document of every group of near copies: the one with the smallest key.
+
+    Of rows that repeat its key one is kept; rows without a key all stay."""
+    kept = near_duplicates(docs, text, key).filter("kept and doc_id is not null")
+    kept = materialize(kept.groupBy(F.col("doc_id").alias(key)).agg(F.count("*").alias("n")))
+    once = docs.join(kept.filter("n = 1").select(key), key, "left_semi")
+    several = kept.filter("n > 1").select(key)
+    if not several.isEmpty():
+        once = once.unionByName(docs.join(several, key, "left_semi").dropDuplicates([key]))
+    return once.unionByName(docs.filter(F.col(key).isNull())).select(*docs.columns)
+
+
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_duplicates(read_table(spark, root, "documents", ["doc_id", "text"]))

@@ -130,3 +130,21 @@ def with_text_columns(
                 yield pa.RecordBatch.from_arrays([*old, *made], names=schema.names)
 
     return docs.mapInArrow(run, schema)
+
+
+def filter_by_text(docs: DataFrame, text: str, make: Callable[[], Callable]) -> DataFrame:
+    """Keep the rows whose text passes; all columns stay as they are.
+
+    ``make()`` runs once per task and returns a function from a list of texts (or None) to
+    one truth value each."""
+    bound_batches(docs.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = make()
+        for batch in batches:
+            texts = batch.column(text).to_pylist()
+            for part in slices(texts):
+                keep = pa.array([bool(k) for k in passes(texts[part])], pa.bool_())
+                yield batch.slice(part.start, part.stop - part.start).filter(keep)
+
+    return docs.mapInArrow(run, docs.schema)

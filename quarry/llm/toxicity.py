@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.language import key_remainder
-from quarry.llm.text import bound_batches, shingle_sets, with_text_columns
+from quarry.llm.text import bound_batches, filter_by_text, shingle_sets, with_text_columns
 from quarry.sources.tables import read_table
 
 # Labelled documents per class that the lexicon is learned from.
@@ -298,6 +298,17 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> Dat
     return with_text_columns(docs, text, FIELDS, make)
 
 
+def drop_toxic(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
+    """The documents that are not predicted toxic; columns stay as they are."""
+    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+
+    def make():
+        matcher = shared.value.matcher()
+        return lambda texts: [not matcher.score(t)[1] for t in texts]
+
+    return filter_by_text(docs, text, make)
+
+
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of every document, learned from two thirds of the labelled ones."""
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
