@@ -153,7 +153,7 @@ def learn_bytes(docs: DataFrame) -> ByteModel:
         sizes = counts.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().toPandas().sort_values("n")
         above = sizes["count"][::-1].cumsum()[::-1]
         rare = int(sizes["n"][above <= MOST_GRAMS].min())
-    kept = counts.filter(F.col("n") >= rare).toPandas()
+    kept = counts.filter(F.col("n") >= rare).toArrow()
     return ByteModel(kept["key"].to_numpy().astype(np.uint64), kept["n"].to_numpy())
 
 
@@ -174,7 +174,7 @@ def learn_words(docs: DataFrame) -> WordCounts:
     table = _totals(docs, "words")
     texts = docs.count()
     words = table.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("kinds")).first()
-    top = table.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).toPandas()
+    top = table.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).toArrow()
     keys, n = _sum_by_key(top["key"].to_numpy().view(np.uint64), top["n"].to_numpy())
     return WordCounts(table, _Table(keys, n), texts, words.n + texts, words.kinds + (texts > 0))
 
