@@ -33,7 +33,9 @@ def clean_percent(raw: Column) -> Column:
     fractional digit ('25.0', '5.5'); anything else gives NULL."""
     digits = F.regexp_replace(raw, r"[^0-9.]", "")
     value = digits.try_cast("double")
-    return F.when(value.between(0, 100), value.cast("string"))
+    plain = F.regexp_replace(digits.try_cast("decimal(38,30)").cast("string"), r"(\.\d+?)0+$", "$1")
+    text = value.cast("string")
+    return F.when(value.between(0, 100), F.when(text.contains("E"), plain).otherwise(text))
 
 
 def alternate_id(title: Column) -> Column:
@@ -42,8 +44,8 @@ def alternate_id(title: Column) -> Column:
 
 
 def bmp_code(text: Column) -> Column:
-    """The code after the first 'BMP' (any case), an optional '#' and white space."""
-    return F.nullif(F.regexp_extract(text, r"(?i)BMP#?\s*([A-Za-z0-9]+)", 1), F.lit(""))
+    """The code after the first 'BMP' (any case), '#' and white space in any order."""
+    return F.nullif(F.regexp_extract(text, r"(?i)BMP[#\s]*([A-Za-z0-9]+)", 1), F.lit(""))
 
 
 def strip_prefix(c: Column, prefix: str) -> Column:

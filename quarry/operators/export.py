@@ -13,7 +13,7 @@ def cell_text(c: Column, dtype: T.DataType) -> Column:
     """One cell as spreadsheet text: '' for NULL and NaN, Yes/No for booleans, a fixed
     UTC timestamp format, nested values as JSON text, everything else as its text."""
     if isinstance(dtype, T.BooleanType):
-        text = F.when(c, F.lit("Yes")).otherwise(F.lit("No"))
+        text = F.when(c, F.lit("Yes")).when(~c, F.lit("No"))
     elif isinstance(dtype, T.TimestampType | T.TimestampNTZType):
         text = F.date_format(c, TIMESTAMP_TEXT)
     elif isinstance(dtype, T.DoubleType | T.FloatType):

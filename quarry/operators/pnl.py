@@ -139,7 +139,7 @@ def _zero() -> Column:
 
 
 def _leg_order() -> list[Column]:
-    return [F.col("timestamp"), F.col("transaction_hash"), F.col("token_address"), F.col("side_rank")]
+    return [F.col("timestamp"), F.col("transaction_hash"), F.col("side_rank"), F.col("token_address")]
 
 
 # Time chunk of the running sums and digits of the sweep's axis chunks. A position's

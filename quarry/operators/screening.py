@@ -78,41 +78,30 @@ def track_tokens(candidates: DataFrame) -> DataFrame:
     )
 
 
-def work_queue(
-    tracked: DataFrame,
-    holders: DataFrame,
-    as_of: Column | str,
-    refresh_days: int = 7,
-    holder_limit: int = 50,
-    trade_limit: int = 10_000,
-) -> DataFrame:
-    """Due fetch work in priority order, as (kind, priority, token_address, wallet_address).
+def work_queue(tracked: DataFrame, holders: DataFrame, as_of: Column | str, refresh_days: int = 7) -> DataFrame:
+    """All due fetch work in priority order, as (kind, priority, token_address, wallet_address).
 
     Holder refresh: tracked tokens whose holders were never fetched or are at least
     ``refresh_days`` old, never-fetched first, then newest admission. Trade fetch:
-    holders whose trades were never fetched, newest first. Both are top-k queries."""
+    holders whose trades were never fetched, newest lists first. Holders are numbered
+    within their token's list and shifted by the sizes of the lists before it."""
     cut = instant(as_of) - F.make_dt_interval(days=F.lit(refresh_days))
-    refresh = (
-        tracked.filter(F.col("latest_whales").isNull() | (F.col("latest_whales") <= cut))
-        .orderBy(F.col("latest_whales").asc_nulls_first(), F.col("created_at").desc(), F.col("token_address"))
-        .limit(holder_limit)
-    )
-    fetch = (
-        holders.filter(F.col("fetched_txns").isNull())
-        .orderBy(F.col("created_at").desc(), F.col("wallet_address"), F.col("token_address"))
-        .limit(trade_limit)
-    )
+    refresh = tracked.filter(F.col("latest_whales").isNull() | (F.col("latest_whales") <= cut))
+    newest = Window.orderBy(F.col("latest_whales").asc_nulls_first(), F.col("created_at").desc(), "token_address")
     r = refresh.select(
         F.lit("holder_refresh").alias("kind"),
-        F.row_number()
-        .over(Window.orderBy(F.col("latest_whales").asc_nulls_first(), F.col("created_at").desc(), F.col("token_address")))
-        .alias("priority"),
+        F.row_number().over(newest).cast("long").alias("priority"),
         "token_address",
         F.lit(None).cast("string").alias("wallet_address"),
     )
-    t = fetch.select(
+    due = holders.filter(F.col("fetched_txns").isNull()).withColumn("_list", F.struct("created_at", "token_address"))
+    before = Window.orderBy(F.col("created_at").desc(), "token_address").rowsBetween(Window.unboundedPreceding, -1)
+    lists = due.groupBy("_list").agg(F.count("*").alias("n")).select("_list", "_list.*", "n")
+    lists = lists.select("_list", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
+    own = F.row_number().over(Window.partitionBy("_list").orderBy("wallet_address"))
+    t = due.withColumn("_own", own).join(lists, "_list").select(
         F.lit("trade_fetch").alias("kind"),
-        F.row_number().over(Window.orderBy(F.col("created_at").desc(), F.col("wallet_address"), F.col("token_address"))).alias("priority"),
+        (F.col("_before") + F.col("_own")).alias("priority"),
         "token_address",
         "wallet_address",
     )

@@ -343,7 +343,7 @@ def _pnl_sql(periods: bool) -> dict[str, str]:
         """
     else:
         tagged = DEDUPE_WALLET_TRADES_SQL
-    order = '"timestamp", transaction_hash, token_address, side_rank'
+    order = '"timestamp", transaction_hash, side_rank, token_address'
     lot = "{'hash': transaction_hash, 'token': token_address, 'price': unit_price, 'ts': \"timestamp\"}"
     ctes = {
         "tagged": tagged,

@@ -11,7 +11,6 @@ from quarry.plans.common import load
 # Field rules the token and trade tables declare.
 ADDRESS_PATTERN = r"^[1-9A-HJ-NP-Za-km-z]{32,44}$"
 URL_PATTERN = r"^https?://.*"
-HANDLE_PATTERN = r"^@?[A-Za-z0-9_]{1,15}$"
 PROCESSING_STATES = ("pending", "processing", "completed", "failed")
 # Values the jobs themselves write that the declared enums and patterns leave out.
 ALL_TOKENS = "ALL_TOKENS"

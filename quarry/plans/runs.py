@@ -177,7 +177,7 @@ def run_sentiment_job(spark: SparkSession, root: str, store: TableStore) -> Data
 def run_derivatives_job(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
     """Unseen (timestamp, exchange) rows inserted; funding warnings logged; coverage
     of the stored table returned."""
-    valid = ind.validate_derivatives(indicators.align_derivatives(spark, root))
+    valid = ind.validate_derivatives(indicators.align_derivatives(spark, root, stored=False))
     warned = valid.filter("funding_warning").count()
     if warned:
         log.warning("%d aligned rows have funding beyond the limit", warned)

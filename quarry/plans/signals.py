@@ -130,14 +130,14 @@ def check_table(spark: SparkSession, root: str) -> DataFrame:
     """Declared column tests of the mart, the swap table and the staging table."""
     mart = table_tests(
         active_tokens_job(spark, root),
-        "active_tokens",
+        "active_tokens_job",
         not_null=["token_address", "unique_buyers", "unique_sellers", "net_buyers", "signal_type", "score", "symbol"],
         accepted={"signal_type": list(ops.SIGNAL_TYPES)},
     )
     swaps = table_tests(
-        webhook_swaps_job(spark, root), "clean_swaps", not_null=["signature", "timestamp"], unique=["signature"]
+        webhook_swaps_job(spark, root), "webhook_swaps_job", not_null=["signature", "timestamp"], unique=["signature"]
     )
-    staging = table_tests(stage_webhooks(spark, root), "staging", not_null=["raw_id", "payload"], unique=["raw_id"])
+    staging = table_tests(stage_webhooks(spark, root), "stage_webhooks", not_null=["raw_id", "payload"], unique=["raw_id"])
     return mart.unionByName(swaps).unionByName(staging)
 
 
@@ -293,23 +293,23 @@ FROM daily
 
 CHECK_TABLE_SQL = f"""
 WITH mart AS ({ACTIVE_TOKENS_JOB_SQL}), clean AS ({swaps_sql.WEBHOOK_SWAPS_JOB_SQL}), staging AS ({swaps_sql.STAGE_WEBHOOKS_SQL})
-SELECT 'active_tokens' AS model, 'token_address' AS column_name, 'not_null' AS test, count_if(token_address IS NULL) AS failures FROM mart
-UNION ALL SELECT 'active_tokens', 'unique_buyers', 'not_null', count_if(unique_buyers IS NULL) FROM mart
-UNION ALL SELECT 'active_tokens', 'unique_sellers', 'not_null', count_if(unique_sellers IS NULL) FROM mart
-UNION ALL SELECT 'active_tokens', 'net_buyers', 'not_null', count_if(net_buyers IS NULL) FROM mart
-UNION ALL SELECT 'active_tokens', 'signal_type', 'not_null', count_if(signal_type IS NULL) FROM mart
-UNION ALL SELECT 'active_tokens', 'score', 'not_null', count_if(score IS NULL) FROM mart
-UNION ALL SELECT 'active_tokens', 'symbol', 'not_null', count_if(symbol IS NULL) FROM mart
-UNION ALL SELECT 'active_tokens', 'signal_type', 'accepted_values',
+SELECT 'active_tokens_job' AS model, 'token_address' AS column_name, 'not_null' AS test, count_if(token_address IS NULL) AS failures FROM mart
+UNION ALL SELECT 'active_tokens_job', 'unique_buyers', 'not_null', count_if(unique_buyers IS NULL) FROM mart
+UNION ALL SELECT 'active_tokens_job', 'unique_sellers', 'not_null', count_if(unique_sellers IS NULL) FROM mart
+UNION ALL SELECT 'active_tokens_job', 'net_buyers', 'not_null', count_if(net_buyers IS NULL) FROM mart
+UNION ALL SELECT 'active_tokens_job', 'signal_type', 'not_null', count_if(signal_type IS NULL) FROM mart
+UNION ALL SELECT 'active_tokens_job', 'score', 'not_null', count_if(score IS NULL) FROM mart
+UNION ALL SELECT 'active_tokens_job', 'symbol', 'not_null', count_if(symbol IS NULL) FROM mart
+UNION ALL SELECT 'active_tokens_job', 'signal_type', 'accepted_values',
     count_if(signal_type IS NOT NULL AND signal_type NOT IN ('most_unique_buyers', 'most_unique_sellers', 'most_net_buyers'))
     FROM mart
-UNION ALL SELECT 'clean_swaps', 'signature', 'not_null', count_if(signature IS NULL) FROM clean
-UNION ALL SELECT 'clean_swaps', 'timestamp', 'not_null', count_if("timestamp" IS NULL) FROM clean
-UNION ALL SELECT 'clean_swaps', 'signature', 'unique', coalesce(sum(c), 0) FROM (
+UNION ALL SELECT 'webhook_swaps_job', 'signature', 'not_null', count_if(signature IS NULL) FROM clean
+UNION ALL SELECT 'webhook_swaps_job', 'timestamp', 'not_null', count_if("timestamp" IS NULL) FROM clean
+UNION ALL SELECT 'webhook_swaps_job', 'signature', 'unique', coalesce(sum(c), 0) FROM (
     SELECT count(*) AS c FROM clean WHERE signature IS NOT NULL GROUP BY signature HAVING count(*) > 1)
-UNION ALL SELECT 'staging', 'raw_id', 'not_null', count_if(raw_id IS NULL) FROM staging
-UNION ALL SELECT 'staging', 'payload', 'not_null', count_if(payload IS NULL) FROM staging
-UNION ALL SELECT 'staging', 'raw_id', 'unique', coalesce(sum(c), 0) FROM (
+UNION ALL SELECT 'stage_webhooks', 'raw_id', 'not_null', count_if(raw_id IS NULL) FROM staging
+UNION ALL SELECT 'stage_webhooks', 'payload', 'not_null', count_if(payload IS NULL) FROM staging
+UNION ALL SELECT 'stage_webhooks', 'raw_id', 'unique', coalesce(sum(c), 0) FROM (
     SELECT count(*) AS c FROM staging WHERE raw_id IS NOT NULL GROUP BY raw_id HAVING count(*) > 1)
 """
 

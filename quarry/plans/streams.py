@@ -14,7 +14,7 @@ from quarry.plans.common import AS_OF, load
 from quarry.plans.procurement import ORIGIN
 from quarry.plans.signals import _dimensions
 from quarry.session import prepare, scratch_path
-from quarry.sources.tables import table_path
+from quarry.sources.tables import is_folder, table_path
 from quarry.streaming import pnl as pnl_stream
 from quarry.streaming import signals as signal_stream
 from quarry.streaming import swaps as swap_stream
@@ -26,7 +26,7 @@ def _source(spark: SparkSession, root: str, name: str, files_per_batch: int | No
     prepare(spark)
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return stream_source(spark, path, schema, files_per_batch)
     return stream_source(spark, root, schema, files_per_batch, file_glob=os.path.basename(path))
 

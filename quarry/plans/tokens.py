@@ -65,7 +65,7 @@ def sheet_exports_job(spark: SparkSession, root: str, limit: int = 1000) -> Data
     parts = [
         export.extract(webhook_swaps_job(spark, root), "clean_swaps", "timestamp", limit),
         export.extract(load(spark, root, "token_origins"), "token_origins", "block_unix_time", limit),
-        export.extract(load(spark, root, "token_follower_scrapes"), "token_followers", "scraped_at", limit),
+        export.extract(load(spark, root, "token_follower_scrapes"), "token_follower_scrapes", "scraped_at", limit),
         export.extract(load(spark, root, "token_profiles"), "token_profiles", "created_at", limit),
         export.extract(load(spark, root, "token_risk_scans"), "token_risk_scans", "scraped_at", limit),
     ]

@@ -26,8 +26,9 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and written intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` as the cluster names it. Only when it is unset (tests,
-    local runs) a fresh folder under the system temp dir is chosen and registered.
+    Uses ``spark.checkpoint.dir`` as the cluster names it. Only when it is unset in a
+    local session a fresh folder under the system temp dir is chosen and registered; on a
+    cluster that is an error, as executors would not see each other's files.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -35,6 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     else:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = os.environ.get("TMPDIR", "/tmp")
         root = os.path.join(base, f"quarry-checkpoints-{uuid.uuid4().hex[:12]}")
         try:

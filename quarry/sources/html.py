@@ -222,15 +222,15 @@ class PageParser(HTMLParser):
 
 
 def parse_page(html: str | None) -> dict:
-    """Structure of one page; an empty structure for NULL or unparsable HTML."""
+    """Structure of one page, up to where its HTML can be read; empty for NULL."""
     if html is None:
         return {"tables": [], "controls": [], "anchors": [], "text": None}
     parser = PageParser()
     try:
         parser.feed(html)
         parser.close()
-    except Exception:
-        parser = PageParser()
+    except (AssertionError, ValueError, IndexError, KeyError):
+        pass  # what was read before the fault is kept
     return parser.result()
 
 

@@ -141,7 +141,7 @@ def trending_rows(items: DataFrame, fetched_at: str = "fetched_at") -> DataFrame
     return _market_rows(items, TRENDING_FIELDS, fetched_at, keep_extensions=False)
 
 
-def holder_shares(pages: DataFrame, page_size: int | None = None, cap: int = 500) -> DataFrame:
+def holder_shares(pages: DataFrame, page_size: int | None = None, cap: int | None = None) -> DataFrame:
     """Holders per token with their share of supply. Supply comes from the first page
     (in page order) that has it; the share is NULL when the amount is 0 or missing or
     the supply is not positive."""

@@ -31,16 +31,11 @@ OUTBOX_SCHEMA = T.StructType(
         T.StructField("message", T.StringType()),
     ]
 )
-# Batches of up to this many candidate signatures are broadcast against the log;
-# larger ones are joined by a shuffle on signature.
-BROADCAST_ROWS = 200_000
 
 
-def surviving_candidates(candidates: DataFrame, logged: DataFrame, count: int) -> DataFrame:
+def surviving_candidates(candidates: DataFrame, logged: DataFrame) -> DataFrame:
     """Candidates with no earlier delivery of their signature in ``logged``."""
     keys = candidates.select("signature")
-    if count <= BROADCAST_ROWS:
-        keys = F.broadcast(keys)
     earlier = (
         logged.join(keys, "signature", "left_semi")
         .groupBy("signature")
@@ -68,7 +63,7 @@ def process_deliveries(
         count = candidates.count()
         as_of = batch.agg(F.max("received_at")).first()[0]
         logged = read_log(spark, paths["log"], candidates.schema).filter(F.col(BATCH) < batch_id).drop(BATCH)
-        fresh = surviving_candidates(candidates, logged, count)
+        fresh = surviving_candidates(candidates, logged)
         # The window as of the previous batch (a replay must not start from its own output).
         window = read_log(spark, recent_path, candidates.schema).filter(F.col(BATCH) < F.lit(batch_id))
         last = window.agg(F.max(BATCH)).first()[0]

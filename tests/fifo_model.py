@@ -16,7 +16,7 @@ def simulate(legs):
     matches: dict = defaultdict(Decimal)
     open_qty: dict = {}
     for key, rows in by_key.items():
-        rows.sort(key=lambda r: (r["timestamp"], r["transaction_hash"], r["token_address"], r["side"] == "buy"))
+        rows.sort(key=lambda r: (r["timestamp"], r["transaction_hash"], r["side"] == "buy", r["token_address"]))
         lots: deque = deque()
         for r in rows:
             q = Decimal(repr(r["qty"])).quantize(Decimal("1e-12"))
