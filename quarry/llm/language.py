@@ -28,6 +28,8 @@ SCREENING_STEPS = 4
 PENALTY = 0.02
 # A document is in no known language if the background explains more than this share.
 MOST_BACKGROUND = 0.5
+# Texts with fewer trigrams say too little to be rejected for it.
+LEAST_EVIDENCE = 30
 FIELDS = "lang_pred string, score double, languages map<string,double>, background double"
 
 _LETTER = np.array([chr(c).isalpha() for c in range(0x10000)])
@@ -153,8 +155,9 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, text: str = "text")
         known = shared.value
 
         def passes(text: str | None) -> bool:
-            if not known.languages:
-                return len(trigrams(text)) > 0
+            evidence = len(trigrams(text))
+            if not known.languages or 0 < evidence < LEAST_EVIDENCE:
+                return evidence > 0
             found, _, _, background = infer(known, text)
             return found != UNKNOWN and background <= MOST_BACKGROUND
 
