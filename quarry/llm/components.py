@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root
+from quarry.session import materialize
 
 
 def _settled(links: DataFrame) -> bool:
@@ -14,7 +14,7 @@ def _settled(links: DataFrame) -> bool:
         links.select(F.col("v").alias("u"), F.lit(0).alias("down"), F.lit(1).alias("up"))
     )
     sums = ends.groupBy("u").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
-    return sums.filter("down > 1 or down = 1 and up = 1").isEmpty()
+    return not sums.agg(F.max(F.expr("down > 1 or down = 1 and up = 1"))).first()[0]
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -34,13 +34,13 @@ def _small_star(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Node ``u`` and the smallest node ``v`` that it reaches, for all nodes but those.
 
-    ``links`` has two columns ``u`` and ``v`` in any order, repeated or not. Large-star and
-    small-star alternate until every component is a star, which takes a number of passes logarithmic
-    in the number of nodes; every pass is checkpointed. No node's neighbours are ever
+    ``links`` has two columns ``u`` and ``v`` in any order, repeated or not; it is read
+    several times, so it should be a table and not a long plan. Large-star and small-star
+    alternate until every component is a star, which takes a number of passes logarithmic in
+    the number of nodes. Every pass is written as a table. No node's neighbours are ever
     gathered in one place."""
-    checkpoint_root(links.sparkSession)
     links = links.filter("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    links = links.distinct().checkpoint()
-    while not _settled(links):
-        links = _small_star(_large_star(links)).distinct().checkpoint()
-    return links
+    while True:
+        links = materialize(_small_star(_large_star(links)).distinct())
+        if _settled(links):
+            return links

@@ -133,32 +133,25 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     sketches = materialize(with_text_columns(docs, "text", SKETCH, lambda: _sketches, keep_text=False))
     usable = sketches.filter("doc_id is not null and n_shingles > 0")
     same = ["n_shingles", "sum", "xor"]
-    classes = usable.groupBy(*same).agg(F.min("doc_id").alias("node"))
-    nodes = materialize(usable.select("doc_id", *same).join(classes, same).select("doc_id", "node").distinct())
-
-    first = usable.join(nodes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    first = first.join(classes, same).filter("doc_id = node").dropDuplicates(["node", *same])
-    texts = docs.filter("doc_id is not null")
-    parts = link_classes(first, texts)
-
-    several = nodes.groupBy("doc_id").agg(F.min("node").alias("v"), F.max("node").alias("u"))
-    several = several.filter("u <> v").select("u", "v")
-    if not several.isEmpty():
-        parts = connected_components(parts.unionByName(several))
-    placed = (
-        nodes.groupBy("doc_id").agg(F.min("node").alias("node"))
-        .join(parts.toDF("node", "part"), "node", "left")
-        .select("doc_id", F.coalesce("part", "node").alias("part"))
-    )
+    sketch = [F.first(c).alias(c) for c in ("bands", "bits1", "bits2")]
+    classes = materialize(usable.groupBy(*same).agg(F.min("doc_id").alias("node"), *sketch))
+    parts = link_classes(classes, docs.filter("doc_id is not null"))
+
+    rows = usable.groupBy("doc_id").agg(F.count("*").alias("n"))
+    if (rows.agg(F.max("n")).first()[0] or 0) > 1:
+        # Texts that share a key belong together.
+        own = usable.join(rows.filter("n > 1"), "doc_id").join(classes, same)
+        own = materialize(own.select("doc_id", "node").distinct())
+        own = own.join(own.groupBy("doc_id").agg(F.min("node").alias("v")), "doc_id")
+        parts = connected_components(parts.unionByName(own.select(F.col("node").alias("u"), "v")))
+    placed = classes.select(*same, "node").join(parts.toDF("node", "part"), "node", "left")
+    placed = placed.select(*same, F.coalesce("part", "node").alias("part"))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("part", "doc_id"))
     return (
-        sketches.select("doc_id", "n_shingles")
-        .join(placed, "doc_id", "left")
-        .select(
-            "doc_id",
-            "n_shingles",
-            F.coalesce("part", "doc_id").alias("component_id"),
-            F.coalesce(F.coalesce("part", "doc_id") == F.col("doc_id"), F.lit(True)).alias("kept"),
-        )
+        sketches.select("doc_id", *same)
+        .join(placed, same, "left")
+        .select("doc_id", "n_shingles", component.alias("component_id"))
+        .withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)))
     )
 
 
