@@ -247,6 +247,11 @@ def solicitation_control(name: str) -> Column:
     return F.coalesce(control("data-iv-control", name), control("id", name))
 
 
+def percentage(ctl: Column) -> Column:
+    """A control's percentage: its value or, where that is blank, its text."""
+    return tx.clean_percent(F.coalesce(tx.blank_to_null(tx.strip(ctl["value"])), ctl["text"]))
+
+
 def solicitation_fields(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Solicitation fields and percentages by control name, label prefixes stripped,
     blank -> NULL; the alternate id comes from the title pattern."""
@@ -262,12 +267,12 @@ def solicitation_fields(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
         elif mode == "nested_text":
             value = F.coalesce(ctl["inner_text"], ctl["text"])
         elif mode == "percentage":
-            value = tx.clean_percent(ctl["value"])
+            value = percentage(ctl)
         else:
             value = F.when(ctl.isNotNull(), F.when(ctl["checked"], "Yes").otherwise("No"))
         cols.append(tx.blank_to_null(value).alias(field))
     for field, name in SOLICITATION_PERCENT_CONTROLS:
-        cols.append(tx.clean_percent(solicitation_control(name)["value"]).alias(field))
+        cols.append(percentage(solicitation_control(name)).alias(field))
     out = pages.select(*keys, "text", *cols)
     return out.withColumn("alternate_id", tx.alternate_id(F.col("title"))).withColumn(
         "bmp_id", F.coalesce(F.col("solicitation_id"), tx.bmp_code(F.col("text")))

@@ -17,6 +17,18 @@ ALL_TOKENS = "ALL_TOKENS"
 TRADE_TYPES = ("BUY", "SELL", "UNKNOWN")
 
 
+# Counts, times and amounts that are never negative.
+PERIODS = ("1h", "2h", "4h", "8h", "24h")
+SNAPSHOT_MINIMA = (
+    "holder",
+    "last_trade_unix_time",
+    "recent_listing_time",
+    *(f"volume_{p}_usd" for p in PERIODS),
+    *(f"trade_{p}_count" for p in PERIODS),
+)
+TRADE_MINIMA = ("base_price", "quote_price", "value_usd")
+
+
 def _max_len(c: str, n: int) -> Column:
     return F.length(c) <= n
 
@@ -32,6 +44,7 @@ def snapshot_rules() -> list[tuple[str, Column]]:
         ("price_range", F.col("price") >= 0),
         ("fdv_range", F.col("fdv") >= 0),
         ("market_cap_range", F.col("market_cap") >= 0),
+        *((f"{c}_range", F.col(c) >= 0) for c in SNAPSHOT_MINIMA),
         ("logo_uri_length", _max_len("logo_uri", 500)),
         ("logo_uri_format", F.col("logo_uri").rlike(URL_PATTERN)),
         ("extensions_json", F.when(F.col("extensions").isNotNull(), F.try_parse_json("extensions").isNotNull())),
@@ -59,6 +72,8 @@ def trade_rules() -> list[tuple[str, Column]]:
         ("to_decimals_range", F.col("to_decimals").between(0, 18)),
         ("from_amount_range", F.col("from_amount") >= 0),
         ("to_amount_range", F.col("to_amount") >= 0),
+        ("transaction_hash_length", F.length("transaction_hash").between(64, 88)),
+        *((f"{c}_range", F.col(c) >= 0) for c in TRADE_MINIMA),
         ("processing_status_value", F.col("processing_status").isin(list(PROCESSING_STATES))),
     ]
 
@@ -92,6 +107,7 @@ _SNAPSHOT_RULES_SQL = [
     ("price_range", "price >= 0"),
     ("fdv_range", "fdv >= 0"),
     ("market_cap_range", "market_cap >= 0"),
+    *((f"{c}_range", f"{c} >= 0") for c in SNAPSHOT_MINIMA),
     ("logo_uri_length", "length(logo_uri) <= 500"),
     ("logo_uri_format", "regexp_matches(logo_uri, '^https?://.*')"),
     ("extensions_json", "CASE WHEN extensions IS NOT NULL THEN json_valid(extensions) END"),
@@ -112,6 +128,8 @@ _TRADE_RULES_SQL = [
     ("to_decimals_range", "to_decimals BETWEEN 0 AND 18"),
     ("from_amount_range", "from_amount >= 0"),
     ("to_amount_range", "to_amount >= 0"),
+    ("transaction_hash_length", "length(transaction_hash) BETWEEN 64 AND 88"),
+    *((f"{c}_range", f"{c} >= 0") for c in TRADE_MINIMA),
     ("processing_status_value", "processing_status IN ('pending', 'processing', 'completed', 'failed')"),
 ]
 

@@ -114,3 +114,10 @@ def test_text_rules(spark):
     assert [r.a for r in ids.select(tx.alternate_id(F.col("t")).alias("a")).collect()] == ["24-0123", None, None]
     text = spark.createDataFrame([("see bmp# 219609 online",), ("nothing",)], "t string")
     assert [r.b for r in text.select(tx.bmp_code(F.col("t")).alias("b")).collect()] == ["219609", None]
+
+
+def test_percentage_falls_back_to_text(spark):
+    rows = [(("25%", "5%"),), ((" ", "7.5 %"),), ((None, "12"),), ((None, None),)]
+    table = spark.createDataFrame(rows, "c struct<value: string, text: string>")
+    got = [r[0] for r in table.select(ops.percentage(table.c)).collect()]
+    assert got == ["25.0", "7.5", "12.0", None]
