@@ -21,7 +21,6 @@ KINDS = {
         "key": "contract_code",
         "title": "Contract Title",
         "fields": ops.CONTRACT_FIELDS,
-        "limit": 20,
         "page_kind": "contract",
     },
     "solicitations": {
@@ -29,7 +28,6 @@ KINDS = {
         "key": "solicitation_id",
         "title": "Title",
         "fields": ops.SOLICITATION_FIELDS,
-        "limit": 50,
         "page_kind": "solicitation",
     },
 }
@@ -150,10 +148,10 @@ def unconsumed_snapshots(spark: SparkSession, root: str, before: str = "2024-03-
     )
 
 
-def _queue(spark: SparkSession, root: str, listing: str, as_of: str, limited: bool = True) -> DataFrame:
+def _queue(spark: SparkSession, root: str, listing: str, as_of: str) -> DataFrame:
     kind = KINDS[listing]
     hist = versions(spark, root, listing)
-    q = ops.detail_queue(hist, kind["key"], None, as_of, kind["limit"] if limited else None)
+    q = ops.detail_queue(hist, kind["key"], None, as_of, None)
     return q.select(
         F.lit(listing).alias("listing"),
         F.col(kind["key"]).alias("business_key"),
@@ -164,7 +162,7 @@ def _queue(spark: SparkSession, root: str, listing: str, as_of: str, limited: bo
 
 
 def detail_queue(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    """Due detail work of both listing kinds."""
+    """All due detail work of both listing kinds."""
     return _queue(spark, root, "contracts", as_of).unionByName(_queue(spark, root, "solicitations", as_of))
 
 
@@ -188,7 +186,7 @@ def contract_details(spark: SparkSession, root: str) -> DataFrame:
 def _due_pages(spark: SparkSession, root: str, listing: str, as_of: str) -> DataFrame:
     """Each due version with its newest successful detail page (none: no record)."""
     kind = KINDS[listing]
-    due = _queue(spark, root, listing, as_of, limited=False)
+    due = _queue(spark, root, listing, as_of)
     pages = _detail_pages(spark, root, kind["page_kind"])
     newest = first_by(pages, ["url"], [F.col("captured_at").desc(), F.col("page_id").desc()])
     return due.join(newest.withColumnRenamed("url", "detail_url"), "detail_url")
