@@ -59,7 +59,8 @@ def _sketches(texts: list[str | None]) -> tuple[list, ...]:
             continue
         least = minima(shingles)
         bands = mix((least.reshape(BANDS, ROWS) * _WITHIN).sum(axis=1, dtype=np.uint64))
-        bits = np.packbits((least & np.uint64(1)).astype(bool)).view(np.int64)
+        # Mixed, as the lowest bit of a minimum depends on the shingle's lowest bit alone.
+        bits = np.packbits((mix(least) & np.uint64(1)).astype(bool)).view(np.int64)
         whole = np.array([shingles.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(shingles))])
         rows.append((len(shingles), *whole.view(np.int64).tolist(), bands.view(np.int64), *bits.tolist()))
     return tuple(zip(*rows, strict=True))

@@ -51,6 +51,14 @@ def test_groups_equal_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_signatures_of_short_similar_texts_are_close():
+    for i in range(3000):
+        text = " ".join(f"w{i}x{k}" for k in range(7))
+        *_, one, two = near_duplicates._sketches([text, f"{text} more"])
+        gap = sum(((a ^ b) & (2**64 - 1)).bit_count() for a, b in (one, two))
+        assert gap <= near_duplicates.SIGNATURE_GAP
+
+
 def test_odd_documents(odd_docs):
     kept = near_duplicates.drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
