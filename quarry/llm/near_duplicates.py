@@ -5,9 +5,10 @@ go on as one. Of every class, minima under many hash functions are cut into band
 that agree on a band are candidates. Candidates pass a comparison of one-bit signatures and
 then an exact comparison of their full sets. Connected components join what is left.
 
-Within a bucket every class is compared with one pivot instead of all others, so the work is
-linear in the bucket's size. Buckets whose classes did not all come together get further,
-randomly chosen pivots until a round finds nothing new.
+Within a bucket every class is first compared with one pivot, which joins large groups of near
+copies in linear work. Buckets whose classes did not all come together get further, randomly
+chosen pivots until a round finds nothing new. What is still apart then is searched without
+loss: similar sets share one of their rarest shingles, so classes are compared that do.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.text import bound_batches, mix, shingle_sets, with_text_columns
+from quarry.llm.text import bound_batches, mix, shingle_sets, slices, with_text_columns
 from quarry.session import materialize
 from quarry.sources.tables import read_table
 
@@ -32,6 +33,9 @@ BANDS, ROWS = 32, 4
 # Differing signature bits of 128 up to which candidates are compared in full. At the least
 # similarity 16 differ on average; 36 are more than five standard deviations away.
 SIGNATURE_GAP = 36
+# Texts whose shingles are counted to tell common shingles from rare ones, and how many of the
+# most common are told apart. Both only decide how many candidates there are, not the links.
+COUNTED_TEXTS, COMMON_SHINGLES = 10_000, 200_000
 
 _random = np.random.default_rng(75)
 _FACTOR = _random.integers(0, 2**64, (BANDS * ROWS, 1), dtype=np.uint64) | np.uint64(1)
@@ -85,6 +89,67 @@ def _confirm(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(pairs.mapInPandas(_compare, "u long, v long"))
 
 
+def _all_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        texts = batch["text"].tolist()
+        for part in slices(texts):
+            yield pd.DataFrame({"shingle": np.concatenate(shingle_sets(texts[part], WIDTH)).view(np.int64)})
+
+
+def _rarest(common):
+    """Of every set, the rarest shingles with their place in the order from rare to common:
+    so many that the rest alone is too few for a similar set."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys, counts = common.value
+        for batch in batches:
+            texts = batch.pop("text").tolist()
+            for part in slices(texts):
+                rows, found, places, sizes = [], [], [], []
+                for i, shingles in enumerate(shingle_sets(texts[part], WIDTH), part.start):
+                    at = np.searchsorted(keys, shingles)
+                    known = keys[np.minimum(at, len(keys) - 1)] == shingles
+                    order = np.lexsort((shingles, np.where(known, counts[np.minimum(at, len(keys) - 1)], 0)))
+                    first = order[: len(order) * (100 - PERCENT) // 100 + 1]
+                    rows.append(np.full(len(first), i))
+                    found.append(shingles[first])
+                    places.append(np.arange(len(first)))
+                    sizes.append(np.full(len(first), len(shingles)))
+                out = batch.iloc[np.concatenate(rows)].reset_index(drop=True)
+                out["shingle"] = np.concatenate(found).view(np.int64)
+                out["place"], out["size"] = np.concatenate(places), np.concatenate(sizes)
+                yield out
+
+    return run
+
+
+def _apart(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs (u, v) of ``nodes`` in different parts that can be similar.
+
+    With all sets in one order, rare shingles first, the first shingle that two sets share
+    bounds how many they share at most: those from there on. Text that many documents have in
+    common comes last and makes no candidates unless it is nearly all of both."""
+    nodes = materialize(nodes)
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, nodes.count()))) < COUNTED_TEXTS
+    texts = texts.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id")
+    counts = texts.filter(share).select("text").mapInPandas(_all_shingles, "shingle long").groupBy("shingle").count()
+    top = counts.filter("count > 2").orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).toArrow()
+    keys = np.append(top["shingle"].to_numpy().view(np.uint64), np.uint64(0))
+    order = np.argsort(keys)
+    common = nodes.sparkSession.sparkContext.broadcast((keys[order], np.append(top["count"].to_numpy(), 0)[order]))
+    fields = "doc_id long, part long, bits1 long, bits2 long, shingle long, place long, size long"
+    rows = texts.select("doc_id", "part", "bits1", "bits2", "text").mapInPandas(_rarest(common), fields)
+    rows = materialize(rows)
+    # The smaller set of a pair needs fewer of its shingles looked up.
+    near = F.expr(f"""
+        a.shingle = b.shingle and a.part <> b.part and struct(a.size, a.doc_id) < struct(b.size, b.doc_id)
+        and a.place <= a.size * {100 - PERCENT} div {100 + PERCENT}
+        and {100 + PERCENT} * least(a.size - a.place, b.size - b.place) >= {PERCENT} * (a.size + b.size)
+        and bit_count(a.bits1 ^ b.bits1) + bit_count(a.bits2 ^ b.bits2) <= {SIGNATURE_GAP}""")
+    pairs = rows.alias("a").join(rows.alias("b"), near)
+    return pairs.select(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v")).distinct()
+
+
 def link_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
     """Components (u, v) of classes: ``classes`` has node, bands, bits1 and bits2."""
     rows = classes.select("node", "bits1", "bits2", F.posexplode("bands").alias("band", "bucket"))
@@ -110,16 +175,21 @@ def link_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
             F.min(F.struct(order.alias("order"), "node", "bits1", "bits2", "part")).alias("pivot"),
             F.min("part").alias("low"),
             F.max("part").alias("high"),
+            F.count("*").alias("n"),
         )
-        open_buckets = pivots.filter("low < high").select("band", "bucket", "pivot")
+        open_buckets = pivots.filter("low < high").select("band", "bucket", "pivot", "n")
         near = placed.join(open_buckets, ["band", "bucket"]).filter(
             f"part <> pivot.part and {gap} <= {SIGNATURE_GAP}"
         )
         pairs = near.select(F.col("pivot.node").alias("u"), F.col("node").alias("v")).distinct()
         more = _confirm(pairs, texts)
         if more.isEmpty():
-            return found
+            break
         found = connected_components(found.unionByName(more))
+    # Two classes alone in a bucket have been compared.
+    left = placed.join(open_buckets.filter("n > 2"), ["band", "bucket"])
+    more = _confirm(_apart(left.select("node", "part", "bits1", "bits2").distinct(), texts), texts)
+    return found if more.isEmpty() else connected_components(found.unionByName(more))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:

@@ -51,6 +51,18 @@ def test_groups_equal_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_near_copies_among_many_texts_with_a_common_part(spark):
+    rng = random.Random(8)
+    licence = " ".join(f"term{i}" for i in range(88))
+    texts = {i: f"{licence} {' '.join(f'w{rng.randrange(10**6)}' for _ in range(16))}" for i in range(1000)}
+    for i in range(12):  # 87 of 113 shingles in common, where other texts have 84 of 116
+        texts[2000 + i] = texts[700 + i].rsplit(" ", 13)[0] + "".join(f" x{i}y{k}" for k in range(13))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = near_duplicates.near_duplicates(docs).collect()
+    linked = {r.doc_id: r.component_id for r in rows if r.doc_id != r.component_id}
+    assert linked == {2000 + i: 700 + i for i in range(12)}
+
+
 def test_signatures_of_short_similar_texts_are_close():
     for i in range(3000):
         text = " ".join(f"w{i}x{k}" for k in range(7))
