@@ -2,7 +2,8 @@
 
 Paragraphs give points for their length and commas to the container they stand in and, in
 part, to those around it, discounted by how much of their text is links. The container with
-most points is the article; siblings that also read like text are kept with it.
+most points lies in the article. An article or main element around it is kept whole; without
+one, all text of the page is kept but lists of links beside that container.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ INLINE = frozenset(
     "sub sup time tt u var label".split()
 )
 CONTAINERS = frozenset("article body div main section td table blockquote".split())
+# Elements that mark a whole article.
+WHOLE = frozenset(("article", "main"))
 # Words in a class, id or role that mark what surrounds an article.
 MARKS = frozenset(
     "ad ads advert adverts advertisement sponsored sponsor promo banner nav navbar navigation menu "
@@ -39,12 +42,13 @@ FIELDS = "text string, n_chars long"
 
 
 class Container:
-    """An element that can be the article, with its points."""
+    """An element that can be the article, with its points, characters and those in links."""
 
-    __slots__ = ("parent", "points")
+    __slots__ = ("parent", "tag", "points", "chars", "linked")
 
-    def __init__(self, parent: Container | None):
-        self.parent, self.points = parent, 0.0
+    def __init__(self, parent: Container | None, tag: str = ""):
+        self.parent, self.tag = parent, tag
+        self.points = self.chars = self.linked = 0.0
 
     def within(self, other: Container) -> bool:
         at: Container | None = self
@@ -85,7 +89,7 @@ class Page(HTMLParser):
         if not dropped:
             dropped = tag in DROPPED or (tag not in ("html", "body", "article", "main") and _marked(attrs))
             if tag in CONTAINERS:
-                container = Container(container)
+                container = Container(container, tag)
         self.open.append((tag, container, dropped))
         self.in_link += tag == "a"
 
@@ -137,25 +141,41 @@ def main_text(html: str | None) -> str:
         share, at = 1.0, container
         while at is not None:
             at.points += points * share
+            at.chars += len(text)
+            at.linked += len(text) * links
             containers[id(at)] = at
             share, at = share / 2, at.parent
     if not containers:
         return ""
     best = max(containers.values(), key=lambda c: c.points)
-    siblings = [
-        c
-        for c in containers.values()
-        if c is not best and c.parent is best.parent and c.parent is not None and c.points >= best.points / 5
-    ]
+    around = [best]
+    while around[-1].parent is not None:
+        around.append(around[-1].parent)
+    marked = [c for c in around if c.tag in WHOLE]
+    if not marked:
+        return " ".join(t for c, t, links in page.blocks if c.within(best) or not _link_list(c, links, around))
+    whole = marked[-1]
+    siblings = [c for c in containers.values() if c.parent is whole.parent and c.points >= whole.points / 5]
     kept = []
     for container, text, links in page.blocks:
-        beside = container is best.parent and len(text) >= 80 and links < 0.25
-        if beside or container.within(best) or any(container.within(s) for s in siblings):
-            if links < 0.9 or len(text) >= 80:
-                kept.append(text)
+        beside = container is whole.parent and len(text) >= 80 and links < 0.25
+        if beside or container.within(whole) or any(container.within(s) for s in siblings):
+            kept.append(text)
     return " ".join(kept)
 
 
+def _link_list(container: Container, links: float, around: list[Container]) -> bool:
+    """Whether a block is a link standing free on the page, or in a container beside the
+    article that is mostly links."""
+    if container in around:
+        return links >= 0.5 and container.tag in ("", "body")
+    while container not in around:
+        if container.linked >= container.chars / 2:
+            return True
+        container = container.parent
+    return False
+
+
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Replace the html column by ``text`` and ``n_chars`` (its code points).
 

@@ -92,6 +92,15 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<nav>x</nav>") == ""
 
 
+def test_short_blocks_around_a_long_quote_are_kept():
+    quote = "words of a long quotation, " * 20
+    inner = f"<h1>Title</h1><p>A short first paragraph.</p><blockquote>{quote}</blockquote><p><a href=/x>Source</a></p>"
+    whole = " ".join(f"Title A short first paragraph. {quote} Source".split())
+    assert main_text.main_text(f"<body><div>Shop</div><article>{inner}</article></body>") == whole
+    plain = f"<body><div><a href=/>Home</a> <a href=/b>More</a></div><div>{inner}</div></body>"
+    assert main_text.main_text(plain) == whole
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(400, 16)).round(3)
