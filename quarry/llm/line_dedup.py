@@ -181,8 +181,8 @@ def drop_repeated_lines(
     )
     both = arrays.unionByName(asked, allowMissingColumns=True).repartition("shard", "share")
     dropped = both.sortWithinPartitions("shard", F.col("bits").isNull()).mapInArrow(_look_up(least_documents), "doc_id long, high long")
-    # Written first, so that Spark knows its size when it chooses how to join it.
-    dropped = materialize(dropped.groupBy("doc_id").agg(F.collect_set("high").alias("dropped")))
+    # Grows with the documents, so it is never sent to all workers: the join always sorts.
+    dropped = dropped.groupBy("doc_id").agg(F.collect_set("high").alias("dropped")).hint("merge")
 
     schema = StructType([*docs.schema.fields, *StructType.fromDDL("n_lines long, n_dropped long").fields])
     kind = to_arrow_schema(docs.select(text).schema).field(0).type
