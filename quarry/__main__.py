@@ -15,10 +15,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from quarry.plans import indicators, pnl, procurement, quality, runs, signals, swaps, tokens
-from quarry.sources.store import TableStore
+from quarry.plans import indicators, pnl, procurement, quality, responses, runs, signals, swaps, tokens
+from quarry.sources.stored import StoredTables
 
-QUERY_MODULES = [swaps, signals, pnl, indicators, tokens, procurement, quality]
+QUERY_MODULES = [swaps, signals, pnl, indicators, tokens, procurement, quality, responses]
 JOBS = {
     "swaps": lambda spark, root, store: runs.run_swap_job(spark, root, store),
     "signals": lambda spark, root, store: runs.run_signal_job(spark, root, store),
@@ -30,7 +30,12 @@ JOBS = {
     "derivatives": lambda spark, root, store: runs.run_derivatives_job(spark, root, store),
     "contract_versions": lambda spark, root, store: runs.run_versions_job(spark, root, store, "contracts"),
     "solicitation_versions": lambda spark, root, store: runs.run_versions_job(spark, root, store, "solicitations"),
-    "contract_details": lambda spark, root, store: runs.run_contract_details_job(spark, root, store),
+    "contract_details": lambda spark, root, store: runs.run_details_job(spark, root, store, "contracts"),
+    "solicitation_details": lambda spark, root, store: runs.run_details_job(spark, root, store, "solicitations"),
+    "holders": lambda spark, root, store: runs.run_holder_job(spark, root, store),
+    "token_list": lambda spark, root, store: runs.run_token_list_job(spark, root, store),
+    "token_dimensions": lambda spark, root, store: runs.run_token_dimensions_job(spark, root, store),
+    "trade_history": lambda spark, root, store: runs.run_trade_history_job(spark, root, store),
 }
 
 
@@ -75,7 +80,7 @@ def main(argv: list[str] | None = None) -> None:
         else:
             df.show(50, truncate=False)
     else:
-        result = JOBS[args.name](spark, args.root, TableStore(spark, args.store))
+        result = JOBS[args.name](spark, args.root, StoredTables(spark, args.store))
         if hasattr(result, "show"):
             result.show(20, truncate=False)
         else:

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import materialize
+
 # An order item: (column, "asc" | "desc", "first" | "last" for NULLs).
 OrderItem = tuple[str, str, str]
 
@@ -57,7 +59,21 @@ def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Dat
     Spark plans this as a ``WindowGroupLimit`` before the shuffle, so each map task keeps
     one candidate per key and a hot key is reduced before it is exchanged.
     """
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_number") -> DataFrame:
+    """Append the place of every row, from 1, in the order of the whole table.
+
+    Rows are dealt to tasks by ranges of the order and sorted there; a range's first number
+    follows from the sizes of the ranges before it. Only these sizes meet in one task, so the
+    table may be of any size. ``order`` should tell all rows apart."""
+    place = F.monotonically_increasing_id()  # the task's number in the upper bits, then the row's
+    rows = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", place))
+    task = F.shiftright("_place", 33)
+    sizes = rows.groupBy(task.alias("_task")).agg(F.count("*").alias("_size"))
+    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_task", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+    number = F.col("_start") + F.col("_place").bitwiseAND((1 << 33) - 1) + 1
+    return rows.join(F.broadcast(starts), task == F.col("_task")).select(*df.columns, number.alias(name))

@@ -3,10 +3,11 @@ tracking rules that admit a token."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.time import instant
+from quarry.operators.keys import number_rows
 
 CHANGE_WINDOWS = (1, 2, 4, 8, 24)
 
@@ -82,27 +83,15 @@ def work_queue(tracked: DataFrame, holders: DataFrame, as_of: Column | str, refr
     """All due fetch work in priority order, as (kind, priority, token_address, wallet_address).
 
     Holder refresh: tracked tokens whose holders were never fetched or are at least
-    ``refresh_days`` old, never-fetched first, then newest admission. Trade fetch:
-    holders whose trades were never fetched, newest lists first. Holders are numbered
-    within their token's list and shifted by the sizes of the lists before it."""
+    ``refresh_days`` old, never-fetched first, then newest admission. Trade fetch: holders
+    whose trades were never fetched, newest lists first, once per wallet and token."""
     cut = instant(as_of) - F.make_dt_interval(days=F.lit(refresh_days))
     refresh = tracked.filter(F.col("latest_whales").isNull() | (F.col("latest_whales") <= cut))
-    newest = Window.orderBy(F.col("latest_whales").asc_nulls_first(), F.col("created_at").desc(), "token_address")
-    r = refresh.select(
-        F.lit("holder_refresh").alias("kind"),
-        F.row_number().over(newest).cast("long").alias("priority"),
-        "token_address",
-        F.lit(None).cast("string").alias("wallet_address"),
-    )
-    due = holders.filter(F.col("fetched_txns").isNull()).withColumn("_list", F.struct("created_at", "token_address"))
-    before = Window.orderBy(F.col("created_at").desc(), "token_address").rowsBetween(Window.unboundedPreceding, -1)
-    lists = due.groupBy("_list").agg(F.count("*").alias("n")).select("_list", "_list.*", "n")
-    lists = lists.select("_list", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
-    own = F.row_number().over(Window.partitionBy("_list").orderBy("wallet_address"))
-    t = due.withColumn("_own", own).join(lists, "_list").select(
-        F.lit("trade_fetch").alias("kind"),
-        (F.col("_before") + F.col("_own")).alias("priority"),
-        "token_address",
-        "wallet_address",
-    )
-    return r.unionByName(t)
+    oldest = [F.col("latest_whales").asc_nulls_first(), F.col("created_at").desc(), F.col("token_address")]
+    refresh = number_rows(refresh.select("token_address", "latest_whales", "created_at"), oldest, "priority")
+    due = holders.filter(F.col("fetched_txns").isNull()).groupBy("wallet_address", "token_address")
+    newest = [F.col("created_at").desc(), F.col("token_address"), F.col("wallet_address")]
+    fetch = number_rows(due.agg(F.max("created_at").alias("created_at")), newest, "priority")
+    return refresh.select(
+        F.lit("holder_refresh").alias("kind"), "priority", "token_address", F.lit(None).cast("string").alias("wallet_address")
+    ).unionByName(fetch.select(F.lit("trade_fetch").alias("kind"), "priority", "token_address", "wallet_address"))

@@ -1,8 +1,8 @@
 """Table updates as DataFrame -> DataFrame steps: each returns the table's next state.
 
-Parquet files cannot be updated in place, so every update is expressed as the full next
-state of the table (or the rows to add); :mod:`quarry.sources.store` writes it to a new
-location and switches readers over once the write has succeeded.
+Parquet files cannot be updated in place, so an update is the next state of the rows it is
+given (or the rows to add); :mod:`quarry.sources.stored` gives it the partitions concerned and
+writes those that come out changed.
 """
 
 from __future__ import annotations

@@ -3,13 +3,14 @@ history -> detail-page fields, plus page profiling and record quality."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import text as tx
 from quarry.functions.time import instant
 from quarry.operators import procurement as ops
-from quarry.operators.keys import first_by
+from quarry.operators.export import cell_text
+from quarry.operators.keys import first_by, number_rows
 from quarry.plans.common import AS_OF, load
 from quarry.session import materialize
 from quarry.sources.html import parse_pages
@@ -183,22 +184,27 @@ def contract_details(spark: SparkSession, root: str) -> DataFrame:
     return ops.contract_fields(parsed, ["page_id", "url"])
 
 
-def _due_pages(spark: SparkSession, root: str, listing: str, as_of: str) -> DataFrame:
-    """Each due version with its newest successful detail page (none: no record)."""
-    kind = KINDS[listing]
-    due = _queue(spark, root, listing, as_of)
-    pages = _detail_pages(spark, root, kind["page_kind"])
-    newest = first_by(pages, ["url"], [F.col("captured_at").desc(), F.col("page_id").desc()])
-    return due.join(newest.withColumnRenamed("url", "detail_url"), "detail_url")
+def newest_pages(spark: SparkSession, root: str, listing: str, due: DataFrame) -> DataFrame:
+    """Each due record with its newest successful detail page (none: no record).
+
+    Pages are chosen by their ids; only the chosen ones' HTML is joined."""
+    pages = _detail_pages(spark, root, KINDS[listing]["page_kind"])
+    newest = first_by(
+        pages.select(F.col("url").alias("detail_url"), "captured_at", "page_id"),
+        ["detail_url"],
+        [F.col("captured_at").desc(), F.col("page_id").desc()],
+    )
+    chosen = due.select("business_key", "detail_url").join(newest, "detail_url")
+    found = chosen.join(pages.select("page_id", "captured_at", "html"), ["page_id", "captured_at"])
+    return first_by(found, ["business_key"], [F.col("page_id")])
 
 
 CONTRACT_GOLD_COLUMNS = [name for name, _ in ops.CONTRACT_DETAIL_IDS]
 
 
-def contract_details_job(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    """One gold record per due contract code, from its newest detail page."""
-    due = _due_pages(spark, root, "contracts", as_of)
-    parsed = parse_pages(due, "html", ["business_key", "detail_url"], ("controls",))
+def contract_records(pages: DataFrame, as_of: str) -> DataFrame:
+    """Gold records read from contract pages (business_key, detail_url, html)."""
+    parsed = parse_pages(pages, "html", ["business_key", "detail_url"], ("controls",))
     fields = ops.contract_fields(parsed, ["business_key", "detail_url"])
     return fields.select(
         F.col("business_key").alias("contract_id"),
@@ -208,18 +214,23 @@ def contract_details_job(spark: SparkSession, root: str, as_of: str = AS_OF) ->
     )
 
 
+def contract_details_job(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """One gold record per due contract code, from its newest detail page."""
+    due = _queue(spark, root, "contracts", as_of)
+    return contract_records(newest_pages(spark, root, "contracts", due), as_of)
+
+
 def solicitation_details(spark: SparkSession, root: str) -> DataFrame:
     """Solicitation fields and percentages of every captured solicitation page."""
     parsed = _parsed_details(_detail_pages(spark, root, "solicitation"), ("controls", "text"))
     return ops.solicitation_fields(parsed, ["page_id", "url"])
 
 
-def solicitation_details_job(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    """One gold record per due solicitation id: fields, percentages, links and
-    attachments (as JSON text) of its newest detail page."""
-    due = _due_pages(spark, root, "solicitations", as_of)
+def solicitation_records(pages: DataFrame, as_of: str) -> DataFrame:
+    """Gold records read from solicitation pages (business_key, detail_url, html): fields,
+    percentages, links and attachments (as JSON text)."""
     # Fields, links and attachments all read the parsed pages: parse once.
-    parsed = materialize(parse_pages(due, "html", ["business_key", "detail_url"], ("controls", "anchors", "text")))
+    parsed = materialize(parse_pages(pages, "html", ["business_key", "detail_url"], ("controls", "anchors", "text")))
     keys = ["business_key", "detail_url"]
     fields = ops.solicitation_fields(parsed, keys).drop("solicitation_id")
     links = ops.section_links(parsed, keys, ops.LINKS_SECTION, need_text=True).withColumn(
@@ -244,6 +255,30 @@ def solicitation_details_job(spark: SparkSession, root: str, as_of: str = AS_OF)
     )
 
 
+def solicitation_details_job(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """One gold record per due solicitation id, from its newest detail page."""
+    due = _queue(spark, root, "solicitations", as_of)
+    return solicitation_records(newest_pages(spark, root, "solicitations", due), as_of)
+
+
+RECORDS = {"contracts": contract_records, "solicitations": solicitation_records}
+
+
+def export_rows(records: DataFrame, extract: str, key: str) -> DataFrame:
+    """Gold records as numbered rows of text cells, by id; cells are in column order."""
+    cells = F.array(*[cell_text(F.col(f.name), f.dataType) for f in records.schema.fields])
+    rows = records.select(F.lit(extract).alias("extract"), F.col(key).alias("record_id"), "detail_url", cells.alias("cells"))
+    numbered = number_rows(rows, [F.col("record_id")])
+    return numbered.select("extract", F.col("row_number").cast("int"), "record_id", "detail_url", "cells")
+
+
+def procurement_exports_job(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """All contract and solicitation records as text cells, one extract each."""
+    contracts = export_rows(contract_details_job(spark, root, as_of), "contracts", "contract_id")
+    solicitations = export_rows(solicitation_details_job(spark, root, as_of), "solicitations", "solicitation_id")
+    return contracts.unionByName(solicitations)
+
+
 def solicitation_links(spark: SparkSession, root: str) -> DataFrame:
     """Typed links of the links section of solicitation pages."""
     parsed = _parsed_details(_detail_pages(spark, root, "solicitation"), ("anchors",))
@@ -312,14 +347,59 @@ def page_links(spark: SparkSession, root: str, keywords=("contract", "bpm", "det
     )
 
 
+def latest_versions(spark: SparkSession, root: str, listing: str) -> DataFrame:
+    """The current version of every contract or solicitation."""
+    newest = [F.col("source_timestamp").desc(), F.col("source_bronze_id").desc()]
+    return first_by(versions(spark, root, listing), [KINDS[listing]["key"]], newest)
+
+
+def contract_solicitations(spark: SparkSession, root: str) -> DataFrame:
+    """Each current contract with the solicitation it came from: the linked one, or else the
+    public one. A contract whose solicitation is not listed keeps the id."""
+
+    def text(name: str) -> Column:
+        return tx.blank_to_null(tx.strip(F.col(name)))
+
+    def day(value: Column) -> Column:
+        return F.try_to_timestamp(value, F.lit("MM/dd/yyyy")).cast("date")
+
+    contracts = latest_versions(spark, root, "contracts").select(
+        "contract_code",
+        text("vendor").alias("vendor"),
+        F.coalesce(text("linked_solicitation"), text("public_solicitation_id")).alias("solicitation_id"),
+        day(text("effective_date")).alias("_starts"),
+    )
+    solicitations = latest_versions(spark, root, "solicitations").select(
+        text("solicitation_id").alias("solicitation_id"),
+        *[text(c).alias(c) for c in ("status", "issuing_agency", "main_category")],
+        day(F.substring_index(text("publish_date"), " ", 1)).alias("_published"),
+        F.lit(True).alias("_listed"),
+    )
+    # Ids that differ in white space only are one: the first counts.
+    solicitations = first_by(solicitations, ["solicitation_id"], [F.col(c) for c in ("status", "issuing_agency", "main_category", "_published")])
+    return contracts.join(solicitations, "solicitation_id", "left").select(
+        *("contract_code", "vendor", "solicitation_id"),
+        F.coalesce("_listed", F.lit(False)).alias("listed"),
+        *("status", "issuing_agency", "main_category"),
+        F.date_diff("_starts", "_published").alias("days_to_start"),
+    )
+
+
+def solicitation_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Number of current solicitations per status, and their earliest and latest due dates."""
+    due = F.try_to_timestamp(tx.strip(F.col("due_close_date")), F.lit("MM/dd/yyyy h:mm:ss a"))
+    status = F.coalesce(tx.strip(F.col("status")), F.lit(""))
+    return (
+        latest_versions(spark, root, "solicitations")
+        .groupBy(status.alias("status"))
+        .agg(F.count("*").alias("solicitations"), F.min(due).alias("first_due"), F.max(due).alias("last_due"))
+    )
+
+
 def listing_profile(spark: SparkSession, root: str) -> DataFrame:
     """Profile of the latest contract versions: types, top vendors, distinct values
     and effective-date range."""
-    latest = first_by(
-        versions(spark, root, "contracts"),
-        ["contract_code"],
-        [F.col("source_timestamp").desc(), F.col("source_bronze_id").desc()],
-    )
+    latest = latest_versions(spark, root, "contracts")
     types = latest.groupBy(F.coalesce("contract_type", F.lit("")).alias("value")).agg(F.count("*").alias("count"))
     types = types.select(F.lit("contract_type").alias("facet"), "value", "count", F.lit(None).cast("string").alias("count_text"))
     vendors = (
@@ -330,7 +410,7 @@ def listing_profile(spark: SparkSession, root: str) -> DataFrame:
         .limit(5)
         .select(F.lit("top_vendor").alias("facet"), "value", "count", F.lit(None).cast("string").alias("count_text"))
     )
-    cols = ["contract_code", *ops.CONTRACT_FIELDS]
+    cols = latest.columns
     counts = latest.agg(*[F.count_distinct(c).alias(c) for c in cols])
     stack = ", ".join(f"'{c}', `{c}`" for c in cols)
     distinct = counts.selectExpr(f"stack({len(cols)}, {stack}) as (value, count)").select(

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.time import epoch_seconds
+from quarry.operators.keys import first_by
+from quarry.operators.quality import violations
 from quarry.sources.parsing import with_parsed
 
 # Where a page keeps its items, tried in this order.
@@ -27,28 +29,35 @@ def page_items(doc: Column) -> Column:
 
 
 def unwrap_pages(
-    responses: DataFrame, keys: Sequence[str] = ("request_id",), page_size: int | None = None, cap: int | None = None
+    responses: DataFrame,
+    keys: Sequence[str] = ("request_id",),
+    page_size: int | str | None = None,
+    cap: int | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Ordered items per request: pages in page order up to and including the first
-    last page (``hasNext`` false or fewer than ``page_size`` items); a failed page
+    last page (``hasNext`` false or fewer than ``page_size`` items, a number or the name
+    of the column that has it); a failed page
     (non-200, ``success`` false, no item array) or an empty page ends the request and
     contributes nothing; at most ``cap`` items are kept.
 
-    Adds ``position`` (0-based over the request) and ``item`` (VARIANT)."""
+    Adds ``position`` (0-based over the request) and ``item`` (VARIANT) to ``keys``, the
+    page and its columns ``keep``."""
     doc = F.col("_doc")
     items = page_items(doc)
     success = F.try_variant_get(doc, "$.success", "boolean")
     has_next = F.try_variant_get(doc, "$.data.hasNext", "boolean")
+    size = F.col(page_size) if isinstance(page_size, str) else F.lit(page_size)
     pages = with_parsed(responses, "body", "_doc").select(
         *keys,
+        *keep,
         "page",
+        size.cast("int").alias("_size"),
         items.alias("_items"),
         ((F.col("status") != 200) | items.isNull() | (F.coalesce(success, F.lit(True)) == F.lit(False))).alias("_failed"),
         F.coalesce(has_next == F.lit(False), F.lit(False)).alias("_no_next"),
     ).withColumns({"_n": F.coalesce(F.size("_items"), F.lit(0))})
-    last = F.col("_no_next")
-    if page_size is not None:
-        last = last | (F.col("_n") < page_size)
+    last = F.col("_no_next") | F.coalesce(F.col("_n") < F.col("_size"), F.lit(False))
     stops = (F.col("_failed") | (F.col("_n") == 0) | last).cast("int")
     by_page = Window.partitionBy(*keys).orderBy("page")
     earlier = by_page.rowsBetween(Window.unboundedPreceding, -1)
@@ -60,8 +69,8 @@ def unwrap_pages(
         }
     )
     kept = pages.filter((F.col("_stopped") == 0) & ~F.col("_failed") & (F.col("_n") > 0))
-    out = kept.select(*keys, "page", "_before", F.posexplode("_items").alias("_pos", "item")).select(
-        *keys, "page", (F.col("_before") + F.col("_pos")).cast("int").alias("position"), "item"
+    out = kept.select(*keys, *keep, "page", "_before", F.posexplode("_items").alias("_pos", "item")).select(
+        *keys, *keep, "page", (F.col("_before") + F.col("_pos")).cast("int").alias("position"), "item"
     )
     if cap is not None:
         out = out.filter(F.col("position") < cap)
@@ -116,17 +125,19 @@ def _market_rows(items: DataFrame, fields, fetched_at: str, keep_extensions: boo
     if keep_extensions:
         cols.append(F.to_json(_get(item, "$.extensions", "variant")).alias("extensions"))
     at = F.col(fetched_at)
-    return (
-        items.select(*cols, at.alias("created_at"))
-        .filter(F.col("token_address").isNotNull() & (F.col("token_address") != ""))
-        .withColumns(
-            {
-                "updated_at": F.col("created_at"),
-                "tracked": F.lit(False),
-                "processed_at": F.lit(None).cast("timestamp"),
-                "processing_status": F.lit("pending"),
-            }
-        )
+    rows = items.select(*cols, at.alias("created_at"))
+    return pending(rows.filter(F.col("token_address").isNotNull() & (F.col("token_address") != "")))
+
+
+def pending(rows: DataFrame) -> DataFrame:
+    """Market rows with the columns that track their processing, which has not begun."""
+    return rows.withColumns(
+        {
+            "updated_at": F.col("created_at"),
+            "tracked": F.lit(False),
+            "processed_at": F.lit(None).cast("timestamp"),
+            "processing_status": F.lit("pending"),
+        }
     )
 
 
@@ -141,36 +152,45 @@ def trending_rows(items: DataFrame, fetched_at: str = "fetched_at") -> DataFrame
     return _market_rows(items, TRENDING_FIELDS, fetched_at, keep_extensions=False)
 
 
-def holder_shares(pages: DataFrame, page_size: int | None = None, cap: int | None = None) -> DataFrame:
-    """Holders per token with their share of supply. Supply comes from the first page
-    (in page order) that has it; the share is NULL when the amount is 0 or missing or
-    the supply is not positive."""
-    supply = (
-        with_parsed(pages, "body", "_doc")
-        .select("token_address", "page", _get(F.col("_doc"), "$.data.supply.ui_amount", "double").alias("_supply"))
-        .filter(F.col("_supply").isNotNull())
-        .groupBy("token_address")
-        .agg(F.min_by("_supply", "page").alias("supply"))
+def holder_pages(responses: DataFrame) -> DataFrame:
+    """Pages of holder lists with typed contents: ``complete`` (the page came through),
+    the supply it names, and its holders; entries without an owner are skipped."""
+    doc = F.col("_doc")
+    items = F.try_variant_get(doc, "$.data.items", "array<variant>")
+    holders = F.transform(
+        items,
+        lambda i: F.struct(
+            _get(i, "$.owner", "string").alias("wallet_address"),
+            F.coalesce(_get(i, "$.ui_amount", "double"), F.lit(0.0)).alias("amount"),
+        ),
     )
-    items = unwrap_pages(pages, ["token_address"], page_size, cap)
-    holders = items.select(
+    complete = (F.col("status") == 200) & F.coalesce(_get(doc, "$.success", "boolean"), F.lit(False))
+    return with_parsed(responses, "body", "_doc").select(
+        "request_id",
         "token_address",
-        "position",
-        _get(F.col("item"), "$.owner", "string").alias("wallet_address"),
-        _get(F.col("item"), "$.ui_amount", "double").alias("holdings_amount"),
-    )
-    share = F.when(
-        (F.col("holdings_amount") != 0) & (F.col("supply") > 0), F.col("holdings_amount") / F.col("supply") * 100
-    )
-    return holders.join(supply, "token_address", "left").select(
-        "token_address", "position", "wallet_address", "holdings_amount", "supply", share.alias("holdings_pct")
+        "page",
+        "fetched_at",
+        complete.alias("complete"),
+        _get(doc, "$.data.supply.ui_amount", "double").alias("supply"),
+        F.filter(holders, lambda h: h["wallet_address"].isNotNull()).alias("holders"),
     )
 
 
 def _success_data(responses: DataFrame) -> DataFrame:
-    doc = F.col("_doc")
-    ok = (F.coalesce(_get(doc, "$.success", "boolean"), F.lit(False))) & _get(doc, "$.data", "variant").isNotNull()
-    return with_parsed(responses, "body", "_doc").filter(ok).withColumn("_data", _get(doc, "$.data", "variant")).drop("_doc")
+    """Responses that came through with a non-empty ``data`` object, as ``_data``."""
+    data = _get(F.col("_doc"), "$.data", "variant")
+    fields = F.map_keys(F.try_variant_get(F.col("_doc"), "$.data", "map<string,variant>"))
+    return came_through(responses).filter(F.size(fields) > 0).withColumn("_data", data).drop("_doc")
+
+
+def came_through(responses: DataFrame) -> DataFrame:
+    """Responses with status 200 whose body says success, parsed as ``_doc``."""
+    success = F.coalesce(_get(F.col("_doc"), "$.success", "boolean"), F.lit(False))
+    return with_parsed(responses.filter(F.col("status") == 200), "body", "_doc").filter(success)
+
+
+# Which response a row came from, to tell later rows from earlier ones.
+RESPONSE = ["response_id", "fetched_at"]
 
 
 def token_metadata_rows(responses: DataFrame) -> DataFrame:
@@ -178,6 +198,7 @@ def token_metadata_rows(responses: DataFrame) -> DataFrame:
     symbol, decimals, logo and four fields flattened from ``extensions``."""
     d = F.col("_data")
     return _success_data(responses).select(
+        *RESPONSE,
         F.coalesce(_get(d, "$.address", "string"), F.col("token_address")).alias("token_address"),
         F.coalesce(_get(d, "$.name", "string"), F.lit("")).alias("name"),
         F.coalesce(_get(d, "$.symbol", "string"), F.lit("")).alias("symbol"),
@@ -244,7 +265,7 @@ def token_security_rows(responses: DataFrame) -> DataFrame:
         if name == "is_token_2022":
             value = F.coalesce(value, F.lit(False))
         cols.append(value.alias(name))
-    return _success_data(responses).select("token_address", *cols)
+    return _success_data(responses).select(*RESPONSE, "token_address", *cols)
 
 
 def token_creation_rows(responses: DataFrame) -> DataFrame:
@@ -252,6 +273,7 @@ def token_creation_rows(responses: DataFrame) -> DataFrame:
     times."""
     d = F.col("_data")
     return _success_data(responses).select(
+        *RESPONSE,
         F.coalesce(_get(d, "$.tokenAddress", "string"), F.col("token_address")).alias("token_address"),
         _get(d, "$.txHash", "string").alias("tx_hash"),
         _get(d, "$.slot", "bigint").alias("slot"),
@@ -281,7 +303,7 @@ def normalize_trades(items: DataFrame, fetched_at: Column) -> DataFrame:
     quote is the from side. BUY when the tracked token is the to side, SELL when it is
     the from side, else UNKNOWN. ``value_usd`` is the tracked side's amount times its
     price, falling back to its nearest price when the price is 0 or missing. Items
-    without a hash are dropped; a missing block time becomes the fetch time."""
+    without a hash are dropped; a block time of 0 or none becomes ``fetched_at``."""
     item = F.col("item")
     base, quote = _side(item, "base"), _side(item, "quote")
     base_from = (base["type_swap"] == "from") & (quote["type_swap"] == "to")
@@ -296,9 +318,14 @@ def normalize_trades(items: DataFrame, fetched_at: Column) -> DataFrame:
     tracked = F.col("token_address")
     from_addr, to_addr = pick("address", True), pick("address", False)
     kind = F.when(tracked == to_addr, "BUY").when(tracked == from_addr, "SELL").otherwise("UNKNOWN")
-    base_value = base["amount"] * F.coalesce(F.nullif(base_price, F.lit(0.0)), base["nearest_price"])
-    quote_value = quote["amount"] * F.coalesce(F.nullif(quote_price, F.lit(0.0)), quote["nearest_price"])
-    value = F.when(tracked == base["address"], base_value).when(tracked == quote["address"], quote_value)
+
+    def worth(side: dict[str, Column], price: Column) -> Column:
+        nearest = F.nullif(side["nearest_price"], F.lit(0.0))
+        return side["amount"] * F.coalesce(F.nullif(price, F.lit(0.0)), nearest)
+
+    value = F.when((tracked == base["address"]) & base["amount"].isNotNull(), worth(base, base_price)).when(
+        (tracked == quote["address"]) & quote["amount"].isNotNull(), worth(quote, quote_price)
+    )
     block = _get(item, "$.block_unix_time", "bigint")
     out = items.select(
         "wallet_address",
@@ -308,7 +335,7 @@ def normalize_trades(items: DataFrame, fetched_at: Column) -> DataFrame:
         _get(item, "$.tx_type", "string").alias("tx_type"),
         kind.alias("transaction_type"),
         block.alias("block_unix_time"),
-        F.coalesce(epoch_seconds(block), fetched_at).alias("timestamp"),
+        F.coalesce(epoch_seconds(F.nullif(block, F.lit(0))), fetched_at).alias("timestamp"),
         *[pick(f, True).alias(f"from_{f}") for f in ("symbol", "address", "decimals", "amount", "raw_amount")],
         *[pick(f, False).alias(f"to_{f}") for f in ("symbol", "address", "decimals", "amount", "raw_amount")],
         base_price.alias("base_price"),
@@ -317,3 +344,56 @@ def normalize_trades(items: DataFrame, fetched_at: Column) -> DataFrame:
         fetched_at.alias("created_at"),
     )
     return out.filter(F.col("transaction_hash").isNotNull() & (F.col("transaction_hash") != ""))
+
+
+def trade_items(responses: DataFrame) -> DataFrame:
+    """Trades of each wallet, once per hash: of repeated ones the first fetched counts."""
+    items = came_through(responses).select(
+        F.col("request_key").alias("wallet_address"),
+        *RESPONSE,
+        F.posexplode(F.try_variant_get("_doc", "$.data.items", "array<variant>")).alias("position", "item"),
+    )
+    named = items.withColumn("transaction_hash", _get(F.col("item"), "$.tx_hash", "string"))
+    named = named.filter((F.col("transaction_hash") != "") & F.col("wallet_address").isNotNull())
+    return first_by(named, ["wallet_address", "transaction_hash"], ["fetched_at", "response_id", "position"])
+
+
+# Largest lengths of a listed token's texts, and its fields that cannot be negative.
+TEXT_LIMITS = {"symbol": 10, "name": 100, "logo_uri": 500}
+NEVER_NEGATIVE = (
+    *("market_cap", "fdv", "liquidity", "holder", "price", "last_trade_unix_time", "recent_listing_time"),
+    *(f"volume_{h}h_usd" for h in (1, 2, 4, 8, 24)),
+    *(f"trade_{h}h_count" for h in (1, 2, 4, 8, 24)),
+)
+
+
+def judged_tokens(responses: DataFrame, dropped: Observation | None = None) -> DataFrame:
+    """Items of token list pages as snapshot rows, with the names of the fields that break
+    their rule in ``violations`` (in alphabetical order; missing values break none).
+
+    Items without an address are left out; ``dropped`` counts them, and all ``items``, in the
+    same pass. ``position`` is an item's place on its page, from 1."""
+    doc, item = F.col("_doc"), F.col("item")
+    items = came_through(responses).select(
+        *RESPONSE, F.posexplode(F.try_variant_get(doc, "$.data.items", "array<variant>")).alias("_at", "item")
+    )
+    address = _get(item, "$.address", "string")
+    missing = address.isNull() | (address == "")
+    if dropped is not None:
+        items = items.observe(dropped, F.count_if(missing).alias("dropped"), F.count(F.lit(1)).alias("items"))
+    number = {c: _get(item, f"$.{c}", "double") for c in ("decimals", *NEVER_NEGATIVE)}
+    rules = {
+        "address": address.rlike(r"^[1-9A-HJ-NP-Za-km-z]{32,44}\z"),
+        "decimals": number["decimals"].between(0, 18),
+        **{c: F.length(_get(item, f"$.{c}", "string")) <= most for c, most in TEXT_LIMITS.items()},
+        **{c: number[c] >= 0 for c in NEVER_NEGATIVE},
+    }
+    columns = [_get(item, f"$.{key}", dtype).alias(name) for name, key, dtype in TOKEN_LIST_FIELDS]
+    return items.filter(~missing).select(
+        "response_id",
+        (F.col("_at") + 1).alias("position"),
+        *columns,
+        F.to_json(_get(item, "$.extensions", "variant")).alias("extensions"),
+        F.col("fetched_at").alias("created_at"),
+        violations(sorted(rules.items())).alias("violations"),
+    )

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import materialize
+
 BATCH = "batch_id"
 
 
@@ -76,14 +78,12 @@ def state_paths(base: str) -> dict[str, str]:
 def current_rows(spark: SparkSession, state_dir: str, name: str, log_path: str, schema: T.StructType) -> DataFrame:
     """A log's rows as of now: its latest compaction (if any) plus the batches logged
     after it. Older batch partitions are pruned by ``batch_id``, not read."""
-    from quarry.sources.store import TableStore
-
     log = read_log(spark, log_path, schema)
-    base = TableStore(spark, os.path.join(state_dir, "compacted")).read(name)
-    if base is None:
+    compacted = read_log(spark, os.path.join(state_dir, "compacted", name), schema)
+    cut = compacted.agg(F.max(BATCH)).first()[0]
+    if cut is None:
         return log
-    cut = base.agg(F.max(BATCH)).first()[0]
-    return base.unionByName(log.filter(F.col(BATCH) > F.lit(cut)))
+    return compacted.filter(F.col(BATCH) == cut).unionByName(log.filter(F.col(BATCH) > cut))
 
 
 def compact(
@@ -94,20 +94,16 @@ def compact(
     schema: T.StructType,
     reduce: Callable[[DataFrame], DataFrame],
 ) -> int | None:
-    """Writes ``reduce`` of the log's current rows as its next compaction, tagged with
-    the last batch it covers, and returns that batch id (None for an empty log).
+    """Writes ``reduce`` of the log's current rows as its next compaction, a partition named
+    for the last batch it covers, and returns that batch id (None for an empty log).
     ``reduce`` gets the rows with their ``batch_id`` and must give rows a later batch
     can be merged into exactly as into the full log (one winner per key, or the latest
     rows per key)."""
-    from quarry.sources.store import TableStore
-
     rows = current_rows(spark, state_dir, name, log_path, schema)
     cut = rows.agg(F.max(BATCH)).first()[0]
     if cut is None:
         return None
-    reduced = reduce(rows)
-    if BATCH in reduced.columns:
-        reduced = reduced.drop(BATCH)
-    reduced = reduced.withColumn(BATCH, F.lit(cut).cast("long"))
-    TableStore(spark, os.path.join(state_dir, "compacted")).write(name, reduced)
+    # Written elsewhere first: a compaction without later batches replaces the one it reads.
+    reduced = materialize(reduce(rows).drop(BATCH))
+    append_batch(reduced, os.path.join(state_dir, "compacted", name), cut)
     return cut

@@ -19,4 +19,4 @@ def test_query_to_parquet(spark, sf0001, scratch_dir):
 def test_job_updates_store(spark, sf0001, scratch_dir):
     store = os.path.join(scratch_dir, "tables")
     main(["job", "sentiment", "--root", sf0001, "--store", store])
-    assert spark.read.parquet(os.path.join(store, "fear_greed", "v=000001")).count() > 0
+    assert spark.read.parquet(os.path.join(store, "fear_greed")).count() > 0

@@ -8,9 +8,9 @@ import inspect
 
 import pytest
 
-from quarry.plans import indicators, pnl, procurement, quality, signals, swaps, tokens
+from quarry.plans import indicators, pnl, procurement, quality, responses, signals, swaps, tokens
 
-MODULES = [swaps, signals, pnl, indicators, tokens, procurement, quality]
+MODULES = [swaps, signals, pnl, indicators, tokens, procurement, quality, responses]
 # Queries whose final numbering window runs over a top-k result of bounded size.
 BOUNDED_GLOBAL_WINDOWS = {"rank_traders", "top_traders_job", "sheet_exports_job"}
 
