@@ -11,9 +11,10 @@ the ends, carrying the last buy and last sale seen, yields each (lot, sale) pair
 quantity without a join that is quadratic per key. Quantities are exact decimals so the
 tiling leaves no floating-point slivers.
 
-Neither pass sorts a whole key in one task: running sums run per (key, day) and are
-shifted by the totals of earlier days; the sweep runs per chunk of the quantity axis,
-starting from the owners carried down from the chunks above.
+Neither pass sorts a whole key in one task. Rows are dealt to tasks by ranges of their order,
+about as many to each, so that a busy position is cut into pieces of similar size. Running sums
+run per piece and are shifted by the totals of earlier pieces; the sweep runs per piece of the
+quantity axis, starting from the owners carried down from the pieces above.
 """
 
 from __future__ import annotations
@@ -30,9 +31,10 @@ from quarry.session import materialize
 ALL_TOKENS = "ALL_TOKENS"
 PERIOD_DAYS = {"week": 7, "month": 30, "quarter": 90}
 PERIODS = ("all", "week", "month", "quarter")
-# Quantities on the cumulative axis: 22 integer and 12 fractional digits. Kept below
-# precision 38 and cast back after every step, so sums and differences never shed scale.
-QTY = "decimal(34,12)"
+# Quantities on the cumulative axis, as multiples of the power of ten of their position's
+# largest one: 11 integer digits for the sums, and 23 others, more than a double can tell apart.
+# Kept below precision 38 and cast back after every step, so sums never shed scale.
+QTY = "decimal(34,23)"
 
 TRADE_COLUMNS = [
     "wallet_address",
@@ -142,35 +144,39 @@ def _leg_order() -> list[Column]:
     return [F.col("timestamp"), F.col("transaction_hash"), F.col("side_rank"), F.col("token_address")]
 
 
-# Time chunk of the running sums and digits of the sweep's axis chunks. A position's
-# legs are split into chunks that are processed as separate window partitions, so one
-# busy (wallet, token) pair is spread over many tasks; per-key offsets and carries come
-# from small windows over the chunks.
-BUCKET_SECONDS = 86_400
-SWEEP_CHUNK_DIGITS = 3
+def _shifted(number: Column, power: Column) -> Column:
+    """``number`` times ten to the ``power``, as text, so that no digit changes."""
+    text = number.cast("string")
+    own = F.when(text.contains("E"), F.substring_index(text, "E", -1).cast("int")).otherwise(0)
+    return F.concat(F.substring_index(text, "E", 1), F.lit("E"), (own + power).cast("string"))
 
 
-def lot_axis(legs: DataFrame, keys: Sequence[str] = (), bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def _pieces(rows: DataFrame, order: Sequence[Column], name: str, count: int | None) -> DataFrame:
+    """Number the ranges that rows are dealt to in ``order``; equal rows share a range."""
+    dealt = rows.repartitionByRange(*([count] if count else []), *order)
+    return dealt.withColumn(name, F.spark_partition_id())
+
+
+def lot_axis(legs: DataFrame, keys: Sequence[str] = (), pieces: int | None = None) -> DataFrame:
     """Legs with their interval on the cumulative quantity axis of their position.
 
-    Adds ``b_end`` (running bought quantity), ``e_prev`` and ``e_end`` (running matched
+    Adds ``power`` (the power of ten that quantities are multiples of), ``q`` (the leg's
+    quantity), ``b_end`` (running bought quantity), ``e_prev`` and ``e_end`` (running matched
     quantity before and after a sale) and ``e_final`` (all matched quantity of the key).
-    Running sums are computed per (key, time bucket) and shifted by the totals of the
-    earlier buckets, so no task sorts a whole key.
+    ``pieces`` is the number of ranges the legs are cut into (default: the shuffle's).
     """
     part = [*keys, "wallet_address", "leg_token"]
     chunk = [*part, "_tb"]
-    # A quantity beyond the axis type (22 integer digits) cannot be placed on the axis;
-    # such a leg is left out rather than failing the whole job.
-    q = F.col("qty").try_cast(QTY)
-    legs = legs.filter(q.isNotNull())
+    legs = legs.filter((F.col("qty") > 0) & (F.col("qty") < float("inf")))
+    powers = legs.groupBy(*part).agg(F.floor(F.log10(F.max("qty"))).cast("int").alias("power"))
+    scaled = legs.join(powers, part).withColumn("q", _shifted(F.col("qty"), -F.col("power")).cast(QTY))
+    legs = _pieces(scaled, [*map(F.col, part), *_leg_order()], "_tb", pieces)
+    q = F.col("q")
     is_buy = F.col("side") == "buy"
     signed = F.when(is_buy, -q).otherwise(q)
     run = Window.partitionBy(*chunk).orderBy(*_leg_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = Window.partitionBy(*chunk).orderBy(*_leg_order()).rowsBetween(Window.unboundedPreceding, -1)
     local = legs.withColumns(
-        {"q": q, "_tb": F.floor(F.unix_seconds(F.col("timestamp")) / F.lit(bucket_seconds))}
-    ).withColumns(
         {
             "_lb": F.sum(F.when(is_buy, q).otherwise(_zero())).over(run).cast(QTY),
             "_ln": F.sum(signed).over(run).cast(QTY),
@@ -196,8 +202,8 @@ def lot_axis(legs: DataFrame, keys: Sequence[str] = (), bucket_seconds: int = BU
         .cast(QTY)
         .alias("e_final")
     )
-    # Key totals go onto the small per-(key, day) table first, so the legs are joined on
-    # (key, day) only, the partitioning their windows already have.
+    # Key totals go onto the small per-(key, piece) table first, so the legs are joined on
+    # (key, piece) only, the partitioning their windows already have.
     per_chunk = offsets.select(*chunk, "_off_b", "_off_n", "_off_max").join(totals, part)
     axis = local.join(per_chunk, chunk)
     net = (F.col("_off_n") + F.col("_ln")).cast(QTY)
@@ -218,35 +224,19 @@ def lot_axis(legs: DataFrame, keys: Sequence[str] = (), bucket_seconds: int = BU
     ).drop("_lb", "_ln", "_lmax", "_lmax_prev", "_off_b", "_off_n", "_off_max", "_tb")
 
 
-def axis_chunk(pos: Column, digits: int) -> Column:
-    """A chunk id that never decreases as ``pos`` grows: the decimal magnitude of the
-    position, then its leading ``digits + 1`` digits. Every decade of the axis splits
-    into at most ``9 * 10**digits`` chunks, whatever the scale of the token, with no
-    per-key statistics needed."""
-    p = pos.cast("double")
-    mag = F.floor(F.log10(p))
-    lead = F.floor(p / F.pow(F.lit(10.0), mag - F.lit(digits)))
-    return ((mag + F.lit(400)) * F.lit(10 ** (digits + 1)) + lead).cast("long")
-
-
 def fifo_matches(
-    legs: DataFrame,
-    keys: Sequence[str] = (),
-    bucket_seconds: int = BUCKET_SECONDS,
-    chunk_digits: int = SWEEP_CHUNK_DIGITS,
-    axis: DataFrame | None = None,
+    legs: DataFrame, keys: Sequence[str] = (), axis: DataFrame | None = None, pieces: int | None = None
 ) -> DataFrame:
     """One row per (lot, sale) pair with positive matched quantity, first in first out.
 
     The sweep orders each key's interval ends from the top down; the owner of the
     segment just below an end is the last buy end and the last sale end seen. The axis
-    is cut into chunks by :func:`axis_chunk`; each chunk is swept on its own, starting
-    from the owners carried down from the chunks above it.
+    is cut into pieces with about as many ends each; each piece is swept on its own, starting
+    from the owners carried down from the pieces above it.
     """
     part = [*keys, "wallet_address", "leg_token"]
     if axis is None:
-        # Read by the chunk marks and the sweep: written once.
-        axis = materialize(lot_axis(legs, keys, bucket_seconds))
+        axis = materialize(lot_axis(legs, keys, pieces))
     is_buy = F.col("side") == "buy"
     lot = F.struct(
         F.col("transaction_hash").alias("hash"),
@@ -255,13 +245,15 @@ def fifo_matches(
         F.col("timestamp").alias("ts"),
     )
     pos = F.when(is_buy, F.col("b_end")).otherwise(F.col("e_end"))
-    chunked = axis.filter(is_buy | (F.col("e_end") > F.col("e_prev"))).select(
+    ends = axis.filter(is_buy | (F.col("e_end") > F.col("e_prev"))).select(
         *part,
+        "power",
         pos.alias("pos"),
-        axis_chunk(pos, chunk_digits).alias("_c"),
         F.when(is_buy, lot).alias("buy"),
         F.when(~is_buy, lot).alias("sale"),
     )
+    # Read by the pieces' marks and the sweep: written once.
+    chunked = materialize(_pieces(ends, [*map(F.col, part), F.col("pos")], "_c", pieces))
     chunk = [*part, "_c"]
     marks = chunked.groupBy(*chunk).agg(
         F.min(F.when(F.col("buy").isNotNull(), F.struct("pos", "buy"))).alias("_low_buy"),
@@ -282,13 +274,14 @@ def fifo_matches(
         chunked.join(carries, chunk)
         .select(
             *part,
+            "power",
             (F.col("pos") - F.coalesce(F.lead("pos", 1).over(down), F.col("_floor"))).cast(QTY).alias("seg"),
             F.coalesce(F.last("buy", ignorenulls=True).over(sweep), F.col("_carry_buy")).alias("b"),
             F.coalesce(F.last("sale", ignorenulls=True).over(sweep), F.col("_carry_sale")).alias("s"),
         )
         .filter((F.col("seg") > 0) & F.col("s").isNotNull() & F.col("b").isNotNull())
     )
-    qty = F.col("seg").cast("double")
+    qty = _shifted(F.col("seg"), F.col("power")).cast("double")
     return segs.select(
         *keys,
         "wallet_address",
@@ -343,11 +336,12 @@ def open_positions(
     axis = axis.filter(F.col("side") == "buy")
     start = (F.col("b_end") - F.col("q")).cast(QTY)
     open_part = F.greatest(_zero(), (F.col("b_end") - F.greatest(start, F.col("e_final"))).cast(QTY))
-    lots = axis.select(*part, open_part.alias("open_q"), "unit_price").filter(F.col("open_q") > 0)
-    held = lots.groupBy(*part).agg(
-        F.sum("open_q").cast("double").alias("open_qty"),
-        F.sum(F.col("open_q").cast("double") * F.col("unit_price")).alias("open_cost"),
+    lots = axis.select(*part, "power", open_part.alias("open_q"), "unit_price").filter(F.col("open_q") > 0)
+    quantity = _shifted(F.col("open_q"), F.col("power")).cast("double")
+    held = lots.groupBy(*part, "power").agg(
+        F.sum("open_q").alias("_open"), F.sum(quantity * F.col("unit_price")).alias("open_cost")
     )
+    held = held.withColumn("open_qty", _shifted(F.col("_open"), F.col("power")).cast("double"))
     valued = held.join(marks.select(*part, "mark_price"), part, "left")
     unrealized = F.when(
         F.col("mark_price").isNotNull(), F.col("open_qty") * F.col("mark_price") - F.col("open_cost")

@@ -40,7 +40,7 @@ def price_legs(spark: SparkSession, root: str) -> DataFrame:
 
 def fifo_matches(spark: SparkSession, root: str) -> DataFrame:
     """First-in-first-out lot matches of every wallet and token."""
-    return ops.fifo_matches(ops.price_legs(_trades(spark, root)))
+    return ops.fifo_matches(materialize(ops.price_legs(_trades(spark, root))))
 
 
 def last_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +51,7 @@ def last_prices(spark: SparkSession, root: str) -> DataFrame:
 def open_positions(spark: SparkSession, root: str) -> DataFrame:
     """Lots still open after FIFO matching, valued at the mark price."""
     trades = _trades(spark, root)
-    return ops.open_positions(ops.price_legs(trades), ops.last_prices(trades))
+    return ops.open_positions(materialize(ops.price_legs(trades)), ops.last_prices(trades))
 
 
 def _all_period(spark: SparkSession, root: str):
@@ -60,18 +60,19 @@ def _all_period(spark: SparkSession, root: str):
     axis = materialize(ops.lot_axis(legs))
     matches = ops.fifo_matches(legs, axis=axis)
     positions = ops.open_positions(legs, ops.last_prices(trades), axis=axis)
-    return trades, legs, ops.pair_partials(matches, positions)
+    positions = materialize(positions)
+    return trades, legs, ops.pair_partials(matches, positions), positions
 
 
 def wallet_pnl(spark: SparkSession, root: str) -> DataFrame:
     """Per-wallet PnL over all its trades (period all, all tokens)."""
-    trades, _, partials = _all_period(spark, root)
+    trades, _, partials, _ = _all_period(spark, root)
     return ops.pnl_metrics(ops.wallet_span(trades), partials, ["wallet_address"])
 
 
 def token_pnl(spark: SparkSession, root: str) -> DataFrame:
     """Per-wallet, per-token PnL (period all)."""
-    trades, legs, partials = _all_period(spark, root)
+    trades, legs, partials, _ = _all_period(spark, root)
     return ops.pnl_metrics(ops.token_span(trades, legs), partials, ["wallet_address", "leg_token"]).drop(
         "avg_transaction_amount_usd"
     )
@@ -135,6 +136,42 @@ def wallet_pnl_job(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFr
     return pnl_rows(spark, _trades(spark, root), as_of)
 
 
+def trader_holdings(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Tokens that the ranked traders still hold: how many of them hold each, the best rank
+    among these, and their summed quantity, cost and unrealized result."""
+    trades, _, partials, positions = _all_period(spark, root)
+    ranked = rank_op(_all_rows(ops.pnl_metrics(ops.wallet_span(trades), partials, ["wallet_address"])), as_of, limit=100)
+    held = positions.join(F.broadcast(ranked.select("wallet_address", "rank")), "wallet_address")
+    return held.groupBy("leg_token").agg(
+        F.count("*").alias("traders"),
+        F.min("rank").alias("best_rank"),
+        *[F.sum(c).alias(c) for c in ("open_qty", "open_cost", "unrealized_pnl")],
+    )
+
+
+def token_price_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly open, high, low and close price and volume per token, from its tracked trades.
+
+    First and last prices are aggregates like the others, so a busy token's hour is reduced
+    before the shuffle and never sorted."""
+    token = F.col("token_address")
+    sold, bought = token == F.col("from_address"), token == F.col("to_address")
+    amount = ops.usable(F.when(sold & ~bought, F.col("from_amount")).when(bought & ~sold, F.col("to_amount")))
+    value = ops.usable(F.col("value_usd"))
+    trades = _trades(spark, root).withColumns({"_amount": amount, "_value": value})
+    trades = trades.filter((F.col("_amount") > 0) & (F.col("_value") > 0)).withColumn("_price", F.col("_value") / F.col("_amount"))
+    order = F.struct("timestamp", "transaction_hash", "wallet_address")
+    return trades.groupBy("token_address", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.min_by("_price", order).alias("open"),
+        F.max("_price").alias("high"),
+        F.min("_price").alias("low"),
+        F.max_by("_price", order).alias("close"),
+        F.sum("_amount").alias("volume"),
+        F.sum("_value").alias("volume_usd"),
+        F.count("*").alias("trades"),
+    )
+
+
 def daily_wallet_flows(spark: SparkSession, root: str) -> DataFrame:
     """Per wallet, UTC day and token: quantity and USD value bought and sold, and the net
     USD flow, from the priced legs of the deduplicated trades. Shows which tokens a
@@ -169,9 +206,11 @@ def diagnose_trades(spark: SparkSession, root: str) -> DataFrame:
 def _all_token_rows(spark: SparkSession, root: str, as_of: str) -> DataFrame:
     """The job's ``ALL_TOKENS`` rows of period ``all``: the whole-history wallet metrics,
     computed without the other periods and the per-token rows the ranking never reads."""
-    return wallet_pnl(spark, root).withColumns(
-        {"token_address": F.lit(ops.ALL_TOKENS), "time_period": F.lit("all")}
-    )
+    return _all_rows(wallet_pnl(spark, root))
+
+
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"token_address": F.lit(ops.ALL_TOKENS), "time_period": F.lit("all")})
 
 
 def rank_traders(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -552,6 +591,30 @@ CHECK_INVARIANTS_SQL = _with(
 )
 
 
+TRADER_HOLDINGS_SQL = _with(
+    _PERIODS,
+    f"""
+    SELECT leg_token, count(*) AS traders, CAST(min(rank) AS INTEGER) AS best_rank, sum(open_qty) AS open_qty,
+        sum(open_cost) AS open_cost, sum(unrealized_pnl) AS unrealized_pnl
+    FROM positions JOIN ({_RANKED}) ranked USING (wallet_address)
+    WHERE positions.time_period = 'all' GROUP BY leg_token
+    """,
+)
+
+TOKEN_PRICE_BARS_SQL = f"""
+WITH sides AS (
+    SELECT *, CASE WHEN (token_address = from_address) <> (token_address = to_address)
+        THEN CASE WHEN token_address = from_address THEN from_amount ELSE to_amount END END AS amount
+    FROM ({DEDUPE_WALLET_TRADES_SQL})
+), priced AS (
+    SELECT *, value_usd / amount AS price, (timestamp, transaction_hash, wallet_address) AS place FROM sides
+    WHERE amount > 0 AND NOT isnan(amount) AND value_usd > 0 AND NOT isnan(value_usd)
+)
+SELECT token_address, date_trunc('hour', "timestamp") AS hour, arg_min(price, place) AS open, max(price) AS high,
+    min(price) AS low, arg_max(price, place) AS close, sum(amount) AS volume, sum(value_usd) AS volume_usd, count(*) AS trades
+FROM priced GROUP BY ALL
+"""
+
 DAILY_WALLET_FLOWS_SQL = f"""
 SELECT wallet_address, CAST(timezone('UTC', "timestamp") AS DATE) AS day, leg_token,
     sum(CASE WHEN side = 'buy' THEN qty ELSE 0.0 END) AS bought_qty,

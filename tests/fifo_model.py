@@ -19,7 +19,7 @@ def simulate(legs):
         rows.sort(key=lambda r: (r["timestamp"], r["transaction_hash"], r["side"] == "buy", r["token_address"]))
         lots: deque = deque()
         for r in rows:
-            q = Decimal(repr(r["qty"])).quantize(Decimal("1e-12"))
+            q = Decimal(repr(r["qty"]))
             if r["side"] == "buy":
                 lots.append([r, q])
                 continue

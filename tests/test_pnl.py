@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import pnl as ops
 from quarry.plans import pnl as plans
+from quarry.session import materialize
 from tests.fifo_model import simulate
 
 LEG_SCHEMA = (
@@ -143,18 +144,18 @@ def test_period_scope_drops_older_lots(spark):
 
 
 def test_chunked_fifo_equals_queue_model(spark, sf001):
-    """Hour buckets and two ends per sweep chunk: every key is split many ways, as a
-    busy position is at scale, and the matches must not change."""
+    """Legs and ends cut into many ranges: busy keys are split many ways, as at scale, and the
+    matches must not change."""
     trades = plans.dedupe_wallet_trades(spark, sf001)
     legs = ops.price_legs(trades)
-    _check_against_model(legs, ops.fifo_matches(legs, bucket_seconds=3600, chunk_digits=12))
+    _check_against_model(legs, ops.fifo_matches(legs, pieces=100))
     t = dt.datetime(2024, 1, 1)
     rows = [
         ("w", "A", f"h{i:03d}", "A", "buy" if i % 3 else "sell", 1 if i % 3 else 0, float(1 + i % 5), 1.0, t + dt.timedelta(hours=i))
         for i in range(60)
     ]
     small = spark.createDataFrame(rows, LEG_SCHEMA)
-    _check_against_model(small, ops.fifo_matches(small, bucket_seconds=3600, chunk_digits=12))
+    _check_against_model(small, ops.fifo_matches(small, pieces=40))
 
 
 def test_random_legs_equal_queue_model(spark):
@@ -174,7 +175,32 @@ def test_random_legs_equal_queue_model(spark):
         rows.append((wallet, token, f"h{i:05d}", token, side, 0 if side == "sell" else 1, qty, 1.0, ts))
     legs = spark.createDataFrame(rows, LEG_SCHEMA)
     marks = spark.createDataFrame([], "wallet_address string, leg_token string, mark_price double")
-    axis = ops.lot_axis(legs, bucket_seconds=600)
+    axis = ops.lot_axis(legs, pieces=60)
     _check_against_model(
-        legs, ops.fifo_matches(legs, bucket_seconds=600, chunk_digits=12, axis=axis), ops.open_positions(legs, marks, axis=axis)
+        legs, ops.fifo_matches(legs, pieces=60, axis=axis), ops.open_positions(legs, marks, axis=axis)
     )
+
+
+def test_quantities_of_any_size_match(spark):
+    t, h = dt.datetime(2024, 1, 1), dt.timedelta(hours=1)
+    rows = []
+    for token, qty in (("huge", 1e23), ("tiny", 4e-13), ("least", 5e-324), ("most", 1.7e308)):
+        rows += [("w", token, "b", token, "buy", 1, qty, 1.0, t), ("w", token, "s", token, "sell", 0, qty, 2.0, t + h)]
+    # One very large lot, then many small sales and lots: the position is cut by its number of legs.
+    rows.append(("w", "A", "lot", "A", "buy", 1, 1e12, 1.0, t))
+    rows += [("w", "A", f"s{i:04d}", "A", "buy" if i % 2 else "sell", i % 2, 1.0 + i % 3, 1.0, t + i * h) for i in range(1, 1000)]
+    legs = spark.createDataFrame(rows, LEG_SCHEMA)
+    axis = materialize(ops.lot_axis(legs, pieces=20))
+    matches = ops.fifo_matches(legs, axis=axis, pieces=20)
+    assert {r.leg_token: r.qty for r in matches.filter("buy_hash = 'b'").collect()} == {"huge": 1e23, "tiny": 4e-13, "least": 5e-324, "most": 1.7e308}
+    marks = spark.createDataFrame([], "wallet_address string, leg_token string, mark_price double")
+    own = F.col("leg_token") == "A"
+    _check_against_model(legs.filter(own), matches.filter(own), ops.open_positions(legs, marks, axis=axis).filter(own))
+
+
+def test_price_bars_hold_their_average(spark, sf001):
+    bars = plans.token_price_bars(spark, sf001)
+    average = F.col("volume_usd") / F.col("volume")
+    slack = 1e-9 * average
+    outside = (average < F.col("low") - slack) | (average > F.col("high") + slack) | ~F.col("open").between(F.col("low"), F.col("high"))
+    assert bars.count() > 0 and bars.filter(outside).count() == 0
