@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.vectors import common_length
 from quarry.sources.tables import read_table
 
 PIVOTS = 128
@@ -74,20 +75,26 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :PLACES]
 
 
+def choose_pivots(rows: DataFrame) -> np.ndarray:
+    """The distinct vectors with the smallest hashes, so that no common one counts twice."""
+    digest = F.xxhash64("v")
+    least = [r.h for r in rows.select(digest.alias("h")).distinct().orderBy("h").limit(PIVOTS).collect()]
+    chosen = rows.filter(digest.isin(least)).groupBy(digest.alias("h")).agg(F.min("v").alias("v")).orderBy("h").collect()
+    return unit(np.array([r.v for r in chosen])) if chosen else np.zeros((0, 0))
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` to each of ``queries`` by cosine.
 
     Both have vec_id and embedding. Null, zero and non-finite vectors take no part, nor do
-    vectors of another length than the pivots. Queries go to the workers in blocks of a
+    vectors of another length than most. Queries go to the workers in blocks of a
     fixed number, each against all rows. Returns query_id, rank (from 1), vec_id, score."""
     spark = vectors.sparkSession
     rows, asked = usable(vectors), usable(queries).dropDuplicates(["vec_id"])
-    chosen = rows.orderBy(F.xxhash64("v"), "vec_id").limit(PIVOTS).collect()
+    rows, asked = (d.filter(F.size("v") == common_length(rows, "v")) for d in (rows, asked))
+    pivots = choose_pivots(rows)
     found = spark.createDataFrame([], NEAREST)
-    if chosen:
-        length = len(chosen[0].v)
-        pivots = unit(np.array([r.v for r in chosen if len(r.v) == length]))
-        rows, asked = (d.filter(F.size("v") == length) for d in (rows, asked))
+    if len(pivots):
         blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
         for block in range(blocks):
             part = asked.filter(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toPandas()

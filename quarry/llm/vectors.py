@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 LARGEST = float(2**40)
 
 
+def common_length(vectors: DataFrame, column: str) -> int:
+    """The length that most vectors have (ties go to the longer); 0 without any."""
+    lengths = vectors.groupBy(F.size(column).alias("length")).count()
+    most = lengths.orderBy(F.desc("count"), F.desc("length")).first()
+    return most.length if most else 0
+
+
 def whole_vectors(vectors: DataFrame, scale: int, origin: int = 0, column: str = "embedding") -> DataFrame:
     """Append ``x``, the array of longs floor(scale * component) + origin.
 
@@ -20,10 +27,8 @@ def whole_vectors(vectors: DataFrame, scale: int, origin: int = 0, column: str =
     value = F.col(column).cast("array<double>")
     fine = F.forall(value, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) <= LARGEST))
     rows = vectors.filter(F.col(column).isNotNull() & (F.size(column) > 0)).filter(fine)
-    lengths = rows.groupBy(F.size(column).alias("length")).count()
-    most = lengths.orderBy(F.desc("count"), F.desc("length")).first()
     whole = F.transform(value, lambda c: F.floor(c * scale) + F.lit(origin).cast("long"))
-    return rows.filter(F.size(column) == (most.length if most else 0)).withColumn("x", whole)
+    return rows.filter(F.size(column) == common_length(rows, column)).withColumn("x", whole)
 
 
 def matrix(batch: pa.RecordBatch, column: str = "x") -> np.ndarray:

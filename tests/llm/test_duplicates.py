@@ -5,6 +5,7 @@ import re
 from itertools import combinations
 
 from quarry.llm import components, decontamination, near_duplicates
+from quarry.llm.text import word_hashes
 from tests.llm.conftest import prose
 
 
@@ -100,3 +101,27 @@ def test_items_with_edits_are_found(spark, odd_docs):
     assert {r.doc_id for r in decontamination.drop_contaminated(docs, table).collect()} == {100 + i for i in items}
     assert decontamination.drop_contaminated(odd_docs, table).count() == odd_docs.count()
     assert decontamination.find_items(odd_docs, table.limit(0)).count() == 0
+
+
+def test_long_items_with_many_edits_are_found():
+    rng = random.Random(2)
+    for length, edits in ((30, 6), (60, 12), (120, 24), (400, 80)):
+        found = 0
+        for t in range(20):
+            words = [f"t{t}w{i}" for i in range(length)]
+            items = decontamination.Items.of([7], [" ".join(words)])
+            for at in sorted(rng.sample(range(length), edits), reverse=True):
+                words[at : at + 1] = rng.choice([[], ["changed"], [words[at], "added"]])
+            text = f"{prose(t, 40)} {' '.join(words)} {prose(t + 1, 40)}"
+            hits = list(items.search(*word_hashes(["before", text])))
+            found += bool(hits)
+            assert all(doc == 1 and abs(at - 40) <= edits and distance <= edits for doc, _, at, distance in hits)
+        assert found >= 19
+
+
+def test_short_items_are_found_exactly(spark):
+    items = spark.createDataFrame([(1, "one two THREE"), (2, "yes"), (3, "a b c d e f g"), (4, " ")], "item_id long, text string")
+    texts = ["zero One  two three", "one two four three", "yes", "yes no", "x a b c d e f g", "a b c d e f", "one two", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.item_id, r.position, r.edits) for r in decontamination.find_items(docs, items).collect()}
+    assert got == {(0, 1, 1, 0), (2, 2, 0, 0), (4, 3, 1, 0)}

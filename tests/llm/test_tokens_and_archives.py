@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm import main_text, packing, scoring, vector_search, warc
@@ -120,3 +121,23 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert set(got) == set(range(0, 400, 50)) and hits >= 36
     assert got[100][:5] == [50, 51, 52, 53, 54]
     assert vector_search.nearest_vectors(table.limit(0), table).count() == 0
+
+
+def test_a_very_common_vector_does_not_spoil_the_pivots(spark):
+    vectors = np.random.default_rng(3).standard_normal((1500, 32))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    first = table.orderBy(F.xxhash64("embedding")).first()
+    copies = spark.range(5000, 5200).select(F.col("id").alias("vec_id"), F.lit(first.embedding).alias("embedding"))
+    odd = spark.createDataFrame([(9000 + i, [1.0] * 3) for i in range(50)], table.schema)
+    rows = table.unionByName(copies).unionByName(odd)
+    assert len(np.unique(vector_search.choose_pivots(vector_search.usable(table.unionByName(copies))), axis=0)) == vector_search.PIVOTS
+    got = vector_search.nearest_vectors(rows, table.filter("vec_id % 20 = 1")).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = Counter()
+    for r in got:
+        if r.vec_id < 1500:
+            best = np.argsort(-(unit @ unit[r.query_id]))[1:6]
+            found["hit"] += r.vec_id in best
+            found["all"] += 1
+    assert len({r.query_id for r in got}) == 75
+    assert found["hit"] >= 0.9 * found["all"] > 300
