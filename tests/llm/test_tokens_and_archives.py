@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import time
 import zlib
 from collections import Counter
 
@@ -141,3 +142,21 @@ def test_a_very_common_vector_does_not_spoil_the_pivots(spark):
             found["all"] += 1
     assert len({r.query_id for r in got}) == 75
     assert found["hit"] >= 0.9 * found["all"] > 300
+
+
+def test_wrappers_around_the_page_do_not_hide_the_article():
+    words = "A long enough paragraph of the article, with commas, and more. " * 4
+    menu = "<nav>Menu text</nav><div class=sidebar><p>Sidebar text, long enough to count, it seems.</p></div>"
+    comments = f"<div id=comments><article><p>{'A remark of a reader, also long. ' * 9}</p></article></div>"
+    article = f"<article><h1>Title</h1><p>{words}</p><p>Sum <math><mi>x</mi></math></p></article>"
+    expected = f"Title {words.strip()} Sum x"
+    for start, end in (("<div class='wrapper has-sidebar'>", "</div>"), ("<form>", "</form>"), ("<form><div id=header-page>", "</div></form>")):
+        assert main_text.main_text(f"<body>{start}{menu}{article}{comments}{end}</body>") == expected
+    assert main_text.main_text(f"<body>{comments}</body>") == ""
+
+
+def test_deeply_nested_pages_take_linear_time():
+    deep = "<div>text of a nested element, " * 12_000
+    start = time.monotonic()
+    assert len(main_text.main_text(deep)) > 300_000
+    assert time.monotonic() - start < 20
