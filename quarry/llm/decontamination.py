@@ -31,7 +31,7 @@ MAX_EDITS = 0.2
 # Independent walks, keys per walk, and stretched positions per key.
 WALKS, KEYS, SAMPLED = 6, 12, 4
 # Longer items are looked up by pieces of so many words, each begun so many after the last.
-LONG_WORDS, PIECE_WORDS, PIECE_STEP = 24, 20, 5
+LONG_WORDS, PIECE_WORDS, PIECE_STEP = 32, 28, 4
 # Items and pieces matched in one pass over the documents; more take further passes.
 BLOCK_ITEMS = 20_000
 # Items with fewer words are matched without edits; those with fewer than the second number
