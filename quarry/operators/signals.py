@@ -285,19 +285,23 @@ def refresh_candidates(
     max_age_days: int = 7,
 ) -> DataFrame:
     """Tokens of the ``n`` most recent swaps whose metadata is missing or stale
-    (``metadata``) or whose creation record is missing (``creation``)."""
+    (``metadata``) or whose creation record is missing (``creation``).
+
+    These tokens, two per swap at most, are found once and written; the dimension tables are
+    narrowed to them before anything is compared."""
     now = instant(as_of)
-    tokens = F.broadcast(traded_tokens(swaps, n))
+    tokens = materialize(traded_tokens(swaps, n))
+
+    def missing_from(table: DataFrame, dimension: str) -> DataFrame:
+        known = table.select("token_address").join(F.broadcast(tokens), "token_address", "left_semi").distinct()
+        return tokens.join(F.broadcast(known), "token_address", "left_anti").withColumn("dimension", F.lit(dimension))
+
     fresh = profiles.filter(
         (F.coalesce("updated_at", "created_at") >= now - F.make_dt_interval(days=F.lit(max_age_days)))
         & F.col("twitter").isNotNull()
         & (F.col("twitter") != "")
-    ).select("token_address")
-    stale_meta = tokens.join(fresh, "token_address", "left_anti").withColumn("dimension", F.lit("metadata"))
-    no_origin = tokens.join(origins.select("token_address"), "token_address", "left_anti").withColumn(
-        "dimension", F.lit("creation")
     )
-    return stale_meta.unionByName(no_origin)
+    return missing_from(fresh, "metadata").unionByName(missing_from(origins, "creation"))
 
 
 def daily_token_activity(swaps: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ from quarry.operators import indicators as ind
 from quarry.operators import procurement as proc
 from quarry.operators import screening
 from quarry.operators import signals as sig
+from quarry.operators.ranking import pnl_invariant_violations
+from quarry.plans import procurement as plans
+from quarry.sources.html import parse_pages
 
 
 def test_sentiment_class_boundaries(spark):
@@ -110,3 +113,44 @@ def test_tracking_rules(spark):
     )
     got = {r.token_address: r.volume_mcap_ratio for r in screening.track_tokens(df).collect()}
     assert got == {"B": None, "D": 0.05}
+
+
+def test_completeness_counts_filled_fields(spark):
+    fields = [f"f{i}" for i in range(9)]
+    rows = [("all", *["x"] * 9), ("seven", *["x"] * 7, " ", None), ("five", *["x"] * 5, "None", "", None, None), ("none", *[None] * 9)]
+    made = spark.createDataFrame(rows, "id string, " + ", ".join(f"{f} string" for f in fields))
+    got = {r.id: (r.filled, round(r.share, 3), r.grade) for r in proc.completeness(made, "id", fields).collect()}
+    assert got == {
+        "all": (9, 1.0, "excellent"),
+        "seven": (7, 0.778, "excellent"),
+        "five": (5, 0.556, "good"),
+        "none": (0, 0.0, "needs_improvement"),
+    }
+
+
+def test_table_profiles_and_page_links(spark):
+    long = "<table><tr><th>Contract</th><th>n</th></tr>" + "<tr><td>a</td><td>1</td></tr>" * 10 + "</table>"
+    page = f"{long}<table><tr><td>Id</td></tr></table><a name=x>no link</a><a href='/home'>Home</a><a href='/contract/1'> One </a>"
+    pages = parse_pages(spark.createDataFrame([(1, page)], "id long, html string"), "html", ["id"], ("tables", "anchors"))
+    profile = [(r.rows, r.headers, r.likely_data) for r in proc.profile_tables(pages, ["id"]).orderBy("position").collect()]
+    assert profile == [(11, ["Contract", "n"], True), (1, ["Id"], False)]
+    links = proc.page_links(pages, ["id"], ("contract", "detail")).collect()
+    assert [(r.position, r.href, r.text) for r in links] == [(2, "/contract/1", "One")]
+
+
+def test_totals_that_do_not_add_up_are_found(spark):
+    rows = [("fits", 1.0, 2.0, 3.009), ("off", 1.0, 2.0, 3.02), ("missing", 1.0, None, 1.0)]
+    pnl = spark.createDataFrame(rows, "wallet_address string, realized_pnl double, unrealized_pnl double, total_pnl double")
+    pnl = pnl.selectExpr("*", "'T' as token_address", "'all' as time_period")
+    assert {r.wallet_address for r in pnl_invariant_violations(pnl).collect()} == {"off", "missing"}
+
+
+def test_snapshots_that_no_version_cites_are_unconsumed(spark, monkeypatch):
+    at = "timestamp '2024-03-01 00:00:00'"
+    snapshots = spark.sql(f"select id, {at} - make_dt_interval(0, id) as timestamp, 'contracts' as listing from range(5)")
+    cited = {"contracts": [1, 1], "solicitations": [3]}
+    monkeypatch.setattr(plans, "_snapshots", lambda spark, root: snapshots)
+    monkeypatch.setattr(
+        plans, "versions", lambda spark, root, listing, before: spark.createDataFrame([(i,) for i in cited[listing]], "source_bronze_id long")
+    )
+    assert [r.id for r in plans.unconsumed_snapshots(spark, "").collect()] == [4, 2, 0]
