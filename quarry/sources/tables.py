@@ -1,4 +1,4 @@
-"""Scan of a landed table (S1): Parquet with column pruning and pushed filters."""
+"""Scan of a landed table: Parquet with column pruning and pushed filters."""
 
 from __future__ import annotations
 
