@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.language import key_remainder
@@ -22,10 +22,9 @@ from quarry.session import materialize
 from quarry.sources.tables import read_table
 
 ORDER = 5
-# Largest table of contexts and next bytes that is handed to the workers (16 bytes each).
-# Beyond it, the rarest are left out, all of one frequency alike.
-MOST_GRAMS = 2_000_000
-# Most frequent words whose counts every worker holds; the others are joined by shuffle.
+# Most frequent runs of six bytes and most frequent words that every worker holds (16 bytes
+# each). All others are joined by shuffle, with the same result.
+COMMON_GRAMS = 2_000_000
 COMMON_WORDS = 50_000
 # Taken from every count for bytes not yet seen in a context.
 DISCOUNT = 0.5
@@ -72,47 +71,13 @@ class _Table:
         return [np.where(hit, c[at], 0) for c in self.columns]
 
 
-class ByteModel:
-    """Counts of contexts of every length up to five, with what each context excludes."""
-
-    def __init__(self, keys: np.ndarray, n: np.ndarray):
-        self.after: list[_Table] = []
-        self.contexts: list[_Table] = []
-        for k in range(ORDER + 1):
-            short = keys & np.uint64((1 << 8 * (k + 1)) - 1)
-            own, count = _sum_by_key(short, n.astype(np.float64))
-            context = own >> np.uint64(8)
-            total = _sum_by_key(context, count)
-            kinds = _sum_by_key(context, np.ones(len(own)))[1]
-            # What the bytes seen here weigh in the next shorter context.
-            below = self.after[-1].get(own & np.uint64((1 << 8 * k) - 1))[0] if k else 0 * count
-            ruled_out = _sum_by_key(context, below)[1]
-            self.after.append(_Table(own, count))
-            self.contexts.append(_Table(total[0], total[1], kinds, ruled_out))
-
-    def log10(self, keys: np.ndarray) -> np.ndarray:
-        """Log-probability of the last byte of every key after the bytes before it."""
-        out, open_ = np.zeros(len(keys)), np.ones(len(keys), bool)
-        weight_out, kinds_out = np.zeros(len(keys)), np.zeros(len(keys))
-        for k in range(ORDER, -1, -1):
-            short = keys & np.uint64((1 << 8 * (k + 1)) - 1)
-            total, kinds, ruled_out = self.contexts[k].get(short >> np.uint64(8))
-            n = self.after[k].get(short)[0]
-            left = kinds - kinds_out
-            room = np.maximum(total - weight_out, 1)
-            step = np.where(n > 0, n - DISCOUNT, left * DISCOUNT) / room
-            use = open_ & (left > 0)
-            out[use] += np.log10(step[use])
-            open_ &= ~((n > 0) & (left > 0))
-            weight_out, kinds_out = ruled_out, kinds
-        out[open_] -= np.log10(np.maximum(256 - kinds_out[open_], 1))
-        return out
-
-    def score(self, texts: list[str | None]) -> np.ndarray:
-        """Log-probability of every text; equal contexts are looked up once."""
-        keys, starts = grams(texts)
-        distinct, back = np.unique(keys, return_inverse=True)
-        return np.add.reduceat(self.log10(distinct)[back], starts)
+@dataclass
+class ByteCounts:
+    """How often every byte follows the five before it, as a table; the log-probabilities of
+    the most frequent of these six bytes also in memory."""
+
+    table: DataFrame
+    common: _Table
 
 
 def _count(kind: str):
@@ -144,17 +109,56 @@ def _totals(docs: DataFrame, kind: str) -> DataFrame:
     return materialize(sums.groupBy("key").agg(F.sum("n").alias("n")))
 
 
-def learn_bytes(docs: DataFrame) -> ByteModel:
+def _in_context(value: Column) -> Column:
+    """An aggregate over all bytes that follow the same bytes."""
+    return value.over(Window.partitionBy(F.shiftrightunsigned("key", 8)))
+
+
+def learn_bytes(docs: DataFrame) -> ByteCounts:
     """Count byte contexts over all texts (null counts as empty)."""
     bound_batches(docs.sparkSession)
-    counts = _totals(docs, "bytes")
-    rare = 1
-    if counts.count() > MOST_GRAMS:
-        sizes = counts.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().toPandas().sort_values("n")
-        above = sizes["count"][::-1].cumsum()[::-1]
-        rare = int(sizes["n"][above <= MOST_GRAMS].min())
-    kept = counts.filter(F.col("n") >= rare).toArrow()
-    return ByteModel(kept["key"].to_numpy().astype(np.uint64), kept["n"].to_numpy())
+    table = _totals(docs, "bytes")
+    # Frequencies fall into few classes; the highest that fit into memory together are common.
+    level = F.floor(F.log2("n") * 16)
+    sizes = table.groupBy(level.alias("level")).count().toPandas().sort_values("level", ascending=False)
+    fits = sizes["level"][sizes["count"].cumsum() <= COMMON_GRAMS]
+    common = table.withColumn("log", F.log10((F.col("n") - DISCOUNT) / _in_context(F.sum("n"))))
+    top = common.filter(level >= int(fits.min()) if len(fits) else F.lit(False)).select("key", "log").toArrow()
+    keys, logs = _sum_by_key(top["key"].to_numpy().astype(np.uint64), top["log"].to_numpy())
+    return ByteCounts(table, _Table(keys, logs))
+
+
+def gram_logs(counts: DataFrame, asked: DataFrame) -> DataFrame:
+    """Log-probability ``log`` of the last byte of every ``key`` of ``asked`` after the five before it.
+
+    The contexts are worked through from the shortest to the longest. ``rest`` is what a byte
+    costs that never followed the context: it escapes to the context without the first byte,
+    where the bytes that did follow are excluded. Every join and window has at most 256 rows
+    for one key, one for each byte."""
+    grams_ = counts.select("key", "n").unionByName(asked.select("key", F.lit(0).cast("long").alias("n")))
+    grams_ = materialize(grams_.groupBy("key").agg(F.sum("n").alias("n")))
+    total, kinds = _in_context(F.sum("n")), _in_context(F.count(F.when(F.col("n") > 0, 1)))
+    rows = None
+    for k in range(ORDER + 1):
+        own = grams_.groupBy(F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("key")).agg(F.sum("n").alias("n"))
+        if rows is None:
+            rest = -F.log10(F.greatest(256 - F.col("kinds"), F.lit(1)))
+            rows = own.withColumns({"total": total, "kinds": kinds}).withColumn("rest", rest)
+            continue
+        below = rows.toDF("suffix", "n_below", "total_below", "kinds_below", "rest_below")
+        rows = own.join(below, F.col("key").bitwiseAND((1 << 8 * k) - 1) == F.col("suffix"))
+        ruled_out = F.coalesce(_in_context(F.sum(F.when(F.col("n") > 0, F.col("n_below")))), F.lit(0))
+        rows = rows.withColumns({"total": total, "kinds": kinds, "ruled_out": ruled_out})
+        left, room = F.col("kinds_below") - F.col("kinds"), F.greatest(F.col("total_below") - F.col("ruled_out"), F.lit(1))
+        rest = _step(F.col("n_below"), left, room, F.col("rest_below"))
+        rows = rows.select("key", "n", "total", "kinds", rest.alias("rest"))
+    return rows.select("key", _step(F.col("n"), F.col("kinds"), F.col("total"), F.col("rest")).alias("log"))
+
+
+def _step(n: Column, kinds: Column, total: Column, rest: Column) -> Column:
+    """Cost of a byte seen ``n`` times among ``kinds`` bytes; ``rest`` is that of an escape."""
+    escaped = F.log10(kinds * DISCOUNT / total) + rest
+    return F.when(kinds <= 0, rest).when(n > 0, F.log10((n - DISCOUNT) / total)).otherwise(escaped)
 
 
 @dataclass
@@ -179,57 +183,75 @@ def learn_words(docs: DataFrame) -> WordCounts:
     return WordCounts(table, _Table(keys, n), texts, words.n + texts, words.kinds + (texts > 0))
 
 
+RESULTS = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
 SCORED = (
-    "n_tokens long, score double, common_known long, common_log double, "
-    "rare array<struct<key:long,times:int>>"
+    "n_tokens long, common_score double, rare_grams array<long>, gram_times array<long>, "
+    "common_known long, common_log double, rare_words array<long>, word_times array<long>"
 )
 
 
-def score_texts(docs: DataFrame, model: ByteModel, words: WordCounts) -> DataFrame:
+def _times(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    found, times = np.unique(keys, return_counts=True)
+    return found.view(np.int64), times
+
+
+def score_texts(docs: DataFrame, model: ByteCounts, words: WordCounts) -> DataFrame:
     """Add n_tokens, n_known, train_tokens, base_score and score to the rows of ``docs``.
 
-    Whole texts are scored; null and empty texts consist of their end. Counts of common
-    words are at hand in each worker; rare words are joined with the table of all words, one
-    row for each document and word, and summed per row of ``docs``."""
-    shared = docs.sparkSession.sparkContext.broadcast((model, words.common, words.n_texts))
+    Whole texts are scored; null and empty texts consist of their end. The column ``text`` is
+    left out, columns named like a result are replaced, all others stay. What is common is at
+    hand in each worker; rare words and bytes are joined with the tables of all counts, one
+    row for each document and word or run of bytes, and summed per row of ``docs``."""
+    shared = docs.sparkSession.sparkContext.broadcast((model.common, words.common, words.n_texts))
 
     def make():
-        bytes_, common, n_texts = shared.value
+        gram_table, word_table, n_texts = shared.value
 
         def score(texts: list[str | None]) -> tuple:
+            keys, starts = grams(texts)
+            logs = gram_table.get(keys)[0]
             hashes, bounds = word_hashes(texts)
-            counts = common.get(hashes)[0]
+            counts = word_table.get(hashes)[0]
             rows = []
-            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            ends = np.append(starts[1:], len(keys))
+            for a, b, c, d in zip(bounds[:-1], bounds[1:], starts, ends, strict=True):
                 known = counts[a:b][counts[a:b] > 0]
-                keys, times = np.unique(hashes[a:b][counts[a:b] == 0], return_counts=True)
-                rare = [
-                    {"key": k, "times": t}
-                    for k, t in zip(keys.view(np.int64).tolist(), times.tolist(), strict=True)
-                ]
                 log = np.log10(known + 1.0).sum() + np.log10(n_texts + 1.0)
-                rows.append((int(b - a) + 1, len(known) + (n_texts > 0), float(log), rare))
-            n_tokens, n_known, logs, rare = zip(*rows, strict=True)
-            return n_tokens, bytes_.score(texts), n_known, logs, rare
+                # Every known run of bytes has a log-probability below 0.
+                rare = _times(keys[c:d][logs[c:d] == 0])
+                rows.append((
+                    int(b - a) + 1, float(logs[c:d].sum()), *rare,
+                    len(known) + (n_texts > 0), float(log), *_times(hashes[a:b][counts[a:b] == 0]),
+                ))
+            return tuple(zip(*rows, strict=True))
 
         return score
 
-    scored = with_text_columns(docs, "text", SCORED, make, keep_text=False)
+    kept = F.struct(*[c for c in docs.columns if c not in {"text", *RESULTS}])
+    scored = with_text_columns(docs.select("text", kept.alias("kept")), "text", SCORED, make, keep_text=False)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-    rare = scored.select("row", F.explode("rare").alias("word")).select("row", "word.key", "word.times")
+
+    def rare(keys: str, times: str) -> DataFrame:
+        pairs = scored.select("row", F.explode(F.arrays_zip(F.col(keys).alias("key"), F.col(times).alias("times"))))
+        return pairs.select("row", "col.key", "col.times")
+
+    unseen = rare("rare_grams", "gram_times")
+    bytes_ = unseen.join(gram_logs(model.table, unseen), "key")
+    bytes_ = bytes_.groupBy("row").agg(F.sum(F.col("times") * F.col("log")).alias("rare_score"))
     sums = (
-        rare.join(words.table, "key")
+        rare("rare_words", "word_times").join(words.table, "key")
         .groupBy("row")
         .agg(F.sum("times").alias("rare_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_log"))
     )
     per_token = float(np.log10(words.total + words.distinct + 1))
     total_log = F.col("common_log") + F.coalesce("rare_log", F.lit(0.0))
-    return (
-        scored.drop("rare").join(sums, "row", "left")
-        .withColumn("n_known", F.col("common_known") + F.coalesce("rare_known", F.lit(0)))
-        .withColumn("train_tokens", F.lit(words.total).cast("long"))
-        .withColumn("base_score", total_log - F.col("n_tokens") * F.lit(per_token))
-        .drop("row", "common_known", "common_log", "rare_known", "rare_log")
+    return scored.join(sums, "row", "left").join(bytes_, "row", "left").select(
+        "kept.*",
+        "n_tokens",
+        (F.col("common_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        F.lit(words.total).cast("long").alias("train_tokens"),
+        (total_log - F.col("n_tokens") * F.lit(per_token)).alias("base_score"),
+        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )
 
 
@@ -239,5 +261,4 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out: Column = F.coalesce(key_remainder("doc_id", 7) == 2, F.lit(False))
     training = docs.filter(~held_out)
     scored = score_texts(docs, learn_bytes(training), learn_words(training))
-    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    return scored.select("doc_id", held_out.alias("held_out"), *columns)
+    return scored.select("doc_id", held_out.alias("held_out"), *RESULTS)

@@ -59,12 +59,60 @@ def test_scores(odd_docs):
         assert r.score < 0
 
 
-def test_byte_probabilities_sum_to_one():
-    keys, _ = scoring.grams(["abracadabra", "abba", None])
-    model = scoring.ByteModel(*np.unique(keys, return_counts=True))
-    for context in (b"cabra", b"\n" * 5, b"zzzza", b"zzzzz"):
-        following = [int.from_bytes(context + bytes([b]), "big") for b in range(256)]
-        assert math.isclose((10 ** model.log10(np.array(following, np.uint64))).sum(), 1, rel_tol=1e-9)
+def plain_log10(counts: Counter, context: bytes, byte: int) -> float:
+    """Prediction by partial matching for one byte, written out with dictionaries."""
+    total, excluded = 0.0, set()
+    for k in range(len(context), -1, -1):
+        after = Counter()
+        for (before, b), n in counts.items():
+            if before.endswith(context[len(context) - k :]):
+                after[b] += n
+        free = {b: n for b, n in after.items() if b not in excluded}
+        if free and byte in free:
+            return total + math.log10((free[byte] - scoring.DISCOUNT) / sum(free.values()))
+        if free:
+            total += math.log10(len(free) * scoring.DISCOUNT / sum(free.values()))
+        excluded |= set(after)
+    return total - math.log10(256 - len(excluded))
+
+
+def test_byte_scores_equal_brute_force(spark, monkeypatch):
+    learned = ["abracadabra", "abba abba", None, "Ünder the bridge", "the lamp"]
+    asked = ["abracadabra", "cabbage \U0001f600", "", None, "THE  lamps, the bridges", "zzz"]
+    counts = Counter()
+    for text in learned:
+        data = scoring.END * scoring.ORDER + scoring.normal(text)
+        counts.update((data[i - scoring.ORDER : i], data[i]) for i in range(scoring.ORDER, len(data)))
+    expected = []
+    for text in asked:
+        data = scoring.END * scoring.ORDER + scoring.normal(text)
+        steps = range(scoring.ORDER, len(data))
+        expected.append(sum(plain_log10(counts, data[i - scoring.ORDER : i], data[i]) for i in steps))
+    training = spark.createDataFrame([(t,) for t in learned], "text string")
+    # Columns named like those used inside stay as they are.
+    docs = spark.createDataFrame([(i, t, -i) for i, t in enumerate(asked)], "row long, text string, kept long")
+    for most in (0, 12, 2_000_000):  # how much is at hand in memory changes nothing
+        monkeypatch.setattr(scoring, "COMMON_GRAMS", most)
+        model = scoring.learn_bytes(training)
+        assert len(model.common.keys) <= most
+        got = scoring.score_texts(docs, model, scoring.learn_words(training)).orderBy("row").collect()
+        assert [(r.row, r.kept) for r in got] == [(i, -i) for i in range(len(asked))]
+        assert np.allclose([r.score for r in got], expected, rtol=1e-9)
+    empty = training.limit(0)
+    nothing = scoring.score_texts(docs, scoring.learn_bytes(empty), scoring.learn_words(empty)).orderBy("row")
+    assert math.isclose(nothing.first().score, -12 * math.log10(256), rel_tol=1e-9)
+    assert scoring.score_texts(docs.limit(0), model, scoring.learn_words(training)).count() == 0
+
+
+def test_byte_probabilities_sum_to_one(spark):
+    keys, n = np.unique(scoring.grams(["abracadabra", "abba", None])[0], return_counts=True)
+    counts = spark.createDataFrame(list(zip(keys.tolist(), n.tolist(), strict=True)), "key long, n long")
+    contexts = (b"cabra", b"\n" * 5, b"zzzza", b"zzzzz")
+    following = [(int.from_bytes(c + bytes([b]), "big"),) for c in contexts for b in range(256)]
+    asked = spark.createDataFrame(following, "key long")
+    logs = {r.key: r.log for r in scoring.gram_logs(counts, asked).collect()}
+    for at in range(0, len(following), 256):
+        assert math.isclose(sum(10 ** logs[k] for (k,) in following[at : at + 256]), 1, rel_tol=1e-9)
 
 
 def test_archive_round_trip(spark, scratch_dir):
