@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -71,13 +72,45 @@ class _Table:
         return [np.where(hit, c[at], 0) for c in self.columns]
 
 
+@dataclass
+class _Slots:
+    """Numbers by key, as ``_Table``, for very many lookups: most keys are found at the one
+    place that their hash names. Of keys with the same place the last has it."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    @cached_property
+    def _placed(self) -> tuple[np.uint64, np.ndarray, np.ndarray, _Table]:
+        bits = max(8, int(len(self.keys)).bit_length() + 1)
+        shift = np.uint64(64 - bits)
+        keys, values = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits)
+        at = self._place(self.keys, shift)
+        keys[at] = self.keys
+        lost = keys[at] != self.keys
+        values[at[~lost]] = self.values[~lost]
+        return shift, keys, values, _Table(*_sum_by_key(self.keys[lost], self.values[lost]))
+
+    @staticmethod
+    def _place(keys: np.ndarray, shift: np.uint64) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15) >> shift).astype(np.int64)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        shift, own, values, others = self._placed
+        at = self._place(keys, shift)
+        out = values[at]
+        elsewhere = np.flatnonzero(own[at] != keys)
+        out[elsewhere] = others.get(keys[elsewhere])[0]
+        return out
+
+
 @dataclass
 class ByteCounts:
     """How often every byte follows the five before it, as a table; the log-probabilities of
     the most frequent of these six bytes also in memory."""
 
     table: DataFrame
-    common: _Table
+    common: _Slots
 
 
 def _count(kind: str):
@@ -123,9 +156,9 @@ def learn_bytes(docs: DataFrame) -> ByteCounts:
     sizes = table.groupBy(level.alias("level")).count().toPandas().sort_values("level", ascending=False)
     fits = sizes["level"][sizes["count"].cumsum() <= COMMON_GRAMS]
     common = table.withColumn("log", F.log10((F.col("n") - DISCOUNT) / _in_context(F.sum("n"))))
-    top = common.filter(level >= int(fits.min()) if len(fits) else F.lit(False)).select("key", "log").toArrow()
-    keys, logs = _sum_by_key(top["key"].to_numpy().astype(np.uint64), top["log"].to_numpy())
-    return ByteCounts(table, _Table(keys, logs))
+    top = common.filter(level >= int(fits.min()) if len(fits) else F.lit(False)).select("key", "n", "log").toArrow()
+    order = np.argsort(top["n"].to_numpy())
+    return ByteCounts(table, _Slots(top["key"].to_numpy()[order].astype(np.uint64), top["log"].to_numpy()[order]))
 
 
 def gram_logs(counts: DataFrame, asked: DataFrame) -> DataFrame:
@@ -209,7 +242,7 @@ def score_texts(docs: DataFrame, model: ByteCounts, words: WordCounts) -> DataFr
 
         def score(texts: list[str | None]) -> tuple:
             keys, starts = grams(texts)
-            logs = gram_table.get(keys)[0]
+            logs = gram_table.get(keys)
             hashes, bounds = word_hashes(texts)
             counts = word_table.get(hashes)[0]
             rows = []
