@@ -26,8 +26,8 @@ from quarry.sources.tables import read_table
 LEAST_REVISIT_BYTES = 1000
 # Ranges closer than this are read at once, up to so many bytes.
 MOST_GAP, MOST_READ = 64 << 10, 8 << 20
-# Bytes of an archive that one task reads back.
-SECTION = 32 << 20
+# Bytes of an archive that are read back by one task; beyond so many tasks, each reads several.
+SECTION, MOST_TASKS = 32 << 20, 20_000
 
 INDEX = "file string, offset long, length long, url string, digest string, record_type string, page_id long"
 RECORD = (
@@ -149,19 +149,32 @@ def read_ranges(store: fs.FileSystem, path: str, ranges: list[tuple[int, int]])
 def read_records(selected: DataFrame, payloads: bool = True) -> DataFrame:
     """The records of the selected index rows; revisits and ``payloads=False`` have none.
 
-    Each task reads a bounded section of one archive."""
-
-    def read(rows: pd.DataFrame) -> pd.DataFrame:
-        store, path = open_store(rows["file"].iloc[0])
-        ranges = sorted(zip(rows["offset"].tolist(), rows["length"].tolist(), strict=True))
-        made = [decode_record(data) for data in read_ranges(store, path, ranges)]
-        found = pd.DataFrame(made, columns=[c.split()[0] for c in RECORD.split(", ")])
-        return found if payloads else found.assign(payload=None)
-
+    Tasks are made by the bytes to read and not by the rows of the index, which are small: each
+    reads whole sections of archives, and hands on its records before it holds many."""
+    names = [c.split()[0] for c in RECORD.split(", ")]
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file, rows in batch.groupby("file", sort=False):
+                store, path = open_store(file)
+                ranges = list(zip(rows["offset"].tolist(), rows["length"].tolist(), strict=True))
+                made, size = [], 0
+                for data in read_ranges(store, path, ranges):
+                    *fields, payload = decode_record(data)
+                    made.append((*fields, payload if payloads else None))
+                    size += len(payload or b"") if payloads else 0
+                    if size > MOST_READ:
+                        yield pd.DataFrame(made, columns=names)
+                        made, size = [], 0
+                yield pd.DataFrame(made, columns=names)
+
+    bound_batches(selected.sparkSession)
     section = F.floor(F.col("offset") / SECTION)
     ranges = selected.select("file", "offset", "length", section.alias("section"))
+    tasks = min(MOST_TASKS, max(1, ranges.select("file", "section").distinct().count()))
+    ranges = ranges.repartition(tasks, "file", "section").sortWithinPartitions("file", "offset")
     fields = RECORD.replace("page_id long", "page_id string").replace("refers_to long", "refers_to string")
-    found = ranges.groupBy("file", "section").applyInPandas(read, fields)
+    found = ranges.drop("section").mapInPandas(read, fields)
     return found.withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to")})
 
 

@@ -132,6 +132,19 @@ def test_archive_round_trip(spark, scratch_dir):
     assert warc.read_records(index.filter("page_id = 3")).count() == 1
 
 
+def test_archives_are_read_back_by_section(spark, scratch_dir, monkeypatch):
+    rows = spark.range(300).selectExpr("id as page_id", "'u' as url", "repeat(sha2(string(id), 512), 9) as html")
+    index = warc.write_archives(warc.mark_revisits(rows.coalesce(1)), scratch_dir)
+    monkeypatch.setattr(warc, "SECTION", 10_000)
+    monkeypatch.setattr(warc, "MOST_READ", 5_000)
+    read = warc.read_records(index)
+    sections = index.selectExpr("file", "offset div 10000").distinct().count()
+    assert read.rdd.getNumPartitions() == sections > 5
+    payloads = read.selectExpr("page_id", "string(payload) as html")
+    assert payloads.exceptAll(rows.select("page_id", "html")).count() == 0 and payloads.count() == 300
+    assert warc.read_records(index.limit(0)).count() == 0
+
+
 def test_main_text():
     body = "A long first sentence, with commas, that reads like an article about rivers and stones."
     page = f"""<html><head><title>t</title><style>p{{}}</style></head><body><header>Site</header>
