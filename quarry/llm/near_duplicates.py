@@ -6,9 +6,9 @@ that agree on a band are candidates. Candidates pass a comparison of one-bit sig
 then an exact comparison of their full sets. Connected components join what is left.
 
 Within a bucket every class is first compared with one pivot, which joins large groups of near
-copies in linear work. Buckets whose classes did not all come together get further, randomly
-chosen pivots until a round finds nothing new. What is still apart then is searched without
-loss: similar sets share one of their rarest shingles, so classes are compared that do.
+copies in linear work. Buckets whose classes did not all come together get a second, randomly
+chosen pivot. What is still apart then is searched without loss: similar sets share one of their
+rarest shingles, so classes are compared that do. The number of passes is the same for any input.
 """
 
 from __future__ import annotations
@@ -165,33 +165,36 @@ def link_classes(classes: DataFrame, texts: DataFrame) -> DataFrame:
     links = _confirm(near.select(F.col("pivot.node").alias("u"), F.col("node").alias("v")).distinct(), texts)
     found = connected_components(links)
 
-    members, turn = members.drop("pivot"), 0
-    while True:
-        turn += 1
-        placed = members.join(found.toDF("node", "part"), "node", "left")
-        placed = placed.withColumn("part", F.coalesce("part", "node"))
-        order = F.xxhash64("node", "band", F.lit(turn))
-        pivots = placed.groupBy("band", "bucket").agg(
-            F.min(F.struct(order.alias("order"), "node", "bits1", "bits2", "part")).alias("pivot"),
-            F.min("part").alias("low"),
-            F.max("part").alias("high"),
-            F.count("*").alias("n"),
-        )
-        open_buckets = pivots.filter("low < high").select("band", "bucket", "pivot", "n")
-        near = placed.join(open_buckets, ["band", "bucket"]).filter(
-            f"part <> pivot.part and {gap} <= {SIGNATURE_GAP}"
-        )
-        pairs = near.select(F.col("pivot.node").alias("u"), F.col("node").alias("v")).distinct()
-        more = _confirm(pairs, texts)
-        if more.isEmpty():
-            break
+    members = members.drop("pivot")
+    placed = _place(members, found)
+    order = F.xxhash64("node", "band")
+    pivots = placed.groupBy("band", "bucket").agg(
+        F.min(F.struct(order.alias("order"), "node", "bits1", "bits2", "part")).alias("pivot"),
+        F.min("part").alias("low"),
+        F.max("part").alias("high"),
+    )
+    near = placed.join(pivots.filter("low < high").drop("low", "high"), ["band", "bucket"]).filter(
+        f"part <> pivot.part and {gap} <= {SIGNATURE_GAP}"
+    )
+    more = _confirm(near.select(F.col("pivot.node").alias("u"), F.col("node").alias("v")).distinct(), texts)
+    if not more.isEmpty():
         found = connected_components(found.unionByName(more))
+        placed = _place(members, found)
     # Two classes alone in a bucket have been compared.
-    left = placed.join(open_buckets.filter("n > 2"), ["band", "bucket"])
+    parts = placed.groupBy("band", "bucket").agg(
+        F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n")
+    )
+    left = placed.join(parts.filter("low < high and n > 2").select("band", "bucket"), ["band", "bucket"])
     more = _confirm(_apart(left.select("node", "part", "bits1", "bits2").distinct(), texts), texts)
     return found if more.isEmpty() else connected_components(found.unionByName(more))
 
 
+def _place(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Add the component ``part`` that every member of a bucket is in so far."""
+    placed = members.join(found.toDF("node", "part"), "node", "left")
+    return placed.withColumn("part", F.coalesce("part", "node"))
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, component_id and kept.
 
