@@ -64,6 +64,19 @@ def test_near_copies_among_many_texts_with_a_common_part(spark):
     assert linked == {2000 + i: 700 + i for i in range(12)}
 
 
+def test_many_pairs_with_a_long_common_text_are_all_linked(spark):
+    rng = random.Random(4)
+    common = " ".join(f"term{i}" for i in range(88))
+    texts = {}
+    for i in range(400):
+        own = [f"w{rng.randrange(10**6)}" for _ in range(26)]
+        texts[i] = f"{common} {' '.join(own)}"
+        texts[1000 + i] = f"{common} {' '.join(own[:-3])} x{i} y{i} z{i}"
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = near_duplicates.near_duplicates(docs).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {k: k % 1000 for k in texts}
+
+
 def test_signatures_of_short_similar_texts_are_close():
     for i in range(3000):
         text = " ".join(f"w{i}x{k}" for k in range(7))
