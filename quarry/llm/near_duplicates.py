@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +34,9 @@ BANDS, ROWS = 32, 4
 # Differing signature bits of 128 up to which candidates are compared in full. At the least
 # similarity 16 differ on average; 36 are more than five standard deviations away.
 SIGNATURE_GAP = 36
-# Texts whose shingles are counted to tell common shingles from rare ones, and how many of the
-# most common are told apart. Both only decide how many candidates there are, not the links.
-COUNTED_TEXTS, COMMON_SHINGLES = 10_000, 200_000
+# Shingles are counted in so many slots (a power of two) to tell common ones from rare ones.
+# Those that share a slot count as equally common, which changes the candidates, not the links.
+SLOT_BITS = 20
 
 _random = np.random.default_rng(75)
 _FACTOR = _random.integers(0, 2**64, (BANDS * ROWS, 1), dtype=np.uint64) | np.uint64(1)
@@ -89,27 +90,42 @@ def _confirm(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(pairs.mapInPandas(_compare, "u long, v long"))
 
 
-def _all_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _count_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How often every slot is met in a task's texts."""
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
     for batch in batches:
         texts = batch["text"].tolist()
         for part in slices(texts):
-            yield pd.DataFrame({"shingle": np.concatenate(shingle_sets(texts[part], WIDTH)).view(np.int64)})
+            counts += np.bincount(_slots(np.concatenate(shingle_sets(texts[part], WIDTH))), minlength=len(counts))
+    met = np.flatnonzero(counts)
+    yield pd.DataFrame({"slot": met, "n": counts[met]})
+
+
+def slot_counts(texts: DataFrame) -> np.ndarray:
+    """In how many of all ``texts`` the shingles of every slot are, summed over its shingles."""
+    rows = texts.select("text").mapInPandas(_count_slots, "slot long, n long")
+    rows = rows.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    counts[rows["slot"].to_numpy()] = rows["n"].to_numpy()
+    return counts
 
 
-def _rarest(common):
+def _rarest(common: Broadcast):
     """Of every set, the rarest shingles with their place in the order from rare to common:
     so many that the rest alone is too few for a similar set."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, counts = common.value
+        counts = common.value
         for batch in batches:
             texts = batch.pop("text").tolist()
             for part in slices(texts):
                 rows, found, places, sizes = [], [], [], []
                 for i, shingles in enumerate(shingle_sets(texts[part], WIDTH), part.start):
-                    at = np.searchsorted(keys, shingles)
-                    known = keys[np.minimum(at, len(keys) - 1)] == shingles
-                    order = np.lexsort((shingles, np.where(known, counts[np.minimum(at, len(keys) - 1)], 0)))
+                    order = np.lexsort((shingles, counts[_slots(shingles)]))
                     first = order[: len(order) * (100 - PERCENT) // 100 + 1]
                     rows.append(np.full(len(first), i))
                     found.append(shingles[first])
@@ -130,13 +146,8 @@ def _apart(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     bounds how many they share at most: those from there on. Text that many documents have in
     common comes last and makes no candidates unless it is nearly all of both."""
     nodes = materialize(nodes)
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, nodes.count()))) < COUNTED_TEXTS
     texts = texts.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id")
-    counts = texts.filter(share).select("text").mapInPandas(_all_shingles, "shingle long").groupBy("shingle").count()
-    top = counts.filter("count > 2").orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).toArrow()
-    keys = np.append(top["shingle"].to_numpy().view(np.uint64), np.uint64(0))
-    order = np.argsort(keys)
-    common = nodes.sparkSession.sparkContext.broadcast((keys[order], np.append(top["count"].to_numpy(), 0)[order]))
+    common = nodes.sparkSession.sparkContext.broadcast(slot_counts(texts))
     fields = "doc_id long, part long, bits1 long, bits2 long, shingle long, place long, size long"
     rows = texts.select("doc_id", "part", "bits1", "bits2", "text").mapInPandas(_rarest(common), fields)
     rows = materialize(rows)

@@ -77,6 +77,12 @@ def test_many_pairs_with_a_long_common_text_are_all_linked(spark):
     assert {r.doc_id: r.component_id for r in rows} == {k: k % 1000 for k in texts}
 
 
+def test_shingles_of_all_texts_are_counted(spark):
+    texts = spark.range(30_000).selectExpr("concat('one two three four five', if(id % 3 = 0, ' six', '')) as text")
+    counts = near_duplicates.slot_counts(texts)
+    assert sorted(counts[counts > 0]) == [10_000, 30_000]
+
+
 def test_signatures_of_short_similar_texts_are_close():
     for i in range(3000):
         text = " ".join(f"w{i}x{k}" for k in range(7))
