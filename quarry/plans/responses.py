@@ -150,10 +150,22 @@ def token_security_screen(spark: SparkSession, root: str, max_top10_percent: flo
     )
 
 
+# Tokens of a wallet that its trades are paired with in one row.
+TOKENS_AT_ONCE = 100
+
+
 def fetched_trades(spark: SparkSession, root: str, pairs: DataFrame, at: Column) -> DataFrame:
-    """Landed trades of the wallets in ``pairs``, seen from each of their tokens."""
-    items = vendor.trade_items(_responses(spark, root, "trades"))
-    return vendor.normalize_trades(items.drop("token_address").join(pairs, "wallet_address"), at)
+    """Landed trades of the wallets in ``pairs``, seen from each of their tokens.
+
+    Trades are parsed before they are paired. They meet a wallet's tokens in blocks, which are
+    dealt to all tasks and only then taken apart, as busy wallets have many of both."""
+    trades = vendor.trade_fields(vendor.trade_items(_responses(spark, root, "trades")).drop("token_address"), at)
+    held = pairs.groupBy("wallet_address").agg(F.count("*").alias("_n"))
+    block = F.pmod(F.xxhash64("token_address"), F.ceil(F.col("_n") / TOKENS_AT_ONCE)).alias("_block")
+    blocks = pairs.join(held, "wallet_address").groupBy("wallet_address", block)
+    blocks = blocks.agg(F.collect_list(F.struct("token_address")).alias("_tokens"))
+    paired = trades.join(blocks, "wallet_address").repartition("transaction_hash", "wallet_address", "_block")
+    return vendor.seen_from_token(paired.select(*trades.columns, F.inline("_tokens")))
 
 
 def answered_wallets(spark: SparkSession, root: str) -> DataFrame:

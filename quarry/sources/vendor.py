@@ -284,6 +284,9 @@ def token_creation_rows(responses: DataFrame) -> DataFrame:
     )
 
 
+SIDE_FIELDS = ("symbol", "address", "decimals", "amount", "raw_amount")
+
+
 def _side(item: Column, name: str) -> dict[str, Column]:
     return {
         "symbol": _get(item, f"$.{name}.symbol", "string"),
@@ -297,13 +300,17 @@ def _side(item: Column, name: str) -> dict[str, Column]:
 
 
 def normalize_trades(items: DataFrame, fetched_at: Column) -> DataFrame:
-    """Base/quote trade items of a (wallet, tracked token) fetch to from/to trades.
+    """Base/quote trade items of a (wallet, tracked token) fetch to from/to trades."""
+    return seen_from_token(trade_fields(items, fetched_at))
+
+
+def trade_fields(items: DataFrame, fetched_at: Column) -> DataFrame:
+    """What a trade item says whichever token is tracked, beside the columns of ``items``.
 
     Base is the from side only when base is marked ``from`` and quote ``to``; otherwise
-    quote is the from side. BUY when the tracked token is the to side, SELL when it is
-    the from side, else UNKNOWN. ``value_usd`` is the tracked side's amount times its
-    price, falling back to its nearest price when the price is 0 or missing. Items
-    without a hash are dropped; a block time of 0 or none becomes ``fetched_at``."""
+    quote is the from side. ``_base`` and ``_quote`` hold each side's address, amount and worth:
+    the amount times the side's price, or its nearest price when the price is 0 or missing.
+    Items without a hash are dropped; a block time of 0 or none becomes ``fetched_at``."""
     item = F.col("item")
     base, quote = _side(item, "base"), _side(item, "quote")
     base_from = (base["type_swap"] == "from") & (quote["type_swap"] == "to")
@@ -315,37 +322,49 @@ def normalize_trades(items: DataFrame, fetched_at: Column) -> DataFrame:
 
     base_price = _get(item, "$.base_price", "double")
     quote_price = _get(item, "$.quote_price", "double")
-    tracked = F.col("token_address")
-    from_addr, to_addr = pick("address", True), pick("address", False)
-    kind = F.when(tracked == to_addr, "BUY").when(tracked == from_addr, "SELL").otherwise("UNKNOWN")
 
     def worth(side: dict[str, Column], price: Column) -> Column:
         nearest = F.nullif(side["nearest_price"], F.lit(0.0))
-        return side["amount"] * F.coalesce(F.nullif(price, F.lit(0.0)), nearest)
+        value = side["amount"] * F.coalesce(F.nullif(price, F.lit(0.0)), nearest)
+        return F.struct(side["address"].alias("address"), side["amount"].alias("amount"), value.alias("worth"))
 
-    value = F.when((tracked == base["address"]) & base["amount"].isNotNull(), worth(base, base_price)).when(
-        (tracked == quote["address"]) & quote["amount"].isNotNull(), worth(quote, quote_price)
-    )
     block = _get(item, "$.block_unix_time", "bigint")
     out = items.select(
-        "wallet_address",
-        "token_address",
+        *[c for c in ("wallet_address", "token_address") if c in items.columns],
         _get(item, "$.tx_hash", "string").alias("transaction_hash"),
         _get(item, "$.source", "string").alias("source"),
         _get(item, "$.tx_type", "string").alias("tx_type"),
-        kind.alias("transaction_type"),
         block.alias("block_unix_time"),
         F.coalesce(epoch_seconds(F.nullif(block, F.lit(0))), fetched_at).alias("timestamp"),
-        *[pick(f, True).alias(f"from_{f}") for f in ("symbol", "address", "decimals", "amount", "raw_amount")],
-        *[pick(f, False).alias(f"to_{f}") for f in ("symbol", "address", "decimals", "amount", "raw_amount")],
+        *[pick(f, True).alias(f"from_{f}") for f in SIDE_FIELDS],
+        *[pick(f, False).alias(f"to_{f}") for f in SIDE_FIELDS],
         base_price.alias("base_price"),
         quote_price.alias("quote_price"),
-        value.alias("value_usd"),
         fetched_at.alias("created_at"),
+        worth(base, base_price).alias("_base"),
+        worth(quote, quote_price).alias("_quote"),
     )
     return out.filter(F.col("transaction_hash").isNotNull() & (F.col("transaction_hash") != ""))
 
 
+def seen_from_token(trades: DataFrame) -> DataFrame:
+    """Rows of :func:`trade_fields` as trades of their ``token_address``: BUY when it is the to
+    side, SELL when it is the from side, else UNKNOWN. ``value_usd`` is its side's worth."""
+    tracked = F.col("token_address")
+    kind = F.when(tracked == F.col("to_address"), "BUY").when(tracked == F.col("from_address"), "SELL").otherwise("UNKNOWN")
+    own = [(tracked == F.col(f"{s}.address")) & F.col(f"{s}.amount").isNotNull() for s in ("_base", "_quote")]
+    value = F.when(own[0], F.col("_base.worth")).when(own[1], F.col("_quote.worth"))
+    return trades.select(
+        *("wallet_address", "token_address", "transaction_hash", "source", "tx_type"),
+        kind.alias("transaction_type"),
+        *("block_unix_time", "timestamp"),
+        *[f"{side}_{f}" for side in ("from", "to") for f in SIDE_FIELDS],
+        *("base_price", "quote_price"),
+        value.alias("value_usd"),
+        "created_at",
+    )
+
+
 def trade_items(responses: DataFrame) -> DataFrame:
     """Trades of each wallet, once per hash: of repeated ones the first fetched counts."""
     items = came_through(responses).select(

@@ -176,3 +176,16 @@ def test_holder_concentration(spark):
     assert got["T"].top10_pct == sum(100 - i for i in range(10)) / 1000 * 100
     assert got["T"].largest_pct == 10.0
     assert got["U"].top10_pct is None and got["U"].holders == 1
+
+
+def test_trades_are_parsed_before_they_meet_the_tokens(spark, sf001, monkeypatch):
+    monkeypatch.setattr(responses, "TOKENS_AT_ONCE", 3)
+    now = F.lit("2024-04-01").cast("timestamp")
+    items = vendor.trade_items(responses._responses(spark, sf001, "trades")).drop("token_address")
+    pairs = responses._pairs(spark, sf001, due=False)
+    found = responses.fetched_trades(spark, sf001, pairs, now)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    paired, parsed = plan.split("Join", 1)
+    assert "variant_get" not in paired and "variant_get" in parsed
+    expected = vendor.normalize_trades(items.join(pairs, "wallet_address"), now)
+    assert found.count() > 0 and found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
