@@ -79,7 +79,7 @@ def run_pnl_job(spark: SparkSession, root: str, store: StoredTables, as_of: str
     store.insert_new("wallet_trades", landed, keys, [F.col("created_at").asc_nulls_last(), F.col("processed_at").asc_nulls_last()])
     trades = store.read("wallet_trades", landed)
     due = materialize(trades.filter(~F.coalesce(F.col("processed_for_pnl"), F.lit(False))).select("wallet_address").distinct())
-    history = pnl_ops.dedupe_trades(trades.join(due, "wallet_address", "left_semi"))
+    history = materialize(pnl_ops.dedupe_trades(trades.join(due, "wallet_address", "left_semi")))
     rows = materialize(pnl_rows(spark, history, as_of))
     bad = pnl_invariant_violations(rows)
     if bad.limit(1).count() > 0:

@@ -181,6 +181,27 @@ def test_random_legs_equal_queue_model(spark):
     )
 
 
+def test_legs_are_shuffled_once(spark, sf001):
+    legs = materialize(ops.price_legs(plans.dedupe_wallet_trades(spark, sf001)))
+    plan = ops.position_sums(legs, "2024-04-01 00:00:00")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "SortMergeJoin" not in plan
+
+
+def test_busy_positions_give_the_same_sums(spark, sf001, monkeypatch):
+    legs = materialize(ops.price_legs(plans.dedupe_wallet_trades(spark, sf001)))
+
+    def sums():
+        rows = ops.position_sums(legs, "2024-04-01 00:00:00").collect()
+        return {(r.time_period, r.wallet_address, r.leg_token): [x or 0 for x in r[3:]] for r in rows}
+
+    whole = sums()
+    monkeypatch.setattr(ops, "BUSY_LEGS", 5)
+    assert len(ops.lot_segments(legs)) == 2
+    cut = sums()
+    assert set(cut) == set(whole)
+    assert all(cut[k] == pytest.approx(whole[k], rel=1e-9, abs=1e-9) for k in whole)
+
+
 def test_quantities_of_any_size_match(spark):
     t, h = dt.datetime(2024, 1, 1), dt.timedelta(hours=1)
     rows = []
