@@ -1,12 +1,13 @@
 """Values worked out by hand for cells, percentages, ids, holder lists and range checks."""
 
 import json
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from quarry.functions.text import bmp_code, clean_percent
-from quarry.operators import indicators
+from quarry.operators import holders, indicators
 from quarry.operators.export import render_cells
 from quarry.sources import vendor
 
@@ -25,8 +26,9 @@ def test_percentages_and_ids(spark):
 def test_long_holder_lists_stay_whole(spark):
     items = [{"owner": f"w{i}", "ui_amount": 1.0} for i in range(700)]
     body = json.dumps({"success": True, "data": {"items": items, "supply": {"ui_amount": 1000.0}}})
-    pages = spark.createDataFrame([("t", 1, 200, body)], "token_address string, page int, status int, body string")
-    assert vendor.holder_shares(pages).count() == 700
+    schema = "request_id int, token_address string, page int, status int, body string, fetched_at timestamp"
+    pages = spark.createDataFrame([(1, "t", 1, 200, body, datetime(2024, 1, 1))], schema)
+    assert holders.newest_holders(vendor.holder_pages(pages)).count() == 700
 
 
 def test_ranges_are_checked_before_rounding(spark):
