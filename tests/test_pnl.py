@@ -202,6 +202,43 @@ def test_busy_positions_give_the_same_sums(spark, sf001, monkeypatch):
     assert all(cut[k] == pytest.approx(whole[k], rel=1e-9, abs=1e-9) for k in whole)
 
 
+def test_wallet_results_shuffle_trades_once(spark, sf001):
+    plan = plans.wallet_pnl(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # By position, then the sums by wallet.
+    assert plan.count("Exchange") == 2 and "Join" not in plan
+
+
+def test_position_results_of_busy_positions_and_tracked_tokens(spark, monkeypatch):
+    cols = (
+        "wallet_address string, token_address string, transaction_hash string, timestamp timestamp, from_address string, "
+        "from_amount double, to_address string, to_amount double, base_price double, quote_price double, value_usd double"
+    )
+    t, h = dt.datetime(2024, 3, 1), dt.timedelta(hours=1)
+    # Made-up trades for the test: many of one token, one that only tracks V, one without a price.
+    rows = [
+        ("w", "T", f"h{i:02d}", t + i * h, *(("Q", 4.0, "T", 2.0) if i % 3 else ("T", 3.0, "Q", 7.0)), 1.0 + i, None, 6.0)
+        for i in range(40)
+    ]
+    rows += [("w", "V", "x", t + 50 * h, "T", 1.0, "Q", 2.0, None, 9.0, 5.0), ("w", "U", "y", t + 60 * h, "U", 1.0, "Q", 1.0, None, None, None)]
+    trades = materialize(spark.createDataFrame(rows, cols))
+
+    def results():
+        found = ops.position_results(ops.trade_sides(trades), "2024-04-01 00:00:00").collect()
+        return {(r.time_period, r.leg_token): r.asDict() for r in found}
+
+    whole = results()
+    assert whole["all", "T"]["mark_price"] == 9.0 and whole["all", "T"]["_last"] == t + 50 * h
+    assert whole["all", "Q"]["mark_price"] == 9.0 and whole["all", "Q"]["_last"] == t + 60 * h
+    assert not whole["all", "V"]["traded"] and whole["all", "V"]["mark_price"] is None
+    assert not whole["all", "U"]["traded"] and ("week", "T") not in whole
+    monkeypatch.setattr(ops, "BUSY_LEGS", 5)
+    cut = results()
+    assert set(cut) == set(whole)
+    for key, row in whole.items():
+        for name, value in row.items():
+            assert (cut[key][name] or 0) == (pytest.approx(value, rel=1e-9) if isinstance(value, float) else value or 0), (key, name)
+
+
 def test_quantities_of_any_size_match(spark):
     t, h = dt.datetime(2024, 1, 1), dt.timedelta(hours=1)
     rows = []
