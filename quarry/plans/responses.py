@@ -154,17 +154,27 @@ def token_security_screen(spark: SparkSession, root: str, max_top10_percent: flo
 TOKENS_AT_ONCE = 100
 
 
-def fetched_trades(spark: SparkSession, root: str, pairs: DataFrame, at: Column) -> DataFrame:
-    """Landed trades of the wallets in ``pairs``, seen from each of their tokens.
+def fetched_trades(
+    spark: SparkSession, root: str, pairs: DataFrame, at: Column, stored: DataFrame | None = None
+) -> DataFrame:
+    """Landed trades of the wallets in ``pairs``, seen from each of their tokens, without those
+    that ``stored`` has for the same wallet, token and hash.
 
     Trades are parsed before they are paired. They meet a wallet's tokens in blocks, which are
-    dealt to all tasks and only then taken apart, as busy wallets have many of both."""
+    dealt to all tasks and only then taken apart, as busy wallets have many of both. Stored
+    trades leave the blocks before that, so that the pairs themselves are never shuffled."""
     trades = vendor.trade_fields(vendor.trade_items(_responses(spark, root, "trades")).drop("token_address"), at)
     held = pairs.groupBy("wallet_address").agg(F.count("*").alias("_n"))
     block = F.pmod(F.xxhash64("token_address"), F.ceil(F.col("_n") / TOKENS_AT_ONCE)).alias("_block")
     blocks = pairs.join(held, "wallet_address").groupBy("wallet_address", block)
     blocks = blocks.agg(F.collect_list(F.struct("token_address")).alias("_tokens"))
-    paired = trades.join(blocks, "wallet_address").repartition("transaction_hash", "wallet_address", "_block")
+    place = ["transaction_hash", "wallet_address", "_block"]
+    paired = trades.join(blocks, "wallet_address").repartition(*place)
+    if stored is not None:
+        known = stored.join(held, "wallet_address").groupBy("transaction_hash", "wallet_address", block)
+        known = known.agg(F.collect_set("token_address").alias("_known"))
+        new = F.filter("_tokens", lambda t: ~F.coalesce(F.array_contains("_known", t["token_address"]), F.lit(False)))
+        paired = paired.join(known, place, "left").withColumn("_tokens", new)
     return vendor.seen_from_token(paired.select(*trades.columns, F.inline("_tokens")))
 
 
@@ -189,9 +199,8 @@ TRADE_KEY = ["wallet_address", "token_address", "transaction_hash"]
 
 def trade_history_job(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Trades to add for holders whose trades were never fetched: those not stored yet."""
-    found = fetched_trades(spark, root, _pairs(spark, root, due=True), instant(as_of))
-    known = load(spark, root, "wallet_trades", TRADE_KEY)
-    return found.join(known, TRADE_KEY, "left_anti").select(
+    stored = load(spark, root, "wallet_trades", TRADE_KEY)
+    return fetched_trades(spark, root, _pairs(spark, root, due=True), instant(as_of), stored).select(
         *(*TRADE_KEY, "transaction_type", "timestamp", "from_address", "from_amount", "to_address", "to_amount"),
         *("base_price", "quote_price", "value_usd"),
     )

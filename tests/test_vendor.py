@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import holders
 from quarry.plans import responses
+from quarry.session import materialize
 from quarry.sources import vendor
 
 
@@ -189,3 +190,17 @@ def test_trades_are_parsed_before_they_meet_the_tokens(spark, sf001, monkeypatch
     assert "variant_get" not in paired and "variant_get" in parsed
     expected = vendor.normalize_trades(items.join(pairs, "wallet_address"), now)
     assert found.count() > 0 and found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
+def test_stored_trades_leave_before_pairs_are_made(spark, sf001, monkeypatch):
+    monkeypatch.setattr(responses, "TOKENS_AT_ONCE", 3)
+    now = F.lit("2024-04-01").cast("timestamp")
+    pairs = responses._pairs(spark, sf001, due=True)
+    every = responses.fetched_trades(spark, sf001, pairs, now)
+    stored = every.select(*responses.TRADE_KEY).filter(F.crc32("transaction_hash") % 2 == 0)
+    stored = materialize(stored.unionByName(stored))
+    found = responses.fetched_trades(spark, sf001, pairs, now, stored)
+    expected = every.join(stored, responses.TRADE_KEY, "left_anti").select(*every.columns)
+    assert 0 < found.count() < every.count() and found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+    plan = responses.trade_history_job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan.split("Generate inline", 1)[0]
