@@ -208,6 +208,32 @@ def test_wallet_results_shuffle_trades_once(spark, sf001):
     assert plan.count("Exchange") == 2 and "Join" not in plan
 
 
+def test_job_shuffles_trades_once_and_writes_nothing(spark, sf001, monkeypatch):
+    def refuse(df):
+        raise AssertionError("written")
+
+    monkeypatch.setattr(ops, "materialize", refuse)
+    monkeypatch.setattr(plans, "materialize", refuse)
+    for query in (plans.wallet_pnl_job,):
+        plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_busy_wallets_give_the_same_rows(spark, sf001, monkeypatch):
+    def rows():
+        return {(r.wallet_address, r.token_address, r.time_period): r for r in plans.wallet_pnl_job(spark, sf001).collect()}
+
+    whole = rows()
+    counts = plans.dedupe_wallet_trades(spark, sf001).groupBy("wallet_address").count()
+    # About half of the wallets are busy then.
+    monkeypatch.setattr(ops, "BUSY_LEGS", int(counts.agg(F.median("count")).first()[0]))
+    cut = rows()
+    assert set(cut) == set(whole)
+    for key, row in whole.items():
+        assert cut[key].trade_count == row.trade_count and cut[key].last_transaction == row.last_transaction
+        assert cut[key].total_pnl == pytest.approx(row.total_pnl, rel=1e-9, abs=1e-6)
+
+
 def test_position_results_of_busy_positions_and_tracked_tokens(spark, monkeypatch):
     cols = (
         "wallet_address string, token_address string, transaction_hash string, timestamp timestamp, from_address string, "
