@@ -47,11 +47,13 @@ def process_trades(spark: SparkSession, source: DataFrame, state_dir: str, as_of
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch.select(*COLUMNS), paths["trades"], batch_id)
         logged = current_rows(spark, state_dir, TRADES, paths["trades"], batch.select(*COLUMNS).schema)
-        changed = logged.filter(F.col(BATCH) == batch_id).select("wallet_address").distinct()
-        # The changed wallets' whole history, written once: every later step reads it
-        # instead of re-reading the micro-batch and the trade log.
-        history = materialize(ops.dedupe_trades(logged.drop(BATCH).join(changed, "wallet_address", "left_semi")))
-        append_batch(pnl_rows(spark, history, as_of), paths["log"], batch_id)
+        # The changed wallets' whole history: the batch itself, and what was logged of them before.
+        new = logged.filter((F.col(BATCH) == batch_id) & F.col("wallet_address").isNotNull())
+        before = logged.filter(F.col(BATCH) != batch_id)
+        if not before.isEmpty():
+            before = materialize(before.join(new.select("wallet_address").distinct(), "wallet_address", "left_semi"))
+            new = new.unionByName(before)
+        append_batch(pnl_rows(spark, new.drop(BATCH), as_of, copies=True), paths["log"], batch_id)
 
     run_available(spark, source, handle, paths["checkpoint"], name)
     return pnl_table(spark, state_dir)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from quarry.operators import pnl as ops
 from quarry.plans import pnl as plans
+from quarry.plans import streams
 from quarry.session import materialize
+from quarry.streaming import pnl as pnl_stream
 from tests.fifo_model import simulate
 
 LEG_SCHEMA = (
@@ -219,6 +221,15 @@ def test_job_shuffles_trades_once_and_writes_nothing(spark, sf001, monkeypatch):
         assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+def test_first_stream_batch_is_written_only_to_the_logs(spark, sf0001, monkeypatch):
+    def refuse(df):
+        raise AssertionError("written")
+
+    for module in (ops, plans, pnl_stream):
+        monkeypatch.setattr(module, "materialize", refuse)
+    assert streams.stream_wallet_pnl(spark, sf0001).count() == plans.wallet_pnl_job(spark, sf0001).count() > 0
+
+
 def test_busy_wallets_give_the_same_rows(spark, sf001, monkeypatch):
     def rows():
         return {(r.wallet_address, r.token_address, r.time_period): r for r in plans.wallet_pnl_job(spark, sf001).collect()}
