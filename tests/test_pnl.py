@@ -206,8 +206,8 @@ def test_busy_positions_give_the_same_sums(spark, sf001, monkeypatch):
 
 def test_wallet_results_shuffle_trades_once(spark, sf001):
     plan = plans.wallet_pnl(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    # By position, then the sums by wallet.
-    assert plan.count("Exchange") == 2 and "Join" not in plan
+    # By wallet: copies, legs, lot matching and the sums need no other.
+    assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
 def test_job_shuffles_trades_once_and_writes_nothing(spark, sf001, monkeypatch):
@@ -216,7 +216,7 @@ def test_job_shuffles_trades_once_and_writes_nothing(spark, sf001, monkeypatch):
 
     monkeypatch.setattr(ops, "materialize", refuse)
     monkeypatch.setattr(plans, "materialize", refuse)
-    for query in (plans.wallet_pnl_job,):
+    for query in (plans.wallet_pnl_job, plans.token_pnl):
         plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange") == 1 and "Join" not in plan
 
