@@ -216,7 +216,7 @@ def test_job_shuffles_trades_once_and_writes_nothing(spark, sf001, monkeypatch):
 
     monkeypatch.setattr(ops, "materialize", refuse)
     monkeypatch.setattr(plans, "materialize", refuse)
-    for query in (plans.wallet_pnl_job, plans.token_pnl):
+    for query in (plans.wallet_pnl_job, plans.token_pnl, plans.fifo_matches):
         plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange") == 1 and "Join" not in plan
 
